@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 MODULES = [
     "corpuskit.plans.labelling",
+    "corpuskit.plans.text_jobs",
+    "corpuskit.plans.activity",
 ]
 
 
