@@ -9,6 +9,7 @@ MODULES = [
     "corpuskit.plans.labelling",
     "corpuskit.plans.text_jobs",
     "corpuskit.plans.activity",
+    "corpuskit.plans.modelling",
 ]
 
 
