@@ -17,15 +17,22 @@ whose size is fixed by the topic and term counts, not by the corpus.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 
 # Upper bound on the number of (topic, term) rows accepted; topic terms travel with
 # the plan to every task.
 MAX_TOPIC_TERMS = 50_000
 
+# Tasks run this module's functions in Python workers; ship them by value so the
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _pair_counter(n_terms: int, same_topic: np.ndarray, window: int):
     def count(batches):

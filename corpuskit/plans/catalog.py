@@ -10,6 +10,8 @@ MODULES = [
     "corpuskit.plans.text_jobs",
     "corpuskit.plans.activity",
     "corpuskit.plans.modelling",
+    "corpuskit.plans.sketch_jobs",
+    "corpuskit.plans.ingest",
 ]
 
 
