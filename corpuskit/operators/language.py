@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuskit.functions.text import word_tokens
-from corpuskit.session import broadcast_if_small
+from corpuskit.session import broadcast_if_small, materialize
 
 UNDETERMINED = "und"
 
@@ -84,14 +84,19 @@ def prepare_for_grams(col, max_chars: int = 280):
     return F.concat(F.lit(" "), F.regexp_replace(head, "[^\\p{L}]+", " "), F.lit(" "))
 
 
-def trigrams(col, max_chars: int = 280):
-    """Every overlapping 3-code-point substring of the prepared text."""
-    text = prepare_for_grams(col, max_chars)
+def trigrams(prepared: str):
+    """Every overlapping 3-code-point substring of an already prepared text column."""
+    text = F.col(prepared)
     n = F.length(text) - 2
     return F.when(n >= 1, F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
                                       lambda i: F.substring(text, i, 3))).otherwise(F.array().cast("array<string>"))
 
 
+def _gram_rows(df: DataFrame, text_col: str, max_chars: int, *keep: str) -> DataFrame:
+    prepared = df.select(*keep, prepare_for_grams(text_col, max_chars).alias("_prep"))
+    return prepared.select(*keep, F.explode(trigrams("_prep")).alias("gram"))
+
+
 def fit_language_profiles(df: DataFrame, lang_col: str = "lang_hint", text_col: str = "tweet",
                           languages: list[str] | None = None,
                           max_chars: int = 280) -> DataFrame:
@@ -103,8 +108,8 @@ def fit_language_profiles(df: DataFrame, lang_col: str = "lang_hint", text_col:
     rows = df.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     if languages is not None:
         rows = rows.where(F.col(lang_col).isin(list(languages)))
-    grams = rows.select(F.col(lang_col).alias("lang"), F.explode(trigrams(text_col, max_chars)).alias("gram"))
-    counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n"))
+    grams = _gram_rows(rows.withColumnRenamed(lang_col, "lang"), text_col, max_chars, "lang")
+    counts = materialize(grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")))
     # One row per language: bounded by the number of languages, so broadcast.
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     vocab = counts.select("gram").distinct().count()
@@ -131,7 +136,8 @@ def detect_language_ngrams(df: DataFrame, profiles: DataFrame, id_col: str = "tw
     langs = [r["lang"] for r in info]
     floors = [float(math.log(1.0 / (r["total"] + r["vocab"]))) for r in info]
     floor_of = F.create_map(*[x for lang, fl in zip(langs, floors) for x in (F.lit(lang), F.lit(fl))])
-    grams = (df.select(F.col(id_col).alias("_id"), F.explode(trigrams(text_col, max_chars)).alias("gram"))
+    grams = (_gram_rows(df.where(F.col(text_col).isNotNull()).withColumn("_id", F.col(id_col)),
+                        text_col, max_chars, "_id")
              .groupBy("_id", "gram").agg(F.count(F.lit(1)).alias("_k")))
     known = grams.join(broadcast_if_small(profiles.select("gram").distinct()), "gram")
     n_known = known.groupBy("_id").agg(F.sum("_k").alias("_known"))

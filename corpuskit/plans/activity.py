@@ -175,11 +175,11 @@ SELECT user_id, count(*) AS n_tweets, count(*) / (SELECT count(*) FROM cur) AS s
   count(DISTINCT source) AS n_sources
 FROM cur GROUP BY user_id"""
 
-_TAGS = ("list_transform(list_filter(regexp_extract_all(tweet, '(?:^|[^\\p{L}\\p{Nd}_])#([\\p{L}\\p{Nd}_]+)', 1),"
+TAGS_SQL = ("list_transform(list_filter(regexp_extract_all(tweet, '(?:^|[^\\p{L}\\p{Nd}_])#([\\p{L}\\p{Nd}_]+)', 1),"
          " lambda h: regexp_matches(h, '\\p{L}')), lambda h: lower(h))")
 
 TOP_HASHTAGS_SQL = "WITH " + CURRENT + f""",
-t AS (SELECT tweet_id, user_id, unnest({_TAGS}) AS hashtag FROM cur),
+t AS (SELECT tweet_id, user_id, unnest({TAGS_SQL}) AS hashtag FROM cur),
 g AS (SELECT hashtag, count(*) AS n_uses, count(DISTINCT tweet_id) AS n_tweets,
         count(DISTINCT user_id) AS n_users FROM t GROUP BY hashtag)
 SELECT CAST(row_number() OVER (ORDER BY n_uses DESC, hashtag) AS INTEGER) AS rank, hashtag, n_uses,
@@ -246,3 +246,15 @@ REFERENCE_SQL = {
     "running_max_likes": RUNNING_MAX_LIKES_SQL,
     "keep_running_max_likes": KEEP_RUNNING_MAX_LIKES_SQL,
 }
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of current posts that are near copies by word-set similarity."""
+    from corpuskit.operators import dedup
+
+    cur = current_tweets(spark, data_dir)
+    words = cur.select("tweet_id", text.tokenize(text.clean_text("tweet")).alias("words"))
+    return dedup.near_duplicate_groups(words, "tweet_id", "words")
+
+
+JOBS = ["near_duplicate_groups"]

@@ -12,6 +12,7 @@ MODULES = [
     "corpuskit.plans.modelling",
     "corpuskit.plans.sketch_jobs",
     "corpuskit.plans.ingest",
+    "corpuskit.plans.streams",
 ]
 
 

@@ -14,6 +14,7 @@ from corpuskit.plans.sql_fragments import (
     COMPLETE_PREDICATE, CURRENT, ENGLISH_CORPUS, TWEET_COLUMNS_SQL, language_ctes,
     polarity_ctes, split_bucket_sql,
 )
+from corpuskit.session import materialize
 from corpuskit.sources import tables
 
 
@@ -276,3 +277,48 @@ REFERENCE_SQL = {
     "preview_latest_tweets": PREVIEW_LATEST_TWEETS_SQL,
     "snapshot_quality_report": SNAPSHOT_QUALITY_REPORT_SQL,
 }
+
+
+def _hinted(spark: SparkSession, data_dir: str):
+    inputs = load(spark, data_dir)
+    cur = snapshots.latest_snapshots(inputs.tweets)
+    langs = sorted(r[0] for r in inputs.function_words.select("lang").distinct().collect())
+    return cur, langs
+
+
+def fit_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Character-trigram profiles from current posts whose hint names a known language."""
+    from corpuskit.operators import language
+
+    cur, langs = _hinted(spark, data_dir)
+    prof = language.fit_language_profiles(cur, "lang_hint", "tweet", langs)
+    return prof.select("lang", "gram", "n", "log_prob")
+
+
+def ngram_detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trigram detection of odd-id posts with profiles learned on even-id posts."""
+    from corpuskit.operators import language
+
+    cur, langs = _hinted(spark, data_dir)
+    train = cur.where(F.pmod(F.col("tweet_id"), F.lit(2)) == 0)
+    scored = cur.where(F.pmod(F.col("tweet_id"), F.lit(2)) == 1)
+    prof = materialize(language.fit_language_profiles(train, "lang_hint", "tweet", langs))
+    out = language.detect_language_ngrams(scored, prof)
+    return out.select("tweet_id", "lang", "lang_hint")
+
+
+_GRAMS_CTE = """prep AS (
+  SELECT tweet_id, lang_hint, ' ' || regexp_replace(lower(substr(tweet, 1, 280)), '[^\\p{{L}}]+', ' ', 'g') || ' ' AS t
+  FROM {src} WHERE tweet IS NOT NULL),
+grams AS (SELECT tweet_id, lang_hint, substr(t, i, 3) AS gram FROM prep, range(1, length(t) - 1) r(i))"""
+
+FIT_LANGUAGE_PROFILES_SQL = "WITH " + CURRENT + ",\n" + _GRAMS_CTE.format(src="cur") + """,
+cnt AS (SELECT lang_hint AS lang, gram, count(*) AS n FROM grams
+        WHERE lang_hint IN (SELECT DISTINCT lang FROM function_words) GROUP BY ALL),
+tot AS (SELECT lang, sum(n) AS total FROM cnt GROUP BY lang),
+voc AS (SELECT count(DISTINCT gram) AS vocab FROM cnt)
+SELECT c.lang, c.gram, c.n, ln((c.n + 1) / (t.total + v.vocab)) AS log_prob
+FROM cnt c JOIN tot t USING (lang), voc v"""
+
+REFERENCE_SQL["fit_language_profiles"] = FIT_LANGUAGE_PROFILES_SQL
+JOBS = ["ngram_detect_language"]
