@@ -9,8 +9,11 @@ Two scorers:
   log-probabilities from hinted text and score text by summing them, which suits short
   posts with few function words.
 
-Both are joins and aggregations: tokens or grams are exploded, joined to the (small,
-size-checked, broadcast) word list or profile table and counted per document.
+Function-word counting is a single projection when the word lists are small (checked
+against ``INLINE_MAX_ENTRIES``): each language's count is the size of a hash-set filter
+over the token array, so no shuffle or join back is needed.  Larger lists, and the
+trigram scorer, explode tokens or grams, join them to the (size-checked, broadcast)
+word list or profile table and count per document.
 """
 
 from __future__ import annotations
@@ -33,20 +36,28 @@ def _languages(function_words: DataFrame, languages: list[str] | None) -> list[s
     return sorted(r[0] for r in function_words.select("lang").distinct().collect())
 
 
+INLINE_MAX_ENTRIES = 20_000
+
+
 def detect_language(df: DataFrame, function_words: DataFrame,
                     languages: list[str] | None = None, id_col: str = "tweet_id",
                     text_col: str = "tweet") -> DataFrame:
     """Add ``lang`` and ``n_matched`` (the winning count, 0 for ``und``).
 
-    ``df`` must hold one row per ``id_col``.  The arg-max is a single hash aggregate
-    over one packed integer per (document, language): count * L + (L - 1 - ordinal),
-    so the largest value has the highest count and, among equal counts, the first code.
+    ``df`` must hold one row per ``id_col`` (only the join path relies on it).  The
+    arg-max packs count * L + (L - 1 - ordinal) into one integer per language, so the
+    largest value has the highest count and, among equal counts, the first code.
     """
+    rows = function_words.select("lang", "word").limit(INLINE_MAX_ENTRIES + 1).collect()
+    if len(rows) <= INLINE_MAX_ENTRIES:
+        langs = sorted(set(languages) if languages is not None else {r["lang"] for r in rows})
+        return _detect_inline(df, rows, langs, text_col)
     langs = _languages(function_words, languages)
     n_langs = len(langs)
     ordinal = F.array_position(F.array(*[F.lit(x) for x in langs]), F.col("lang")) - 1
+    # A word list is a set: repeated rows must not count a token twice.
     words = broadcast_if_small(
-        function_words.where(F.col("lang").isin(langs))
+        function_words.where(F.col("lang").isin(langs)).select("lang", "word").distinct()
         .select(F.col("word").alias("tok"), ordinal.cast("long").alias("_ord"))
     )
     toks = df.select(F.col(id_col).alias("_id"), F.explode(word_tokens(text_col)).alias("tok"))
@@ -64,6 +75,30 @@ def detect_language(df: DataFrame, function_words: DataFrame,
             .drop("_key"))
 
 
+def _member_of(words: list[str]):
+    return lambda t: t.isin(words)
+
+
+def _detect_inline(df: DataFrame, rows, langs: list[str], text_col: str) -> DataFrame:
+    n_langs = len(langs)
+    toks = word_tokens(text_col)
+    packed = []
+    for o, lang in enumerate(langs):
+        words = sorted({r["word"] for r in rows if r["lang"] == lang})
+        count = F.size(F.filter(toks, _member_of(words))) if words else F.lit(0)
+        packed.append(F.coalesce(count, F.lit(0)).cast("long") * n_langs + (n_langs - 1 - o))
+    if not packed:
+        return df.withColumn("lang", F.lit(UNDETERMINED)).withColumn("n_matched", F.lit(0))
+    key = F.greatest(*packed) if len(packed) > 1 else packed[0]
+    lang_arr = F.array(*[F.lit(x) for x in langs])
+    out = df.withColumn("_key", key)
+    n = F.floor(F.col("_key") / n_langs)
+    win = (n_langs - 1 - F.pmod(F.col("_key"), F.lit(n_langs))).cast("int")
+    return (out.withColumn("lang", F.when(n > 0, F.get(lang_arr, win)).otherwise(F.lit(UNDETERMINED)))
+            .withColumn("n_matched", F.when(n > 0, n).otherwise(F.lit(0)).cast("int"))
+            .drop("_key"))
+
+
 def filter_language(df: DataFrame, function_words: DataFrame, lang: str = "en",
                     languages: list[str] | None = None, id_col: str = "tweet_id",
                     text_col: str = "tweet") -> DataFrame:

@@ -9,9 +9,13 @@ mean hit value / 1000, 0.0 without hits and null for null text.
 The class comes from the sign of the exact decimal sum of hit values, never from a
 floating-point mean, so row order cannot turn a zero into a tiny non-zero.
 
-Execution: each document's tokens are zipped with the two tokens before them, exploded
-and joined to the (size-checked, broadcast) lexicon, so only hits survive.  Hits are
-summed per document, and the sums are joined back to the documents by id.
+Execution.  When the lexicon and modifier lists are small (checked against
+``INLINE_MAX_ENTRIES``) they travel with the plan: each document's hits are found with a
+hash-set membership test over its token array and valued in place by array functions,
+so scoring is a single projection — no explode, no shuffle, no join back.  Larger
+lexicons take the join path: tokens with their two predecessors are exploded, joined to
+the (size-checked, broadcast) lexicon so only hits survive, summed per document and
+joined back by id.
 """
 
 from __future__ import annotations
@@ -24,6 +28,53 @@ from corpuskit.session import broadcast_if_small
 
 POSITIVE, NEUTRAL, NEGATIVE = 1, 0, 2
 _VALUE = "decimal(24,6)"
+_FACTOR = "decimal(10,4)"
+
+# Side tables up to this many entries are shipped inside the plan as literals.
+INLINE_MAX_ENTRIES = 20_000
+
+
+def collect_bounded(df: DataFrame, max_rows: int) -> list | None:
+    """All rows of a small side table, or None when it has more than ``max_rows``."""
+    rows = df.limit(max_rows + 1).collect()
+    return None if len(rows) > max_rows else rows
+
+
+def _lit_map(pairs, value_type: str):
+    if not pairs:
+        return F.create_map().cast(f"map<string,{value_type}>")
+    return F.create_map(*[x for k, v in pairs for x in (F.lit(k), F.lit(v).cast(value_type))])
+
+
+def _in(col, words: list[str]):
+    # An empty list never matches; isin over literals is planned as a hash-set lookup.
+    return col.isin(words) if words else F.lit(False)
+
+
+def inline_polarity(tokens, lexicon_rows, modifier_rows):
+    """``struct(n_hits, value_sum)`` of a token array, computed in place."""
+    terms = [r["term"] for r in lexicon_rows]
+    values = _lit_map([(r["term"], r["polarity_milli"]) for r in lexicon_rows], _VALUE)
+    negs = [r["word"] for r in modifier_rows if r["kind"] == "negator"]
+    ints = [r["word"] for r in modifier_rows if r["kind"] == "intensifier"]
+    factors = _lit_map([(r["word"], round(float(r["factor"]), 4)) for r in modifier_rows], _FACTOR)
+
+    def value(x, i):
+        p1 = F.get(tokens, i - 1)
+        p2 = F.get(tokens, i - 2)
+        base = values[x]
+        intens = F.coalesce(_in(p1, ints), F.lit(False))
+        boosted = F.when(intens, _clamp(base * factors[p1])).otherwise(base)
+        neg1 = F.coalesce(_in(p1, negs), F.lit(False))
+        neg2 = intens & F.coalesce(_in(p2, negs), F.lit(False))
+        return (F.when(neg1, boosted * factors[p1]).when(neg2, boosted * factors[p2])
+                .otherwise(boosted)).cast(_VALUE)
+
+    positions = F.transform(tokens, lambda x, i: F.struct(x.alias("x"), i.alias("i")))
+    hits = F.filter(positions, lambda h: _in(h["x"], terms))
+    vals = F.transform(hits, lambda h: value(h["x"], h["i"]))
+    total = F.aggregate(vals, F.lit(0).cast(_VALUE), lambda acc, v: (acc + v).cast(_VALUE))
+    return F.struct(F.size(vals).cast("int").alias("n_hits"), total.alias("_sum"))
 
 
 def token_context(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -78,8 +129,15 @@ def score_polarity(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
 
     ``df`` must hold one row per ``id_col``.  Null text gives nulls in all three.
     """
-    hits = polarity_hits(df, lexicon, modifiers, id_col, text_col)
-    joined = df.join(hits, df[id_col] == hits["_id"], "left").drop("_id")
+    lex_rows = collect_bounded(lexicon.select("term", "polarity_milli"), INLINE_MAX_ENTRIES)
+    mod_rows = collect_bounded(modifiers.select("word", "kind", "factor"), INLINE_MAX_ENTRIES)
+    if lex_rows is not None and mod_rows is not None:
+        scored = inline_polarity(word_tokens(text_col), lex_rows, mod_rows)
+        joined = df.withColumn("_s", scored).withColumn("n_hits", F.col("_s.n_hits")).withColumn(
+            "_sum", F.col("_s._sum")).drop("_s")
+    else:
+        hits = polarity_hits(df, lexicon, modifiers, id_col, text_col)
+        joined = df.join(hits, df[id_col] == hits["_id"], "left").drop("_id")
     is_null = F.col(text_col).isNull()
     n = F.coalesce(F.col("n_hits"), F.lit(0))
     s = F.coalesce(F.col("_sum").cast("decimal(18,3)"), F.lit(0).cast("decimal(18,3)"))

@@ -36,7 +36,8 @@ def language_ctes(src: str, out: str) -> str:
 ),
 {out}_cnt AS (
   SELECT t.tweet_id, f.lang, count(*) AS n
-  FROM {out}_tok t JOIN function_words f ON t.tok = f.word GROUP BY t.tweet_id, f.lang
+  FROM {out}_tok t JOIN (SELECT DISTINCT lang, word FROM function_words) f ON t.tok = f.word
+  GROUP BY t.tweet_id, f.lang
 ),
 {out}_best AS (
   SELECT tweet_id, lang, n FROM (

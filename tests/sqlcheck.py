@@ -23,9 +23,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) + 0.0
+        return round(v, 9) + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6) + 0.0
+        return round(float(v), 9) + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -55,6 +55,6 @@ def assert_same(spark_df, con, sql, name=""):
         assert len(a) == len(b), f"{name}: width {len(a)} vs {len(b)}"
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-6), f"{name} row {i}: {a} != {b}"
+                assert math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-8), f"{name} row {i}: {a} != {b}"
             else:
                 assert x == y, f"{name} row {i}: {a} != {b}"

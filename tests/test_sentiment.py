@@ -60,3 +60,24 @@ def test_sum_is_exact(spark, lex):
     # 700 - 700 + 700 - 700 stays exactly neutral whatever the order
     got = _score(spark, lex, ["good bad good bad", "bad good bad good"])
     assert got[0][3] == got[1][3] == 0
+
+
+def test_join_path_equals_inline_path(spark, sf_small, monkeypatch):
+    from corpuskit.operators import language
+    from corpuskit.plans.corpus import load
+    from corpuskit.operators.snapshots import latest_snapshots
+
+    inputs = load(spark, sf_small)
+    cur = latest_snapshots(inputs.tweets)
+    cols = ["tweet_id", "n_hits", "value_sum", "polarity", "sentiment", "lang", "n_matched"]
+
+    def run():
+        det = language.detect_language(cur, inputs.function_words)
+        return sentiment.label_sentiment(det, inputs.lexicon, inputs.modifiers).select(*cols)
+
+    inline = run()
+    inline_rows = sorted(tuple(r) for r in inline.collect())
+    monkeypatch.setattr(sentiment, "INLINE_MAX_ENTRIES", 0)
+    monkeypatch.setattr(language, "INLINE_MAX_ENTRIES", 0)
+    joined_rows = sorted(tuple(r) for r in run().collect())
+    assert inline_rows == joined_rows
