@@ -81,14 +81,16 @@ def _member_of(words: list[str]):
 
 def _detect_inline(df: DataFrame, rows, langs: list[str], text_col: str) -> DataFrame:
     n_langs = len(langs)
-    toks = word_tokens(text_col)
+    # Tokens become a column first so each language's filter reads them, not re-extracts them.
+    df = df.withColumn("_tok", word_tokens(text_col))
+    toks = F.col("_tok")
     packed = []
     for o, lang in enumerate(langs):
         words = sorted({r["word"] for r in rows if r["lang"] == lang})
         count = F.size(F.filter(toks, _member_of(words))) if words else F.lit(0)
         packed.append(F.coalesce(count, F.lit(0)).cast("long") * n_langs + (n_langs - 1 - o))
     if not packed:
-        return df.withColumn("lang", F.lit(UNDETERMINED)).withColumn("n_matched", F.lit(0))
+        return df.drop("_tok").withColumn("lang", F.lit(UNDETERMINED)).withColumn("n_matched", F.lit(0))
     key = F.greatest(*packed) if len(packed) > 1 else packed[0]
     lang_arr = F.array(*[F.lit(x) for x in langs])
     out = df.withColumn("_key", key)
@@ -96,7 +98,7 @@ def _detect_inline(df: DataFrame, rows, langs: list[str], text_col: str) -> Data
     win = (n_langs - 1 - F.pmod(F.col("_key"), F.lit(n_langs))).cast("int")
     return (out.withColumn("lang", F.when(n > 0, F.get(lang_arr, win)).otherwise(F.lit(UNDETERMINED)))
             .withColumn("n_matched", F.when(n > 0, n).otherwise(F.lit(0)).cast("int"))
-            .drop("_key"))
+            .drop("_key", "_tok"))
 
 
 def filter_language(df: DataFrame, function_words: DataFrame, lang: str = "en",

@@ -132,9 +132,11 @@ def score_polarity(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     lex_rows = collect_bounded(lexicon.select("term", "polarity_milli"), INLINE_MAX_ENTRIES)
     mod_rows = collect_bounded(modifiers.select("word", "kind", "factor"), INLINE_MAX_ENTRIES)
     if lex_rows is not None and mod_rows is not None:
-        scored = inline_polarity(word_tokens(text_col), lex_rows, mod_rows)
-        joined = df.withColumn("_s", scored).withColumn("n_hits", F.col("_s.n_hits")).withColumn(
-            "_sum", F.col("_s._sum")).drop("_s")
+        # Tokens become a column first so the array functions read them, not re-extract them.
+        with_tokens = df.withColumn("_tok", word_tokens(text_col))
+        scored = inline_polarity(F.col("_tok"), lex_rows, mod_rows)
+        joined = (with_tokens.withColumn("_s", scored).drop("_tok")
+                  .withColumn("n_hits", F.col("_s.n_hits")).withColumn("_sum", F.col("_s._sum")).drop("_s"))
     else:
         hits = polarity_hits(df, lexicon, modifiers, id_col, text_col)
         joined = df.join(hits, df[id_col] == hits["_id"], "left").drop("_id")
