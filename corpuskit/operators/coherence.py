@@ -21,9 +21,11 @@ import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
+
+from corpuskit.session import materialize
 
 # Upper bound on the number of (topic, term) rows accepted; topic terms travel with
 # the plan to every task.
@@ -34,35 +36,79 @@ MAX_TOPIC_TERMS = 50_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# Term-id spaces up to this size are counted in one dense matrix per task.
+DENSE_MAX_TERMS = 2048
+_CHUNK = 2000
+
+
+def _doc_windows(length: int, ids: np.ndarray, pos: np.ndarray, window: int):
+    """Window presence of each present term of one document: (present ids, matrix)."""
+    n_win = max(1, int(length) - window + 1)
+    present = np.unique(ids)
+    starts = np.arange(n_win)
+    cols = []
+    for t in present:
+        p = np.sort(pos[ids == t])
+        k = np.searchsorted(p, starts)
+        inside = k < len(p)
+        has = np.zeros(n_win, dtype=bool)
+        has[inside] = p[k[inside]] <= starts[inside] + window - 1
+        cols.append(has)
+    return present, np.stack(cols, axis=1).astype(np.float64)
+
+
+def _emit(pairs: dict | np.ndarray, same_topic: np.ndarray):
+    a_out, b_out, n_out = [], [], []
+    if isinstance(pairs, np.ndarray):
+        ii, jj = np.nonzero(np.triu(pairs))
+        keep = (ii == jj) | same_topic[ii, jj]
+        a_out, b_out, n_out = ii[keep].tolist(), jj[keep].tolist(), pairs[ii[keep], jj[keep]].tolist()
+    else:
+        for (a, b), n in pairs.items():
+            if a == b or same_topic[a, b]:
+                a_out.append(a)
+                b_out.append(b)
+                n_out.append(n)
+    return pd.DataFrame({"a": pd.Series(a_out, dtype="int32"), "b": pd.Series(b_out, dtype="int32"),
+                         "n": pd.Series([int(round(x)) for x in n_out], dtype="int64")})
+
+
 def _pair_counter(n_terms: int, same_topic: np.ndarray, window: int):
+    dense = n_terms <= DENSE_MAX_TERMS
+
     def count(batches):
-        for pdf in batches:
-            out_a, out_b, out_n = [], [], []
-            for length, hits in zip(pdf["_len"].to_numpy(), pdf["_hits"]):
-                n_win = max(1, int(length) - window + 1)
-                ids = np.fromiter((h["t"] for h in hits), dtype=np.int64, count=len(hits))
-                pos = np.fromiter((h["p"] for h in hits), dtype=np.int64, count=len(hits))
-                present = np.unique(ids)
-                starts = np.arange(n_win)
-                cols = []
-                for t in present:
-                    p = np.sort(pos[ids == t])
-                    k = np.searchsorted(p, starts)
-                    inside = k < len(p)
-                    has = np.zeros(n_win, dtype=bool)
-                    has[inside] = p[k[inside]] <= starts[inside] + window - 1
-                    cols.append(has)
-                m = np.stack(cols, axis=1).astype(np.int64)
-                co = m.T @ m
+        acc = np.zeros((n_terms, n_terms)) if dense else {}
+
+        def add(present, co):
+            if dense:
+                acc[np.ix_(present, present)] += co
+            else:
                 for i, a in enumerate(present):
                     for j in range(i, len(present)):
-                        b = present[j]
-                        if co[i, j] > 0 and (i == j or same_topic[a, b]):
-                            out_a.append(int(a))
-                            out_b.append(int(b))
-                            out_n.append(int(co[i, j]))
-            yield pd.DataFrame({"a": pd.Series(out_a, dtype="int32"), "b": pd.Series(out_b, dtype="int32"),
-                                "n": pd.Series(out_n, dtype="int64")})
+                        if co[i, j] > 0:
+                            key = (int(a), int(present[j]))
+                            acc[key] = acc.get(key, 0) + co[i, j]
+
+        for pdf in batches:
+            lengths = pdf["_len"].to_numpy()
+            ts, ps = pdf["_ts"].to_numpy(), pdf["_ps"].to_numpy()
+            short = np.nonzero(lengths <= window)[0]
+            if dense and len(short):
+                for c in range(0, len(short), _CHUNK):
+                    rows = short[c:c + _CHUNK]
+                    m = np.zeros((len(rows), n_terms))
+                    for r, idx in enumerate(rows):
+                        m[r, np.asarray(ts[idx], dtype=np.int64)] = 1.0
+                    acc += m.T @ m
+                todo = np.nonzero(lengths > window)[0]
+            else:
+                todo = np.arange(len(lengths))
+            for idx in todo:
+                ids = np.asarray(ts[idx], dtype=np.int64)
+                pos = np.asarray(ps[idx], dtype=np.int64)
+                present, m = _doc_windows(lengths[idx], ids, pos, window)
+                add(present, m.T @ m)
+        yield _emit(acc, same_topic)
 
     return count
 
@@ -88,12 +134,17 @@ def window_counts(docs: DataFrame, tokens_col: str, topic_terms: DataFrame,
         same[np.ix_(ids, ids)] = True
 
     toks = docs.select(F.col(tokens_col).alias("_t")).where(F.size("_t") > 0)
-    total = toks.agg(F.sum(F.greatest(F.size("_t") - window + 1, F.lit(1))).cast("long").alias("n_windows"))
     term_arr = F.array(*[F.lit(t) for t in terms])
     tagged = F.transform("_t", lambda x, i: F.struct((F.array_position(term_arr, x) - 1).cast("int").alias("t"),
                                                      i.cast("int").alias("p")))
-    hits = toks.select(F.size("_t").alias("_len"),
-                       F.filter(tagged, lambda h: h["t"] >= 0).alias("_hits")).where(F.size("_hits") > 0)
+    # One pass keeps, per document, its length and the positions of topic terms only;
+    # it feeds both the window total and the pair counts.
+    narrow = materialize(
+        toks.select(F.size("_t").alias("_len"), F.filter(tagged, lambda h: h["t"] >= 0).alias("_h"))
+        .select("_len", F.transform("_h", lambda h: h["t"]).alias("_ts"),
+                F.transform("_h", lambda h: h["p"]).alias("_ps")))
+    total = narrow.agg(F.sum(F.greatest(F.col("_len") - window + 1, F.lit(1))).cast("long").alias("n_windows"))
+    hits = narrow.where(F.size("_ts") > 0)
     pairs = hits.mapInPandas(_pair_counter(len(terms), same, window), "a int, b int, n long")
     pairs = pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
     return pairs, total, terms

@@ -7,6 +7,7 @@ the checkpointed vectors.  All four classifiers share one id-hash split.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDAModel
@@ -192,16 +193,31 @@ def fit_count_topics(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
 
 
 def coherence_sweep(spark: SparkSession, data_dir: str, ks=range(2, 11), seed: int = 42,
-                    top_terms: int = 20, window: int = 110) -> DataFrame:
-    """Mean C_v coherence of count-based topic models for each topic count."""
+                    top_terms: int = 20, window: int = 110, parallelism: int = 3) -> DataFrame:
+    """Mean C_v coherence of count-based topic models for each topic count.
+
+    The shared input is checkpointed once; the models are fitted concurrently, and all
+    their topics are scored in one pass over the corpus windows (topics keyed by
+    (k, topic)), then averaged per k.
+    """
     ct = count_topic_input(spark, data_dir)
-    rows = []
-    for k in ks:
+    ks = [int(k) for k in ks]
+
+    def fit(k):
         model = topics.fit_topics(ct.docs, "features", k=k, seed=seed)
-        terms = _topic_words(model, ct.vocabulary, top_terms).select("topic", "term")
-        coh = coherence.topic_coherence(ct.docs, "tokens", terms, window=window)
-        rows.append((int(k), coh.agg(F.avg("coherence")).first()[0]))
-    return spark.createDataFrame(rows, "k int, coherence double")
+        return _topic_words(model, ct.vocabulary, top_terms).select(
+            (F.lit(k * 1000) + F.col("topic")).cast("long").alias("topic"), "term")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        terms = list(pool.map(fit, ks))
+    all_terms = terms[0]
+    for t in terms[1:]:
+        all_terms = all_terms.unionByName(t)
+    coh = coherence.topic_coherence(ct.docs, "tokens", materialize(all_terms), window=window)
+    per_k = coh.groupBy((F.floor(F.col("topic") / 1000)).cast("int").alias("k")).agg(
+        F.avg("coherence").alias("coherence"))
+    grid = spark.createDataFrame([(k,) for k in ks], "k int")
+    return grid.join(per_k, "k", "left").select("k", "coherence")
 
 
 def best_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
