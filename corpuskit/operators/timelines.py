@@ -42,7 +42,7 @@ def keep_running_max(df: DataFrame, value: str, order_by: str, partition_by: str
 
 
 def value_periods(df: DataFrame, partition_by: str, value: str, time_col: str,
-                  tie_col: str) -> DataFrame:
+                  tie_col: str, keep_tie: bool = False) -> DataFrame:
     """Validity periods of ``value`` per ``partition_by`` (a type-2 history).
 
     Rows are ordered by ``(time_col, tie_col)``; each maximal run of equal ``value`` is a
@@ -70,10 +70,38 @@ def value_periods(df: DataFrame, partition_by: str, value: str, time_col: str,
         F.col("_start")[tie_col].alias(tie_col))
     changes = inner.select(partition_by, value, time_col, tie_col).unionByName(starts)
     pw = Window.partitionBy(partition_by).orderBy(time_col, tie_col)
+    extra = [F.col(tie_col).alias("from_tie")] if keep_tie else []
     return changes.select(
         partition_by,
         F.row_number().over(pw).cast("int").alias("period_no"),
         value,
         F.col(time_col).alias("valid_from"),
         F.lead(time_col).over(pw).alias("valid_to"),
+        *extra,
     )
+
+
+def extend_periods(history: DataFrame, new_rows: DataFrame, partition_by: str, value: str,
+                   time_col: str, tie_col: str) -> DataFrame:
+    """Add newer rows to a period history, rewriting only each touched key's last period.
+
+    ``history`` is a ``value_periods(..., keep_tie=True)`` table.  Rows in ``new_rows``
+    must not precede the start of their key's last period.  Closed periods are kept as
+    they are; the open period is re-derived from its start and the new rows.
+    """
+    touched = new_rows.select(partition_by).distinct()
+    open_ = history.where(F.col("valid_to").isNull())
+    seeds = open_.join(touched, partition_by).select(
+        partition_by, value, F.col("valid_from").alias(time_col), F.col("from_tie").alias(tie_col),
+        F.col("period_no").alias("_base"))
+    rows = new_rows.select(partition_by, value, time_col, tie_col).unionByName(seeds.drop("_base"))
+    fresh = value_periods(rows, partition_by, value, time_col, tie_col, keep_tie=True)
+    offset = seeds.select(partition_by, (F.col("_base") - 1).alias("_off"))
+    fresh = (fresh.join(offset, partition_by, "left")
+             .withColumn("period_no", (F.col("period_no") + F.coalesce(F.col("_off"), F.lit(0))).cast("int"))
+             .drop("_off"))
+    is_open_touched = F.col("valid_to").isNull() & F.col("_t").isNotNull()
+    kept = (history.join(touched.withColumn("_t", F.lit(True)), partition_by, "left")
+            .where(~F.coalesce(is_open_touched, F.lit(False))).drop("_t"))
+    # A touched key's old closing period ends where its first fresh period starts.
+    return kept.unionByName(fresh.select(*history.columns))

@@ -10,7 +10,7 @@ from corpuskit.functions.time import utc_date
 from corpuskit.operators import entities, language, sentiment, snapshots, timelines
 from corpuskit.plans.corpus import current_tweets, labelled_tweets, load
 from corpuskit.plans.sql_fragments import CURRENT, language_ctes, polarity_ctes
-from corpuskit.sources import tables
+from corpuskit.sources import tables, versioned
 
 
 def _english_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,11 +115,44 @@ def latest_profiles(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(F.max_by(payload, order).alias("p")).select("user_id", "p.*")
 
 
+def upsert_profiles(target_path: str, rows: DataFrame) -> DataFrame:
+    """Merge snapshots into the accounts table at ``target_path`` (one row per author).
+
+    The newest snapshot wins (ties to the larger post id), so an older snapshot never
+    replaces a newer one and applying the same rows again changes nothing.
+    """
+    spark = rows.sparkSession
+    order = F.struct("collected_at", "tweet_id")
+    payload = F.struct(F.col("collected_at").alias("as_of"), F.col("tweet_id").alias("_tweet_id"), *PROFILE_COLUMNS)
+    fresh = rows.groupBy("user_id").agg(F.max_by(payload, order).alias("p")).select("user_id", "p.*")
+    current = versioned.read_latest(spark, target_path)
+    if current is not None:
+        both = current.unionByName(fresh)
+        fresh = both.groupBy("user_id").agg(
+            F.max_by(F.struct(*[c for c in both.columns if c != "user_id"]), F.struct("as_of", "_tweet_id"))
+            .alias("p")).select("user_id", "p.*")
+    versioned.write_version(fresh, target_path)
+    return versioned.read_latest(spark, target_path)
+
+
 def latest_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current profile of every author from the user fields on its snapshots."""
     return latest_profiles(tables.read_tweets(spark, data_dir))
 
 
+def update_name_history(history_path: str, rows: DataFrame) -> DataFrame:
+    """Apply newer snapshots to the handle-history table at ``history_path``."""
+    spark = rows.sparkSession
+    current = versioned.read_latest(spark, history_path)
+    if current is None:
+        out = timelines.value_periods(rows, "user_id", "user_screen_name", "collected_at", "tweet_id",
+                                      keep_tie=True)
+    else:
+        out = timelines.extend_periods(current, rows, "user_id", "user_screen_name", "collected_at", "tweet_id")
+    versioned.write_version(out, history_path)
+    return versioned.read_latest(spark, history_path)
+
+
 def account_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handle history of every author as validity periods."""
     rows = tables.read_tweets(spark, data_dir)

@@ -67,3 +67,41 @@ def test_value_periods_equal_brute_force(spark):
             nxt = periods[i + 1][0] if i + 1 < len(periods) else None
             want.append((user, i + 1, name, t, nxt))
     assert got == sorted(want)
+
+
+def test_incremental_history_equals_full(spark):
+    import tempfile
+
+    from corpuskit.plans import activity
+
+    rows = _rows(300, seed=21)
+    df = spark.createDataFrame(rows, "tweet_id long, user_id long, created_at timestamp, "
+                                     "collected_at timestamp, likes double, name string")
+    df = df.withColumnRenamed("name", "user_screen_name")
+    cut = sorted(r[3] for r in rows)[200]
+    base = tempfile.mkdtemp(prefix="history-", dir="/tmp")
+    activity.update_name_history(f"{base}/h", df.where(F.col("collected_at") < F.lit(cut)))
+    inc = activity.update_name_history(f"{base}/h", df.where(F.col("collected_at") >= F.lit(cut)))
+    full = timelines.value_periods(df, "user_id", "user_screen_name", "collected_at", "tweet_id")
+    cols = ["user_id", "period_no", "user_screen_name", "valid_from", "valid_to"]
+    assert sorted(tuple(r) for r in inc.select(*cols).collect()) == sorted(tuple(r) for r in full.collect())
+
+
+def test_profile_upsert_keeps_newest(spark):
+    import tempfile
+
+    from corpuskit.plans import activity
+
+    rows = _rows(200, seed=5)
+    df = spark.createDataFrame(rows, "tweet_id long, user_id long, created_at timestamp, "
+                                     "collected_at timestamp, likes double, name string")
+    df = (df.withColumnRenamed("name", "user_screen_name").withColumn("user_description", F.lit("d"))
+          .withColumn("user_join_date", F.current_date()).withColumn("user_followers_count", F.lit(1).cast("long"))
+          .withColumn("user_location", F.lit(None).cast("string")).withColumn("country", F.lit("x")))
+    base = tempfile.mkdtemp(prefix="profiles-", dir="/tmp")
+    newer = df.where(F.col("tweet_id") % 2 == 0)
+    activity.upsert_profiles(f"{base}/p", newer)
+    activity.upsert_profiles(f"{base}/p", df.where(F.col("tweet_id") % 2 == 1))
+    got = activity.upsert_profiles(f"{base}/p", newer).drop("_tweet_id")
+    want = activity.latest_profiles(df)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.select(*got.columns).collect())
