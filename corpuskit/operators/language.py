@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuskit.functions.text import word_tokens
+from corpuskit.operators.sentiment import sql_in
 from corpuskit.session import broadcast_if_small, materialize
 
 UNDETERMINED = "und"
@@ -75,30 +76,26 @@ def detect_language(df: DataFrame, function_words: DataFrame,
             .drop("_key"))
 
 
-def _member_of(words: list[str]):
-    return lambda t: t.isin(words)
-
-
 def _detect_inline(df: DataFrame, rows, langs: list[str], text_col: str) -> DataFrame:
     n_langs = len(langs)
+    cols = [c for c in df.columns if c not in ("lang", "n_matched")]
+    if not langs:
+        return df.select(*cols, F.lit(UNDETERMINED).alias("lang"), F.lit(0).alias("n_matched"))
     # Tokens become a column first so each language's filter reads them, not re-extracts them.
-    df = df.withColumn("_tok", word_tokens(text_col))
-    toks = F.col("_tok")
+    with_tokens = df.select(*cols, word_tokens(text_col).alias("_tok"))
+    # One SQL expression (one parse): per language, the size of a hash-set filter.
     packed = []
     for o, lang in enumerate(langs):
         words = sorted({r["word"] for r in rows if r["lang"] == lang})
-        count = F.size(F.filter(toks, _member_of(words))) if words else F.lit(0)
-        packed.append(F.coalesce(count, F.lit(0)).cast("long") * n_langs + (n_langs - 1 - o))
-    if not packed:
-        return df.drop("_tok").withColumn("lang", F.lit(UNDETERMINED)).withColumn("n_matched", F.lit(0))
-    key = F.greatest(*packed) if len(packed) > 1 else packed[0]
+        count = f"size(filter(_tok, t -> {sql_in('t', words)}))" if words else "0"
+        packed.append(f"CAST(coalesce({count}, 0) AS BIGINT) * {n_langs} + {n_langs - 1 - o}")
+    key = F.expr(f"greatest({', '.join(packed)})") if len(packed) > 1 else F.expr(packed[0])
+    keyed = with_tokens.select(*cols, key.alias("_key"))
     lang_arr = F.array(*[F.lit(x) for x in langs])
-    out = df.withColumn("_key", key)
     n = F.floor(F.col("_key") / n_langs)
     win = (n_langs - 1 - F.pmod(F.col("_key"), F.lit(n_langs))).cast("int")
-    return (out.withColumn("lang", F.when(n > 0, F.get(lang_arr, win)).otherwise(F.lit(UNDETERMINED)))
-            .withColumn("n_matched", F.when(n > 0, n).otherwise(F.lit(0)).cast("int"))
-            .drop("_key", "_tok"))
+    return keyed.select(*cols, F.when(n > 0, F.get(lang_arr, win)).otherwise(F.lit(UNDETERMINED)).alias("lang"),
+                        F.when(n > 0, n).otherwise(F.lit(0)).cast("int").alias("n_matched"))
 
 
 def filter_language(df: DataFrame, function_words: DataFrame, lang: str = "en",

@@ -40,41 +40,50 @@ def collect_bounded(df: DataFrame, max_rows: int) -> list | None:
     return None if len(rows) > max_rows else rows
 
 
-def _lit_map(pairs, value_type: str):
-    if not pairs:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    return F.create_map(*[x for k, v in pairs for x in (F.lit(k), F.lit(v).cast(value_type))])
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
+def sql_in(expr: str, words: list[str]) -> str:
+    """``expr IN (...)`` over literal words (false for an empty list); planned as a hash set."""
+    if not words:
+        return "false"
+    return f"{expr} IN ({', '.join(sql_string(w) for w in words)})"
 
-def _in(col, words: list[str]):
-    # An empty list never matches; isin over literals is planned as a hash-set lookup.
-    return col.isin(words) if words else F.lit(False)
 
+def sql_map(pairs, value_type: str) -> str:
+    if not pairs:
+        return f"CAST(map() AS map<string,{value_type}>)"
+    body = ", ".join(f"{sql_string(k)}, CAST({v!r} AS {value_type})" for k, v in pairs)
+    return f"map({body})"
 
-def inline_polarity(tokens, lexicon_rows, modifier_rows):
-    """``struct(n_hits, value_sum)`` of a token array, computed in place."""
-    terms = [r["term"] for r in lexicon_rows]
-    values = _lit_map([(r["term"], r["polarity_milli"]) for r in lexicon_rows], _VALUE)
-    negs = [r["word"] for r in modifier_rows if r["kind"] == "negator"]
-    ints = [r["word"] for r in modifier_rows if r["kind"] == "intensifier"]
-    factors = _lit_map([(r["word"], round(float(r["factor"]), 4)) for r in modifier_rows], _FACTOR)
 
-    def value(x, i):
-        p1 = F.get(tokens, i - 1)
-        p2 = F.get(tokens, i - 2)
-        base = values[x]
-        intens = F.coalesce(_in(p1, ints), F.lit(False))
-        boosted = F.when(intens, _clamp(base * factors[p1])).otherwise(base)
-        neg1 = F.coalesce(_in(p1, negs), F.lit(False))
-        neg2 = intens & F.coalesce(_in(p2, negs), F.lit(False))
-        return (F.when(neg1, boosted * factors[p1]).when(neg2, boosted * factors[p2])
-                .otherwise(boosted)).cast(_VALUE)
+def inline_polarity(tokens: str, lexicon_rows, modifier_rows):
+    """``struct(n_hits, _sum)`` of the token array column ``tokens``, computed in place.
 
-    positions = F.transform(tokens, lambda x, i: F.struct(x.alias("x"), i.alias("i")))
-    hits = F.filter(positions, lambda h: _in(h["x"], terms))
-    vals = F.transform(hits, lambda h: value(h["x"], h["i"]))
-    total = F.aggregate(vals, F.lit(0).cast(_VALUE), lambda acc, v: (acc + v).cast(_VALUE))
-    return F.struct(F.size(vals).cast("int").alias("n_hits"), total.alias("_sum"))
+    Written as one SQL expression (one parse) over the array: hits are the tokens in
+    the lexicon set, each valued from its two predecessors, then counted and summed.
+    """
+    terms = sorted({r["term"] for r in lexicon_rows})
+    values = sql_map(sorted({(r["term"], int(r["polarity_milli"])) for r in lexicon_rows}), _VALUE)
+    negs = sorted({r["word"] for r in modifier_rows if r["kind"] == "negator"})
+    ints = sorted({r["word"] for r in modifier_rows if r["kind"] == "intensifier"})
+    factors = sql_map(sorted({(r["word"], round(float(r["factor"]), 4)) for r in modifier_rows}), _FACTOR)
+    p1 = f"get({tokens}, h.i - 1)"
+    p2 = f"get({tokens}, h.i - 2)"
+    base = f"{values}[h.x]"
+    intens = f"coalesce({sql_in(p1, ints)}, false)"
+    boosted = (f"CASE WHEN {intens} THEN CAST(least(greatest({base} * {factors}[{p1}], -1000), 1000) "
+               f"AS {_VALUE}) ELSE {base} END")
+    value = (f"CAST(CASE WHEN coalesce({sql_in(p1, negs)}, false) THEN ({boosted}) * {factors}[{p1}] "
+             f"WHEN {intens} AND coalesce({sql_in(p2, negs)}, false) THEN ({boosted}) * {factors}[{p2}] "
+             f"ELSE {boosted} END AS {_VALUE})")
+    hits = f"filter(transform({tokens}, (x, i) -> named_struct('x', x, 'i', i)), h -> {sql_in('h.x', terms)})"
+    vals = f"transform({hits}, h -> {value})"
+    expr = (f"aggregate({vals}, named_struct('n_hits', 0, '_sum', CAST(0 AS {_VALUE})), "
+            f"(acc, v) -> named_struct('n_hits', acc.n_hits + 1, '_sum', CAST(acc._sum + v AS {_VALUE})))")
+    return F.expr(expr)
 
 
 def token_context(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -131,24 +140,25 @@ def score_polarity(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     """
     lex_rows = collect_bounded(lexicon.select("term", "polarity_milli"), INLINE_MAX_ENTRIES)
     mod_rows = collect_bounded(modifiers.select("word", "kind", "factor"), INLINE_MAX_ENTRIES)
+    cols = [c for c in df.columns if c not in ("n_hits", "value_sum", "polarity")]
     if lex_rows is not None and mod_rows is not None:
         # Tokens become a column first so the array functions read them, not re-extract them.
-        with_tokens = df.withColumn("_tok", word_tokens(text_col))
-        scored = inline_polarity(F.col("_tok"), lex_rows, mod_rows)
-        joined = (with_tokens.withColumn("_s", scored).drop("_tok")
-                  .withColumn("n_hits", F.col("_s.n_hits")).withColumn("_sum", F.col("_s._sum")).drop("_s"))
+        with_tokens = df.select(*cols, word_tokens(text_col).alias("_tok"))
+        scored = inline_polarity("_tok", lex_rows, mod_rows)
+        joined = with_tokens.select(*cols, scored.alias("_s")).select(
+            *cols, F.col("_s.n_hits").alias("n_hits"), F.col("_s._sum").alias("_sum"))
     else:
         hits = polarity_hits(df, lexicon, modifiers, id_col, text_col)
-        joined = df.join(hits, df[id_col] == hits["_id"], "left").drop("_id")
+        joined = df.select(*cols).join(hits, df[id_col] == hits["_id"], "left").drop("_id")
     is_null = F.col(text_col).isNull()
     n = F.coalesce(F.col("n_hits"), F.lit(0))
     s = F.coalesce(F.col("_sum").cast("decimal(18,3)"), F.lit(0).cast("decimal(18,3)"))
     polarity = F.when(n == 0, F.lit(0.0)).otherwise(s.cast("double") / n / F.lit(1000.0))
-    return (joined
-            .withColumn("n_hits", F.when(is_null, None).otherwise(n).cast("int"))
-            .withColumn("value_sum", F.when(is_null, None).otherwise(s).cast("decimal(18,3)"))
-            .withColumn("polarity", F.when(is_null, None).otherwise(polarity).cast("double"))
-            .drop("_sum"))
+    return joined.select(
+        *cols,
+        F.when(is_null, None).otherwise(n).cast("int").alias("n_hits"),
+        F.when(is_null, None).otherwise(s).cast("decimal(18,3)").alias("value_sum"),
+        F.when(is_null, None).otherwise(polarity).cast("double").alias("polarity"))
 
 
 def sentiment_class(value_sum: Column | str) -> Column:
@@ -162,7 +172,8 @@ def label_sentiment(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                     id_col: str = "tweet_id", text_col: str = "tweet") -> DataFrame:
     """Score polarity and add the three-way ``sentiment`` code."""
     scored = score_polarity(df, lexicon, modifiers, id_col, text_col)
-    return scored.withColumn("sentiment", sentiment_class("value_sum"))
+    return scored.select(*[c for c in scored.columns if c != "sentiment"],
+                         sentiment_class("value_sum").alias("sentiment"))
 
 
 def fold_neutral(col: Column | str, into: int = NEGATIVE) -> Column:

@@ -86,9 +86,9 @@ def label_corpus(inputs: Inputs, lang: str = "en", persist: bool = True) -> Labe
     detected = language.detect_language(complete, inputs.function_words, ALL_LANGUAGES)
     english = detected.where(F.col("lang") == lang).drop("lang", "n_matched")
     labelled = sentiment.label_sentiment(english, inputs.lexicon, inputs.modifiers)
-    corpus = labelled.withColumn("sentiment_raw", F.col("sentiment")).withColumn(
-        "sentiment", sentiment.fold_neutral("sentiment")
-    )
+    keep = [c for c in labelled.columns if c != "sentiment"]
+    corpus = labelled.select(*keep, F.col("sentiment").alias("sentiment_raw"),
+                             sentiment.fold_neutral("sentiment").alias("sentiment"))
     if persist:
         corpus = materialize(corpus)
     return LabelledCorpus(inputs.tweets, current, complete, english, corpus)
