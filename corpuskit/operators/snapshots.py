@@ -35,6 +35,15 @@ def _missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
+def is_complete(df: DataFrame, subset: list[str] | None = None) -> Column:
+    """True when no column of ``subset`` (default all) is null, or NaN for float/double."""
+    cols = subset or df.columns
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & ~_missing(df, c)
+    return cond
+
+
 def drop_missing(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     """Drop rows with a null in any column, or NaN in a float or double column.
 

@@ -84,9 +84,27 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows left after each stage of the labelling flow."""
-    lc = label_corpus(load(spark, data_dir), persist=False)
-    return lc.stage_counts()
+    """Rows left after each stage of the labelling flow.
+
+    One pass over the current posts: completeness, language and split side become
+    flags and every stage is a conditional count of one aggregate.
+    """
+    from corpuskit.operators import language
+
+    inputs = load(spark, data_dir)
+    loaded = inputs.tweets.select("tweet_id").agg(F.count(F.lit(1)).alias("loaded"))
+    cur = snapshots.latest_snapshots(inputs.tweets)
+    flagged = cur.select("tweet_id", "tweet", snapshots.is_complete(cur).alias("_complete"))
+    det = with_split(language.detect_language(flagged, inputs.function_words))
+    eng = F.col("_complete") & (F.col("lang") == "en")
+    counts = det.agg(
+        F.count(F.lit(1)).alias("current"), F.count_if("_complete").alias("complete"),
+        F.count_if(eng).alias("english"), F.count_if(eng & F.col("is_train")).alias("train"),
+        F.count_if(eng & ~F.col("is_train")).alias("test"))
+    stages = ["loaded", "current", "complete", "english", "train", "test"]
+    return (loaded.unionByName(counts, allowMissingColumns=True)
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in stages])
+            .unpivot([], stages, "stage", "n_rows"))
 
 
 def sentiment_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
