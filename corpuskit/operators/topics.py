@@ -99,7 +99,7 @@ def topic_distances(phi: DataFrame) -> DataFrame:
 
 def fit_topics(df: DataFrame, features_col: str = "features", k: int = 10, max_iter: int = 10,
                seed: int = 42, optimizer: str = "online", subsampling_rate: float = 0.05) -> LDAModel:
-    """Fit LDA with MLlib (online variational Bayes by default, as in the original job)."""
+    """Fit LDA with MLlib (online variational Bayes on 5% of rows per iteration by default)."""
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer=optimizer, featuresCol=features_col)
     if optimizer == "online":
         lda = lda.setSubsamplingRate(subsampling_rate)

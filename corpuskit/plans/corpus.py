@@ -1,7 +1,7 @@
 """Shared inputs of the jobs: current posts and the labelled English corpus.
 
 *Current* posts are the newest snapshot of each ``tweet_id``.  The labelled corpus is
-the reference flow: current posts, complete rows only, detected English, lexicon class
+the labelling flow: current posts, complete rows only, detected English, lexicon class
 with neutral folded into negative.
 """
 

@@ -1,7 +1,7 @@
 """Feature, topic-model and classifier jobs over the labelled English corpus.
 
 The corpus is labelled once, featurized with hashed TF-IDF (IDF fitted on the whole
-corpus, as the original job does) and checkpointed; topic models and classifiers fit on
+corpus) and checkpointed; topic models and classifiers fit on
 the checkpointed vectors.  All four classifiers share one id-hash split.
 """
 
