@@ -14,7 +14,7 @@ from corpuskit.plans.sql_fragments import (
     COMPLETE_PREDICATE, CURRENT, ENGLISH_CORPUS, TWEET_COLUMNS_SQL, language_ctes,
     polarity_ctes, split_bucket_sql,
 )
-from corpuskit.session import materialize
+from corpuskit.session import materialize, scratch_path
 from corpuskit.sources import tables
 
 
@@ -158,15 +158,21 @@ def preview_latest_tweets(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
                       "tweet_id", "created_at", "tweet", "user_screen_name")
 
 
-def snapshot_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data-quality checks of the raw snapshots: one row per check."""
-    return snapshots.snapshot_quality(tables.read_tweets(spark, data_dir))
+def snapshot_quality_report(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Data-quality checks of the raw snapshots: one row per check.
+
+    The report is also appended, stamped with the run time, to the table at
+    ``report_path`` (by default a fresh folder under the checkpoint folder).
+    """
+    report = materialize(snapshots.snapshot_quality(tables.read_tweets(spark, data_dir)))
+    write_quality_report(report, report_path or scratch_path(spark, "quality-report"))
+    return report
 
 
-def write_quality_report(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Append the quality report, stamped with the run time, to the table at ``path``."""
-    report = snapshots.with_run_time(snapshot_quality_report(spark, data_dir))
-    report.write.mode("append").parquet(path)
+def write_quality_report(report: DataFrame, path: str) -> DataFrame:
+    """Append a quality report, stamped with the run time, to the table at ``path``."""
+    spark = report.sparkSession
+    snapshots.with_run_time(report).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
