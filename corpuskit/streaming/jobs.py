@@ -7,9 +7,13 @@ input; ``maxFilesPerTrigger`` bounds a micro-batch).  Each micro-batch goes thro
 * the export ingest appends the batch's valid records and quarantines broken ones,
   skipping files already loaded;
 * the snapshot jobs upsert the batch into a newest-snapshot state table keyed by
-  ``tweet_id`` (an older snapshot never replaces a newer one) and rewrite their counts
-  from that state, grouped by the posts' own writing time, so late snapshots land in
-  their own hour or day and a newer snapshot moves its post.
+  ``tweet_id`` (an older snapshot never replaces a newer one) and recount from that
+  state, grouped by the posts' own writing time, so late snapshots land in their own
+  hour or day and a newer snapshot moves its post.
+
+State and counts are split into hash buckets of ``tweet_id``.  A micro-batch rewrites
+only the buckets its posts fall in (state and per-bucket partial counts); the final
+counts sum the partials of all buckets, which are as small as the counts themselves.
 
 Progress is kept in the query's checkpoint folder.  Every table write is a complete
 new version and every step is idempotent, so a batch replayed after a stop gives the
@@ -79,34 +83,44 @@ def ingest_exports_stream(spark: SparkSession, source: str, target: str, quarant
 # Newest-snapshot state
 
 
-def upsert_state(state_path: str, rows: DataFrame, key: str = "tweet_id",
-                 order_col: str = "collected_at") -> DataFrame:
-    """Merge ``rows`` into the state at ``state_path`` keeping the newest row per key."""
-    spark = rows.sparkSession
-    current = versioned.read_latest(spark, state_path)
-    merged = rows if current is None else current.unionByName(rows)
-    payload = F.struct(*[c for c in merged.columns if c != key])
-    newest = merged.groupBy(key).agg(F.max_by(payload, F.col(order_col)).alias("_p")).select(key, "_p.*")
-    versioned.write_version(newest.select(*merged.columns), state_path)
-    return versioned.read_latest(spark, state_path)
+def _newest(rows: DataFrame, key: str = "tweet_id", order_col: str = "collected_at") -> DataFrame:
+    payload = F.struct(*[c for c in rows.columns if c != key])
+    return rows.groupBy(key).agg(F.max_by(payload, F.col(order_col)).alias("_p")).select(key, "_p.*")
 
 
 def snapshot_stream(spark: SparkSession, source: str, state_path: str, checkpoint: str,
                     enrich: Callable[[DataFrame], DataFrame] | None = None,
                     summary_path: str | None = None,
                     summarize: Callable[[DataFrame], DataFrame] | None = None,
-                    max_files: int | None = None) -> DataFrame:
-    """Stream snapshots into a newest-per-post state, optionally keeping a summary."""
+                    max_files: int | None = None, buckets: int = 64) -> DataFrame:
+    """Stream snapshots into a newest-per-post state, optionally keeping counts.
+
+    ``summarize`` maps state rows to counts grouped by its keys plus ``_bucket``; its
+    numeric columns must add up across buckets.
+    """
+    holder: dict = {}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         newest = snapshots.latest_snapshots(batch)
         rows = enrich(newest) if enrich else newest
-        state = upsert_state(state_path, rows)
+        rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("tweet_id"), F.lit(buckets)).cast("int"))
+        touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
+        schema = rows.drop("_bucket").schema
+        holder["schema"] = schema
+        current = versioned.read_buckets(spark, state_path, schema, only=touched)
+        merged = _newest(current.unionByName(rows).select(*rows.columns))
+        versioned.write_buckets(merged, state_path)
         if summarize is not None and summary_path is not None:
-            versioned.write_version(summarize(state), summary_path)
+            fresh = versioned.read_buckets(spark, state_path, schema, only=touched)
+            versioned.write_buckets(summarize(fresh), summary_path)
 
     run_until_caught_up(read_stream(spark, source, tables.TWEET_SCHEMA, max_files), handle, checkpoint)
-    out = summary_path if summarize is not None else state_path
-    return versioned.read_latest(spark, out)
+    if summarize is None or summary_path is None:
+        state = versioned.read_buckets(spark, state_path, holder.get("schema"))
+        return state.drop("_bucket") if state is not None else None
+    partials = versioned.read_buckets(spark, summary_path, None)
+    keys = [c for c in partials.columns if c != "_bucket" and c not in SUMMED]
+    return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in partials.columns if c in SUMMED])
 
 
 def sentiment_enricher(lexicon: DataFrame, modifiers: DataFrame):
@@ -117,8 +131,12 @@ def sentiment_enricher(lexicon: DataFrame, modifiers: DataFrame):
     return enrich
 
 
+# Count columns of the summaries: they add up across buckets.
+SUMMED = ("n_tweets", "n_uses")
+
+
 def sentiment_summary(state: DataFrame) -> DataFrame:
-    return state.groupBy("hour_start", "sentiment").agg(F.count(F.lit(1)).alias("n_tweets"))
+    return state.groupBy("_bucket", "hour_start", "sentiment").agg(F.count(F.lit(1)).alias("n_tweets"))
 
 
 def hashtag_enricher(rows: DataFrame) -> DataFrame:
@@ -127,11 +145,11 @@ def hashtag_enricher(rows: DataFrame) -> DataFrame:
 
 
 def hashtag_summary(state: DataFrame) -> DataFrame:
-    per_hour = state.select("tweet_id", "hour_start", "tags")
-    uses = per_hour.select("tweet_id", "hour_start", F.explode("tags").alias("hashtag"))
-    per_tweet = uses.groupBy("hour_start", "hashtag", "tweet_id").agg(F.count(F.lit(1)).alias("u"))
-    return per_tweet.groupBy("hour_start", "hashtag").agg(F.sum("u").alias("n_uses"),
-                                                          F.count(F.lit(1)).alias("n_tweets"))
+    per_hour = state.select("_bucket", "tweet_id", "hour_start", "tags")
+    uses = per_hour.select("_bucket", "tweet_id", "hour_start", F.explode("tags").alias("hashtag"))
+    per_tweet = uses.groupBy("_bucket", "hour_start", "hashtag", "tweet_id").agg(F.count(F.lit(1)).alias("u"))
+    return per_tweet.groupBy("_bucket", "hour_start", "hashtag").agg(
+        F.sum("u").cast("long").alias("n_uses"), F.count(F.lit(1)).alias("n_tweets"))
 
 
 def language_enricher(function_words: DataFrame):
@@ -142,5 +160,5 @@ def language_enricher(function_words: DataFrame):
 
 
 def language_summary(state: DataFrame) -> DataFrame:
-    return state.groupBy("day", "lang").agg(F.count(F.lit(1)).alias("n_tweets"))
+    return state.groupBy("_bucket", "day", "lang").agg(F.count(F.lit(1)).alias("n_tweets"))
 
