@@ -51,3 +51,16 @@ def test_trigram_profiles_and_detection(spark):
                                  "tweet_id long, tweet string")
     out = {r["tweet_id"]: r["lang"] for r in language.detect_language_ngrams(test, prof).collect()}
     assert out == {100: "en", 101: "de", 102: "und", 103: "und"}
+
+
+def test_trigram_detection_on_held_out_posts(spark, sf_mid):
+    from pyspark.sql import functions as F
+
+    from corpuskit.plans import labelling
+
+    out = labelling.ngram_detect_language(spark, sf_mid)
+    assert out.where(F.pmod("tweet_id", F.lit(2)) == 0).count() == 0
+    hinted = out.where(F.col("lang_hint").isin("de", "en", "es", "fr", "it", "pt"))
+    agree = hinted.where(F.col("lang") == F.col("lang_hint")).count() / hinted.count()
+    # the hint is itself sometimes wrong, so agreement is high but not complete
+    assert agree > 0.8
