@@ -69,13 +69,20 @@ def newest_per_post(candidates: DataFrame) -> DataFrame:
     return best.select("tweet_id", "_p.*").select(*candidates.columns)
 
 
-def upsert_snapshots(target_path: str, candidates: DataFrame) -> DataFrame:
-    """Merge candidates into the newest-snapshot table at ``target_path``."""
+def upsert_snapshots(target_path: str, candidates: DataFrame, buckets: int = 64) -> DataFrame:
+    """Merge candidates into the newest-snapshot table at ``target_path``.
+
+    The table is split into hash buckets of ``tweet_id``; a run rewrites only the
+    buckets its candidates fall in, as a new version of those buckets.
+    """
     spark = candidates.sparkSession
-    current = versioned.read_latest(spark, target_path)
-    merged = candidates if current is None else current.unionByName(candidates)
-    versioned.write_version(newest_per_post(merged), target_path)
-    return versioned.read_latest(spark, target_path)
+    rows = candidates.withColumn("_bucket", F.pmod(F.xxhash64("tweet_id"), F.lit(buckets)).cast("int"))
+    # At most ``buckets`` small integers.
+    touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
+    current = versioned.read_buckets(spark, target_path, candidates.schema, only=touched)
+    merged = current.unionByName(rows).select(*rows.columns)
+    versioned.write_buckets(newest_per_post(merged), target_path)
+    return versioned.read_buckets(spark, target_path, candidates.schema).drop("_bucket")
 
 
 def upsert_tweet_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
