@@ -35,21 +35,24 @@ class Featurized:
     idf_model: IDFModel
     n_docs: int
 
+    def tf_long(self) -> DataFrame:
+        return features.vector_to_long(self.vectors, "rawfeatures", "tweet_id", "bucket", "tf")
+
     def idf_table(self) -> DataFrame:
-        """``(bucket, df, idf)`` for buckets found in at least one document."""
-        spark = self.vectors.sparkSession
-        dfreq = self.idf_model.docFreq
-        idf = self.idf_model.idf.toArray()
-        rows = [(i, int(d), float(idf[i])) for i, d in enumerate(dfreq) if d > 0]
-        return spark.createDataFrame(rows, "bucket int, df long, idf double")
+        """``(bucket, df, idf)`` for buckets found in at least one document.
+
+        Counted from the long-form term counts in Spark, with the same formula as the
+        fitted MLlib model: ``ln((N + 1) / (df + 1))``.
+        """
+        return features.document_frequencies(self.tf_long(), self.n_docs).select(
+            F.col("bucket").cast("int"), F.col("df").cast("long"), "idf")
 
     def long_form(self) -> DataFrame:
         """``(tweet_id, bucket, tf, idf, weight)`` for each positive count."""
-        tf = features.vector_to_long(self.vectors, "rawfeatures", "tweet_id", "bucket", "tf")
         # At most num_features rows: broadcast.
         idf = F.broadcast(self.idf_table().select("bucket", "idf"))
-        return tf.join(idf, "bucket").select("tweet_id", "bucket", "tf", "idf",
-                                             (F.col("tf") * F.col("idf")).alias("weight"))
+        return self.tf_long().join(idf, "bucket").select("tweet_id", "bucket", "tf", "idf",
+                                                         (F.col("tf") * F.col("idf")).alias("weight"))
 
 
 def featurize(spark: SparkSession, data_dir: str, num_features: int = NUM_FEATURES) -> Featurized:
