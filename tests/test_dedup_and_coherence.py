@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 import random
 
@@ -71,4 +70,3 @@ def test_coherence_matches_brute_force(spark):
     for k in topic_terms:
         assert got[k][0] == want[k][0]
         assert got[k][1] == pytest.approx(want[k][1], rel=1e-9, abs=1e-12)
-    assert list(itertools.islice(got, 0)) == []

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import StopWordsRemover, Tokenizer
-from pyspark.sql import functions as F
 
 from corpuskit.functions import text
 from corpuskit.functions.stopwords import ENGLISH_STOP_WORDS
@@ -99,4 +98,3 @@ def test_empty_text_tokens(spark):
     df = spark.createDataFrame([("",), ("   ",)], "t string")
     rows = df.select(text.tokenize(text.clean_text("t")).alias("w")).collect()
     assert [r["w"] for r in rows] == [[], []]
-    assert F is not None
