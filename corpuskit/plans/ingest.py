@@ -89,8 +89,9 @@ def upsert_tweet_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest snapshot per post over the snapshot table and the valid export records."""
     base = scratch_path(spark, "snapshots")
     records = ingest_tweet_exports(spark, data_dir)
-    upsert_snapshots(f"{base}/latest", snapshot_candidates_from_table(tables.read_tweets(spark, data_dir)))
-    table = upsert_snapshots(f"{base}/latest", snapshot_candidates_from_exports(records))
+    candidates = snapshot_candidates_from_table(tables.read_tweets(spark, data_dir)).unionByName(
+        snapshot_candidates_from_exports(records))
+    table = upsert_snapshots(f"{base}/latest", candidates)
     return table.select(*UPSERT_COLUMNS, "origin")
 
 

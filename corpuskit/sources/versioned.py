@@ -67,7 +67,9 @@ def write_buckets(df: DataFrame, path: str, bucket_col: str = "_bucket") -> int:
     spark = df.sparkSession
     existing = _all_versions(spark, path)
     n = (existing[-1] + 1) if existing else 1
-    df.write.mode("errorifexists").partitionBy(bucket_col).parquet(f"{path.rstrip('/')}/{_PREFIX}{n:08d}")
+    # One task per bucket writes it, so each bucket is one file rather than one per task.
+    (df.repartition(bucket_col).write.mode("errorifexists").partitionBy(bucket_col)
+     .parquet(f"{path.rstrip('/')}/{_PREFIX}{n:08d}"))
     return n
 
 
