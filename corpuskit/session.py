@@ -65,3 +65,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint folder for a job's own tables."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    Like ``materialize`` this cuts the lineage, but later steps can read single columns.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
