@@ -8,7 +8,7 @@ Components in MapReduce and Beyond", 2014).
 
 Minima are combined map-side before they are shuffled, and go back to the edges by a join,
 whose hot keys adaptive execution splits.  So a node that touches a third of all edges is
-not one task's work.  Rounds run until the edges stop changing; there is no round limit.
+not one task's work.  Rounds run until only stars are left; there is no round limit.
 """
 
 from __future__ import annotations
@@ -40,14 +40,17 @@ def component_stars(edges: DataFrame) -> DataFrame:
     """
     stars = materialize(edges.where("src != dst").select(
         F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
-    seen = None
-    while True:
-        total = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
-        now = tuple(stars.agg(F.count(F.lit(1)), total).first())
-        if now == seen or not now[0]:
-            return stars.select(F.col("a").alias("node"), F.col("b").alias("label"))
-        seen = now
+    while not _all_stars(stars):
         stars = materialize(_small_star(_large_star(stars)))
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("label"))
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every ``a`` has one ``b``, which is no ``a`` itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")))
+    roles = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return roles.where("below + above > 1 AND below > 0").isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
