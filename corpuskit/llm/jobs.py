@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuskit.llm import decontamination, language_network, neighbours, toxicity
+from corpuskit.llm import (
+    backoff_model, decontamination, language_network, line_dedup, neighbours, personal_data, pieces, shingle_join,
+    toxicity,
+)
 from corpuskit.sources.tables import read_table
 
 
@@ -48,3 +53,45 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five nearest neighbours of every fiftieth embedding among all others."""
     return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, without the lines that stand in another place first, exactly or nearly."""
+    return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return shingle_join.similar_groups(read_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{personal_data.KINDS[k]}") for k in range(4)]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(personal_data.written(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.written(F.concat("base", "added")).alias("spans"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its text.
+
+    ``tokenizer`` is the path of a SentencePiece model; by default ``piece_bpe_32k.model`` in the
+    folder that TOKENIZER_DIR names.
+    """
+    vocabulary = pieces.read_vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.col("text").alias("_before"))
+    encoded = pieces.encode(docs, vocabulary, keep=["doc_id", "_before"]).withColumn("_ids", F.col("piece_ids"))
+    decoded = pieces.decode(encoded, vocabulary, ids="_ids")
+    same = F.col("text") == F.coalesce("_before", F.lit(""))
+    return decoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", same.alias("round_trip"))
+
+
+def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a word-pair model; a tenth of all documents is held out from its counts."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = remainder("doc_id", 10) == 0
+    model = backoff_model.fit_backoff(docs.where(~held_out))
+    found = backoff_model.score_texts(docs, model, {"doc_id": F.col("doc_id"), "held_out": held_out})
+    return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
