@@ -31,7 +31,7 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-TOKEN = r"(?<![A-Za-z0-9])[A-Za-z0-9](?:[._@-]?[A-Za-z0-9])++"
+TOKEN = r"(?<![A-Za-z0-9._@-])(?=[A-Za-z._@-]*+[0-9])[A-Za-z0-9](?:[._@-]?[A-Za-z0-9])++"
 BEFORE = r"(\p{L}+[^\p{L}\p{N}\n]{1,4})$"
 KINDS = ["email", "ip", "card", "phone", "id"]
 

@@ -78,7 +78,7 @@ def _edges(text: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     rank, order, step = text, np.argsort(text, kind="stable"), 1
     while step < width:
         key = rank * (int(rank.max()) + 2)
-        key[:n - step] += rank[step:] + 1
+        key[:max(0, n - step)] += rank[step:] + 1
         order = np.argsort(key, kind="stable")
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate([[0], np.diff(key[order]) > 0]))

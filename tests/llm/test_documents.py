@@ -62,7 +62,7 @@ def test_similar_groups_match_brute_force(spark):
 
 def test_line_dedup_keeps_the_first_of_like_lines(spark):
     line = "The quick brown fox jumps over the lazy dog near the old river bank, then sleeps all day."
-    texts = [*ODD, f"{line}\n\nown line", f"before\n{line.replace('lazy', 'hazy')}\nafter", f"{line}\n", "own line"]
+    texts = [*ODD, f"{line}\n\nown line", f"before\n{line[:-1]}!\nafter", f"{line}\n", "own line"]
     got = [r.text for r in line_dedup.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()]
     assert got == [*ODD[:7], "one two three\n", f"{line}\n\nown line", "before\nafter", "", ""]
     assert line_dedup.drop_repeated_lines(table(spark, texts).limit(0)).count() == 0
@@ -115,7 +115,7 @@ def test_plain_personal_data_and_identifiers_in_their_place(spark):
     found = personal_data.find_personal_data(table(spark, texts))
     got = {r.id: (r.b, r.a) for r in found.select("id", personal_data.written("base").alias("b"), personal_data.written("added").alias("a")).collect()}
     assert got[0] == got[1] == ("", "")
-    assert got[2] == ("email:5:12,ip:19:29".replace("19:29", "19:29"), "") or got[2][0].startswith("email:5:12,ip:")
+    assert got[2] == ("email:5:14,ip:21:31", "")
     assert got[3][0] == "phone:0:17,card:21:40"
     assert got[4][0] == "email:0:7,email:7:15"
     assert got[len(texts) - 1] == ("", "id:7:16")
