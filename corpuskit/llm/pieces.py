@@ -161,8 +161,8 @@ def _relax_long(table: np.ndarray, start: int, end: int, scores: np.ndarray) ->
     return np.array([start + i for i in range(end - start) if i not in gone])
 
 
-def encode_words(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
-    """Piece ids of each word; spaces are written as such."""
+def encode_words(words: list[str], vocabulary: Vocabulary) -> list[bytes]:
+    """Piece ids of each word, as 32-bit numbers in a row; spaces are written as such."""
     joined = "\n".join(words) + "\n"
     sizes = np.array([len(w) for w in words])
     starts = np.cumsum(sizes + 1) - sizes - 1
@@ -174,34 +174,45 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
     word = np.searchsorted(starts, places, "right") - 1
     same = np.append(word[1:] == word[:-1], False)
     lengths = np.where(same, np.append(places[1:], 0), (starts + sizes)[word]) - places
-    found = table[places, lengths - 1].tolist()
-    out: list[list[int]] = [[] for _ in words]
-    for w, place, piece in zip(word.tolist(), places.tolist(), found):
-        out[w] += [piece] if piece >= 0 else [vocabulary.bytes[b] for b in joined[place].encode()]
-    return out
-
-
-def encode_texts(texts: list[str | None], vocabulary: Vocabulary, known: dict[str, list[int]] | None = None) -> list[list[int]]:
+    found = table[places, lengths - 1]
+    # A character that is no piece becomes one id per byte.
+    spelled = {k: [vocabulary.bytes[b] for b in joined[places[k]].encode()] for k in np.flatnonzero(found < 0).tolist()}
+    counts = np.ones(len(found), np.int64)
+    counts[list(spelled)] = [len(ids) for ids in spelled.values()]
+    ids = np.repeat(found, counts)
+    if spelled:
+        ids[ids < 0] = [i for own in spelled.values() for i in own]
+    ends = np.concatenate([[0], np.cumsum(np.bincount(word, counts, len(words)))]).astype(np.int64) * 4
+    data = ids.tobytes()
+    return [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary, known: dict[str, bytes] | None = None) -> pa.Array:
     """Ids of each text, as the tokenizer gives them: a space is put before a text; no text has no ids.
 
     ``known`` keeps the ids of words for later calls.
     """
     known = {} if known is None else known
-    split = [WORD.findall(" " + t) if t else [] for t in texts]
+    split = [WORD.findall(" " + t) if t else [] for t in texts.to_pylist()]
     new = list(set().union(*split) - known.keys())
     if len(known) + len(new) > KEPT_WORDS:
         known.clear()
         new = list(set().union(*split))
     if new:
         known.update(zip(new, encode_words(new, vocabulary)))
-    return [[i for w in words for i in known[w]] for words in split]
+    ids = [b"".join(map(known.__getitem__, words)) for words in split]
+    ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
-def decode_ids(ids: list[int], vocabulary: Vocabulary) -> str:
-    return b"".join(map(vocabulary.spelling.__getitem__, ids)).decode()[1:]
+def decode_ids(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The texts that lists of ids spell; null and empty lists spell the empty text."""
+    flat = list(map(vocabulary.spelling.__getitem__, ids.flatten().to_numpy(zero_copy_only=False).tolist()))
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()]).tolist()
+    return pa.array([b"".join(flat[a:b]).decode()[1:] for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
 
-def _apply(batches: Iterator[pa.RecordBatch], work, size, name: str, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
+def _apply(batches: Iterator[pa.RecordBatch], work, size, name: str) -> Iterator[pa.RecordBatch]:
     """Put what ``work`` makes of the last column in its place, in blocks of bounded size."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(size(batch.columns[-1]), 0).to_numpy(zero_copy_only=False))
@@ -209,26 +220,26 @@ def _apply(batches: Iterator[pa.RecordBatch], work, size, name: str, kind: pa.Da
         while at < batch.num_rows:
             end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BLOCK_CHARS, "right")))
             *kept, values = batch.slice(at, end - at).columns
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(work(values.to_pylist()), kind)], names=[*batch.schema.names[:-1], name])
+            yield pa.RecordBatch.from_arrays([*kept, work(values)], names=[*batch.schema.names[:-1], name])
             at = end
 
 
-def _mapped(rows: DataFrame, work, size, name: str, kind: pa.DataType, sql: str) -> DataFrame:
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]), f"`{name}` {sql}"])
-    return rows.mapInArrow(lambda batches: _apply(batches, work, size, name, kind), schema)
+def _mapped(rows: DataFrame, work, size, name: str, kind: str) -> DataFrame:
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]), f"`{name}` {kind}"])
+    return rows.mapInArrow(lambda batches: _apply(batches, work, size, name), schema)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "piece_ids",
            keep: list[str] | None = None) -> DataFrame:
     """The columns in ``keep`` (all by default) and the piece ids of ``text``; null and empty texts have none."""
     kept = [F.col(f"`{c}`") for c in (docs.columns if keep is None else keep) if c != ids]
-    known: dict[str, list[int]] = {}
+    known: dict[str, bytes] = {}
     return _mapped(docs.select(*kept, F.col(text).alias("_text")), lambda texts: encode_texts(texts, vocabulary, known),
-                   pc.utf8_length, ids, pa.list_(pa.int32()), "array<int>")
+                   pc.utf8_length, ids, "array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", text: str = "text") -> DataFrame:
     """All other columns and the text that ``ids`` spell; null and empty lists spell the empty text."""
     kept = [F.col(f"`{c}`") for c in encoded.columns if c not in (ids, text)]
-    return _mapped(encoded.select(*kept, F.col(ids).alias("_ids")), lambda rows: [decode_ids(r or [], vocabulary) for r in rows],
-                   pc.list_value_length, text, pa.string(), "string")
+    return _mapped(encoded.select(*kept, F.col(ids).alias("_ids")), lambda rows: decode_ids(rows, vocabulary),
+                   pc.list_value_length, text, "string")
