@@ -6,8 +6,9 @@
    Lines that agree on all rows of a band are candidates: at a similarity of 0.8 that happens
    with a chance of 0.997, at 0.9 of 0.99998.
 3. In every band bucket each line is compared with the bucket's most frequent line, then the
-   lines that are still in different components with each other (``linking``).  A link needs
-   an exact Jaccard similarity of ``PERCENT``.
+   lines that are still in different components with each other (``linking``).  Pairs whose
+   sketches of ``SKETCH`` minhash bits differ in more than ``DIFFERENT`` are passed over; at a
+   similarity of 0.8 that is 1 in 2,000.  A link needs an exact Jaccard similarity of ``PERCENT``.
 4. Links are joined by distributed union-find.  The first line of a component stays; all
    others are removed from their texts.  Lines of white space alone always stay.
 """
@@ -29,6 +30,7 @@ from corpuskit.session import stored
 SHINGLE = 12
 BANDS, ROWS = 8, 3
 PERCENT = 80
+SKETCH, DIFFERENT = 256, 42
 LINE_FEED = 10
 # Size of the filter that picks the lines whose shingles are compared.
 FILTER_BITS = 26
@@ -81,6 +83,13 @@ def _signatures(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return mix(out + np.arange(BANDS, dtype=np.uint64))
 
 
+def _sketches(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """One bit of each of ``SKETCH`` minima per line, as 64-bit numbers; no line is without shingles."""
+    seeds = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
+    bits = [np.minimum.reduceat(hashes * seed, begin[:-1]) >> np.uint64(20) & np.uint64(1) for seed in seeds] if len(hashes) else []
+    return np.packbits(np.array(bits, np.uint8).reshape(SKETCH, -1).T, axis=1).view(np.int64)
+
+
 def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each line as it stands."""
     from xxhash import xxh3_64_intdigest
@@ -126,10 +135,13 @@ def _sets(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.
             starts, ends, _ = _lines(data, offsets)
             line, once = np.unique(_digests(data, starts, ends), return_index=True)
             bit = line & ((1 << FILTER_BITS) - 1)
-            keep = np.flatnonzero((wanted[bit >> 3] >> (bit & 7)) & 1)
+            keep = np.flatnonzero((wanted[bit >> 3] >> (bit & 7)) & 1 & _filled(data, starts[once], ends[once]))
             hashes, begin = _shingles(data, starts[once[keep]], ends[once[keep]])
-            sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(begin[:-1].tolist(), begin[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(line[keep]), pa.array(sets, pa.list_(pa.int64()))], names=["line", "grams"])
+            short = hashes.astype(np.uint32).view(np.int32)
+            sets = [np.unique(short[a:b]) for a, b in zip(begin[:-1].tolist(), begin[1:].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(line[keep]), pa.array(sets, pa.list_(pa.int32())), pa.array(list(_sketches(hashes, begin)), pa.list_(pa.int64()))],
+                names=["line", "grams", "sketch"])
 
 
 def _filter_of(lines: DataFrame) -> np.ndarray:
@@ -156,11 +168,14 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         "line", "bucket", F.min("line").over(bucket).alias("_a"), F.max("line").over(bucket).alias("_b"))
     members = stored(members.where("_a < _b").select("line", "bucket").distinct(), "members")
     wanted = _filter_of(members)
-    sets = rows.select("_text").mapInArrow(lambda b: _sets(b, wanted), "line long, grams array<long>")
-    sets = stored(sets.groupBy("line").agg(F.first("grams").alias("grams")).select(
-        F.col("line").alias("id"), F.size("grams").cast("long").alias("n"), "grams"), "line-sets")
-    members = stored(members.join(firsts, "line").select(F.col("bucket").alias("group"), F.col("line").alias("id"), "weight"), "candidates")
-    stars = component_stars(links_within(members, compare_sets(sets, PERCENT)))
+    sets = rows.select("_text").mapInArrow(lambda b: _sets(b, wanted), "line long, grams array<int>, sketch array<long>")
+    sets = stored(sets.groupBy("line").agg(F.first("grams").alias("grams"), F.first("sketch").alias("sketch")).select(
+        F.col("line").alias("id"), F.size("grams").cast("long").alias("n"), "grams", "sketch"), "line-sets")
+    members = stored(members.join(firsts, "line").select(F.col("bucket").alias("group"), F.col("line").alias("id"), "weight").join(
+        sets.select("id", *[F.get("sketch", F.lit(i)).alias(f"b{i}") for i in range(SKETCH // 64)]), "id").select(
+        "group", "id", "weight", *[f"b{i}" for i in range(SKETCH // 64)]), "candidates")
+    possible = " + ".join(f"bit_count(x.b{i} ^ y.b{i})" for i in range(SKETCH // 64)) + f" <= {DIFFERENT}"
+    stars = component_stars(links_within(members, compare_sets(sets, PERCENT), possible))
     groups = firsts.join(stars, F.col("line") == F.col("node"), "left").select("line", F.coalesce("label", "line").alias("label"), "first", "weight")
     kept = groups.groupBy("label").agg(F.min("first").alias("kept"), F.sum("weight").alias("_n")).where("_n > 1")
     doomed = groups.join(kept, "label").select("line", "kept")
