@@ -85,9 +85,11 @@ def _signatures(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
 
 def _sketches(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
     """One bit of each of ``SKETCH`` minima per line, as 64-bit numbers; no line is without shingles."""
-    seeds = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
-    bits = [np.minimum.reduceat(hashes * seed, begin[:-1]) >> np.uint64(20) & np.uint64(1) for seed in seeds] if len(hashes) else []
-    return np.packbits(np.array(bits, np.uint8).reshape(SKETCH, -1).T, axis=1).view(np.int64)
+    bits = np.zeros((len(begin) - 1, SKETCH), np.uint8)
+    if len(hashes):
+        for k, seed in enumerate(mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)):
+            bits[:, k] = np.minimum.reduceat(hashes * seed, begin[:-1]) >> np.uint64(20) & np.uint64(1)
+    return np.frombuffer(np.packbits(bits).tobytes(), np.int64).reshape(-1, SKETCH // 64)
 
 
 def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
