@@ -62,10 +62,10 @@ def fit_machine(lists: list[np.ndarray], labels: np.ndarray, bits: int, terms: i
     """Fit by Adam on the log loss of all given texts; ``decay`` pulls weights and factors to 0."""
     labels = np.asarray(labels, np.float32)
     n, positive = len(labels), float(labels.sum())
-    row = np.repeat(np.arange(n), [len(x) for x in lists])
-    flat = np.concatenate(lists).astype(np.int64) if lists else np.zeros(0, np.int64)
-    seen = np.bincount(flat, minlength=1 << bits).astype(float)
-    bad = np.bincount(flat, labels[row], minlength=1 << bits)
+    seen, bad = np.zeros(1 << bits), np.zeros(1 << bits)
+    for own, label in zip(lists, labels):
+        seen[own] += 1
+        bad[own] += label
     share = positive / max(1, n)
     spread = seen * share * (1 - share) * (1 - seen / max(1, n))
     chi = np.where((seen >= 5) & (spread > 0), (bad - seen * share) ** 2 / np.maximum(spread, 1e-9), 0)
@@ -73,10 +73,8 @@ def fit_machine(lists: list[np.ndarray], labels: np.ndarray, bits: int, terms: i
     chosen = chosen[chi[chosen] > 0]
     rng = np.random.default_rng(seed)
     x = np.zeros((n, len(chosen)), np.float32)
-    if len(chosen):
-        column = np.minimum(np.searchsorted(chosen, flat), len(chosen) - 1)
-        hit = chosen[column] == flat
-        x[row[hit], column[hit]] = 1
+    for present, own in zip(x, lists):
+        present[np.isin(chosen, own)] = 1
     prior = np.log((positive + 0.5) / (n - positive + 0.5))
     params = [np.array([prior], np.float32), np.zeros(len(chosen), np.float32),
               rng.normal(0, 0.01, (len(chosen), factors)).astype(np.float32)]
