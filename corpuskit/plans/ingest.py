@@ -1,8 +1,8 @@
 """Batch ingest of exported CSV files and the newest-snapshot upsert.
 
-``load_exports`` appends the valid records of files not loaded before to a target
-table and their broken records to a quarantine table, so a rerun on the same files
-adds nothing.  ``upsert_snapshots`` merges snapshots into a table keyed by
+``load_exports`` adds the records of files not loaded before to a table, in one write that
+holds valid and broken ones, so a load that stops leaves nothing behind and a rerun on the
+same files adds nothing.  ``upsert_snapshots`` merges snapshots into a table keyed by
 ``tweet_id`` that keeps the newest snapshot per post; the merge is deterministic and
 idempotent, and each run writes a complete new version, so a stopped run is simply
 repeated.
@@ -19,31 +19,22 @@ from corpuskit.session import scratch_path
 UPSERT_COLUMNS = exports.EXPORT_COLUMNS
 
 
-def load_exports(files: DataFrame, target_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Append records of files not yet loaded; returns the target and quarantine tables."""
+def load_exports(files: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Add the records of files not yet loaded; returns ``(valid, quarantine)`` of the whole table."""
     spark = files.sparkSession
-    loaded = versioned.read_latest(spark, target_path)
-    done_q = versioned.read_latest(spark, quarantine_path)
-    new_files = files
-    for done in (loaded, done_q):
-        if done is not None:
-            new_files = new_files.join(done.select("file_id").distinct(), "file_id", "left_anti")
-    valid, quarantine = exports.parse_exports(new_files)
+    loaded = versioned.read_all(spark, path)
     if loaded is not None:
-        valid = loaded.unionByName(valid)
-    if done_q is not None:
-        quarantine = done_q.unionByName(quarantine)
-    versioned.write_version(quarantine, quarantine_path)
-    versioned.write_version(valid, target_path)
-    return versioned.read_latest(spark, target_path), versioned.read_latest(spark, quarantine_path)
+        files = files.join(loaded.select("file_id").distinct(), "file_id", "left_anti")
+    versioned.write_version(exports.validate_records(exports.tokenize_exports(files)), path)
+    return exports.by_validity(versioned.read_all(spark, path))
 
 
-def ingest_tweet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid typed records of every export file, loaded into a table."""
-    files = tables.read_table(spark, data_dir, "export_files")
-    base = scratch_path(spark, "exports")
-    target, _ = load_exports(files, f"{base}/records", f"{base}/quarantine")
-    return target
+def ingest_tweet_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Valid typed records of every export file, loaded into the table at ``target``.
+
+    Without a target the table is a new one in the checkpoint folder.
+    """
+    return load_exports(tables.read_table(spark, data_dir, "export_files"), target or scratch_path(spark, "exports"))[0]
 
 
 def snapshot_candidates_from_table(tweets: DataFrame) -> DataFrame:
@@ -85,13 +76,15 @@ def upsert_snapshots(target_path: str, candidates: DataFrame, buckets: int = 64)
     return versioned.read_buckets(spark, target_path, candidates.schema).drop("_bucket")
 
 
-def upsert_tweet_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest snapshot per post over the snapshot table and the valid export records."""
-    base = scratch_path(spark, "snapshots")
+def upsert_tweet_snapshots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Newest snapshot per post over the snapshot table and the valid export records.
+
+    They are merged into the table at ``target``, or into a new one in the checkpoint folder.
+    """
     records = ingest_tweet_exports(spark, data_dir)
     candidates = snapshot_candidates_from_table(tables.read_tweets(spark, data_dir)).unionByName(
         snapshot_candidates_from_exports(records))
-    table = upsert_snapshots(f"{base}/latest", candidates)
+    table = upsert_snapshots(target or scratch_path(spark, "snapshots"), candidates)
     return table.select(*UPSERT_COLUMNS, "origin")
 
 

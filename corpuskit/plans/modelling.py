@@ -190,7 +190,7 @@ def _topic_words(model: LDAModel, vocab: DataFrame, n: int) -> DataFrame:
 def fit_count_topics(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Five topics over raw word counts, with readable terms."""
     ct = count_topic_input(spark, data_dir)
-    model = topics.fit_topics(ct.docs, "features", k=k, seed=seed)
+    model = topics.fit_topics(ct.docs, "features", k=k, seed=seed, subsampling_rate=1.0)
     model.write().overwrite().save(scratch_path(spark, "count-lda"))
     return _topic_words(model, ct.vocabulary, 10)
 
@@ -207,7 +207,7 @@ def coherence_sweep(spark: SparkSession, data_dir: str, ks=range(2, 11), seed: i
     ks = [int(k) for k in ks]
 
     def fit(k):
-        model = topics.fit_topics(ct.docs, "features", k=k, seed=seed)
+        model = topics.fit_topics(ct.docs, "features", k=k, seed=seed, subsampling_rate=1.0)
         return _topic_words(model, ct.vocabulary, top_terms).select(
             (F.lit(k * 1000) + F.col("topic")).cast("long").alias("topic"), "term")
 

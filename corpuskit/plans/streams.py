@@ -20,7 +20,7 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files ingested as a stream: the valid records once all have arrived."""
     base = scratch_path(spark, "stream-exports")
     return jobs.ingest_exports_stream(spark, table_path(data_dir, "export_files"), f"{base}/records",
-                                      f"{base}/quarantine", f"{base}/_progress")
+                                      f"{base}/_progress")
 
 
 def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 
 import pandas as pd
@@ -61,8 +62,13 @@ def split_records(body: str) -> list[tuple[str, list[str | None]]]:
     """``(raw text, fields)`` of each non-blank record after the header of one file."""
     if body.startswith("\ufeff"):
         body = body[1:]
-    lines = io.StringIO(body, newline="").readlines()
-    reader = csv.reader(io.StringIO(body, newline=""), quoting=csv.QUOTE_NOTNULL, strict=False)
+    # Records end at LF or CRLF.  The reader would also end them at a lone CR, so one that
+    # the file doesn't hold stands for it meanwhile.
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in body)
+    body = re.sub("\r(?!\n)", stand_in, body)
+    lines = io.StringIO(body, newline="\n").readlines()
+    csv.field_size_limit(max(len(body), csv.field_size_limit()))
+    reader = csv.reader(io.StringIO(body, newline="\n"), quoting=csv.QUOTE_NOTNULL, strict=False)
     out = []
     start = 0
     for fields in reader:
@@ -71,7 +77,7 @@ def split_records(body: str) -> list[tuple[str, list[str | None]]]:
         start = end
         if not fields or (len(fields) == 1 and fields[0] is None):
             continue
-        out.append((raw, fields))
+        out.append((raw.replace(stand_in, "\r"), [f and f.replace(stand_in, "\r") for f in fields]))
     return out[1:]
 
 
@@ -135,7 +141,11 @@ def validate_records(records: DataFrame) -> DataFrame:
 
 def parse_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(valid, quarantine)`` records of export files."""
-    checked = validate_records(tokenize_exports(files))
+    return by_validity(validate_records(tokenize_exports(files)))
+
+
+def by_validity(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validated records as ``(valid, quarantine)``."""
     valid = checked.where(F.col("reason").isNull()).select(*EXPORT_SCHEMA.fieldNames())
     quarantine = checked.where(F.col("reason").isNotNull()).select("file_id", "record_no", "raw", "reason")
     return valid, quarantine

@@ -49,6 +49,12 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path.rstrip('/')}/{_PREFIX}{vs[-1]:08d}")
 
 
+def read_all(spark: SparkSession, path: str) -> DataFrame | None:
+    """All finished versions together, for a table whose versions hold new rows only."""
+    found = [f"{path.rstrip('/')}/{_PREFIX}{v:08d}" for v in versions(spark, path)]
+    return spark.read.parquet(*found) if found else None
+
+
 def write_version(df: DataFrame, path: str) -> int:
     """Write ``df`` as the next version; returns its number."""
     spark = df.sparkSession

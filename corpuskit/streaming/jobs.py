@@ -31,7 +31,7 @@ from corpuskit.functions import text
 from corpuskit.functions.time import utc_date, utc_hour_start
 from corpuskit.operators import language, sentiment, snapshots
 from corpuskit.plans import ingest
-from corpuskit.sources import tables, versioned
+from corpuskit.sources import exports, tables, versioned
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -69,14 +69,13 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
 FILE_SCHEMA = "file_id long, file_name string, exported_at timestamp, body string"
 
 
-def ingest_exports_stream(spark: SparkSession, source: str, target: str, quarantine: str,
-                          checkpoint: str, max_files: int | None = None) -> DataFrame:
-    """Ingest export files as they arrive; returns the target table when caught up."""
+def ingest_exports_stream(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Ingest export files as they arrive; returns all valid records when caught up."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest.load_exports(batch, target, quarantine)
+        ingest.load_exports(batch, target)
 
     run_until_caught_up(read_stream(spark, source, FILE_SCHEMA, max_files), handle, checkpoint)
-    return versioned.read_latest(spark, target)
+    return exports.by_validity(versioned.read_all(spark, target))[0]
 
 
 # ---------------------------------------------------------------------------
@@ -112,7 +111,12 @@ def snapshot_stream(spark: SparkSession, source: str, state_path: str, checkpoin
         versioned.write_buckets(merged, state_path)
         if summarize is not None and summary_path is not None:
             fresh = versioned.read_buckets(spark, state_path, schema, only=touched)
-            versioned.write_buckets(summarize(fresh), summary_path)
+            counts = summarize(fresh)
+            # A row without counts keeps a bucket's place when nothing is left to count in it.
+            marks = rows.select("_bucket").distinct().select(
+                *[F.lit(0 if c in SUMMED else None).cast(counts.schema[c].dataType).alias(c) if c != "_bucket" else F.col(c)
+                  for c in counts.columns])
+            versioned.write_buckets(counts.unionByName(marks), summary_path)
 
     run_until_caught_up(read_stream(spark, source, tables.TWEET_SCHEMA, max_files), handle, checkpoint)
     if summarize is None or summary_path is None:
@@ -120,7 +124,8 @@ def snapshot_stream(spark: SparkSession, source: str, state_path: str, checkpoin
         return state.drop("_bucket") if state is not None else None
     partials = versioned.read_buckets(spark, summary_path, None)
     keys = [c for c in partials.columns if c != "_bucket" and c not in SUMMED]
-    return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in partials.columns if c in SUMMED])
+    return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in partials.columns if c in SUMMED]).where(
+        F.col("n_tweets") > 0)
 
 
 def sentiment_enricher(lexicon: DataFrame, modifiers: DataFrame):

@@ -70,3 +70,13 @@ def test_coherence_matches_brute_force(spark):
     for k in topic_terms:
         assert got[k][0] == want[k][0]
         assert got[k][1] == pytest.approx(want[k][1], rel=1e-9, abs=1e-12)
+
+
+def test_near_copies_are_grouped_among_many_less_similar_posts(spark):
+    # Made-up word sets: 60 of 80 words are shared by all, so most pairs are below the threshold.
+    common = [f"c{i}" for i in range(60)]
+    rows = [(i, common + [f"own{i}-{j}" for j in range(20)]) for i in range(300)]
+    rows += [(1000, common + [f"pair{j}" for j in range(20)]), (1001, common + [f"pair{j}" for j in range(19)] + ["other"])]
+    df = spark.createDataFrame(rows, "id long, words array<string>")
+    got = {r.id: r.group_id for r in dedup.near_duplicate_groups(df, "id", "words", threshold=0.7).collect()}
+    assert got == {1000: 1000, 1001: 1000}

@@ -60,13 +60,28 @@ def test_validation_and_quarantine(spark):
 def test_rerun_adds_nothing(spark):
     base = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
     files = _files(spark, [BODY_1, BODY_2])
-    t1, q1 = ingest.load_exports(files, f"{base}/t", f"{base}/q")
+    t1, q1 = ingest.load_exports(files, f"{base}/t")
     n1 = (t1.count(), q1.count())
-    t2, q2 = ingest.load_exports(files, f"{base}/t", f"{base}/q")
+    t2, q2 = ingest.load_exports(files, f"{base}/t")
     assert (t2.count(), q2.count()) == n1 == (4, 5)
     assert len(versioned.versions(spark, f"{base}/t")) == 2
 
 
+def test_long_fields_and_lone_carriage_returns():
+    # Made-up records: a field beyond the reader's usual limit, and CR inside fields.
+    body = 'a,b\r\n1,"' + "x" * 140_000 + '"\r\n2,p\rq\n'
+    assert [f for _, f in exports.split_records(body)] == [["1", "x" * 140_000], ["2", "p\rq"]]
+
+
+def test_a_stopped_load_is_loaded_again(spark):
+    path = tempfile.mkdtemp(prefix="ingest-", dir="/tmp") + "/t"
+    files = _files(spark, [BODY_1, BODY_2])
+    # A version without Spark's success marker is what a stopped write leaves.
+    files.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/v=00000001")
+    valid, quarantine = ingest.load_exports(files, path)
+    assert (valid.count(), quarantine.count()) == (4, 5)
+
+
 def test_upsert_newest_wins_and_is_idempotent(spark):
     base = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
     valid, _ = exports.parse_exports(_files(spark, [BODY_1, BODY_2]))

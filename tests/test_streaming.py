@@ -44,3 +44,14 @@ def test_language_counts_stream(spark, sf_small):
     want = (language.detect_language(cur, fw).groupBy(utc_date("created_at").alias("day"), "lang")
             .agg(F.count(F.lit(1)).alias("n_tweets")))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_post_that_loses_its_hashtag_leaves_no_count(spark, sf_small):
+    base = tempfile.mkdtemp(prefix="stream-tags-", dir="/tmp")
+    post = tables.read_tweets(spark, sf_small).where("tweet IS NOT NULL").orderBy("tweet_id").limit(1)
+    for part, text in enumerate(["#made_up tag", "no tag"]):
+        later = F.col("collected_at") + F.expr(f"INTERVAL {part} HOUR")
+        post.withColumn("tweet", F.lit(text)).withColumn("collected_at", later).write.parquet(f"{base}/src/part{part}")
+        got = jobs.snapshot_stream(spark, f"{base}/src/*", f"{base}/state", f"{base}/ck", jobs.hashtag_enricher,
+                                   f"{base}/counts", jobs.hashtag_summary)
+        assert got.count() == 1 - part
