@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuskit.llm.linking import compare_sets, links_within
 from corpuskit.llm.text_blocks import WHITE_SPACE, blocks, mix
 from corpuskit.operators.components import component_stars
+from corpuskit.operators.linking import compare_sets, links_within
 from corpuskit.session import stored
 
 SHINGLE = 12

@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuskit.llm.linking import compare_sets, links_within
 from corpuskit.llm.text_blocks import blocks, mix, shingle_hashes, word_hashes
 from corpuskit.operators.components import component_stars
+from corpuskit.operators.linking import compare_sets, links_within
 from corpuskit.session import stored
 
 PERCENT = 80
