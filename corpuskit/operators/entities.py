@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpuskit.session import stored
+
 
 def _per_post_counts(df: DataFrame, items: Column, id_col: str, user_col: str | None) -> DataFrame:
     """One row per (post, distinct item) with ``uses``: occurrences in that post."""
@@ -39,6 +41,21 @@ def top_ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *df.columns)
 
 
+def rank_within(df: DataFrame, group: str, order: list[Column], name: str = "rank") -> DataFrame:
+    """Number the rows of each group from 1 by ``order`` (a complete tie-break).
+
+    Rows are dealt out in sorted ranges, so a large group is ranked by many tasks: a row's number is
+    its place in its range plus the group's rows in earlier ranges.
+    """
+    dealt = stored(df.repartitionByRange(F.col(group), *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    sizes = dealt.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(F.col(group).alias("_group"), F.col("_range").alias("_of"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order))
+    ranked = dealt.withColumn("_place", place).join(sizes, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_of")))
+    return ranked.select(*df.columns, (F.col("_place") + F.col("_before")).cast("int").alias(name))
+
+
 def duplicate_groups(df: DataFrame, key: Column, id_col: str = "tweet_id",
                      user_col: str = "user_id") -> DataFrame:
     """``(text_key, n_tweets, n_users, first_tweet_id)`` for keys shared by two or more posts."""

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from corpuskit.session import broadcast_if_small
 
 NUM_FEATURES = 40_000
-_SPARSE = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 
 
 def vector_element(col: Column | str, i: int) -> Column:
@@ -28,10 +27,8 @@ def vector_element(col: Column | str, i: int) -> Column:
 
 
 def sparse_parts(vec: Column | str) -> Column:
-    """``struct(indices, values)`` of an MLlib vector, read from its JSON form."""
-    c = F.col(vec) if isinstance(vec, str) else vec
-    parsed = F.from_json(F.to_json(F.struct(c.alias("v"))), _SPARSE)
-    return parsed["v"]
+    """The stored fields of an MLlib vector, ``indices`` and ``values`` among them."""
+    return F.unwrap_udt(F.col(vec) if isinstance(vec, str) else vec)
 
 
 def vector_to_long(df: DataFrame, vec: str, id_col: str, index_name: str = "bucket",

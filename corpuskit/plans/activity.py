@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from corpuskit.functions import text
 from corpuskit.functions.time import utc_date
-from corpuskit.operators import entities, language, sentiment, snapshots, timelines
+from corpuskit.operators import entities, influence, language, sentiment, snapshots, timelines
 from corpuskit.plans.corpus import current_tweets, labelled_tweets, load
 from corpuskit.plans.sql_fragments import CURRENT, language_ctes, polarity_ctes
+from corpuskit.session import stored
 from corpuskit.sources import tables, versioned
 
 
@@ -93,6 +94,32 @@ def top_mentioned_accounts(spark: SparkSession, data_dir: str, n: int = 50) -> D
     return entities.top_ranked(reach, [F.col("n_mentions").desc(), F.col("handle")], n)
 
 
+def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per day, hashtag and sentiment class, with each hashtag's rank among those of its day."""
+    labelled = labelled_tweets(load(spark, data_dir))
+    uses = labelled.select(utc_date("created_at").alias("day"), "sentiment", F.explode(F.array_distinct(text.hashtags("tweet"))).alias("hashtag"))
+    counts = uses.groupBy("day", "hashtag").agg(
+        F.count(F.lit(1)).alias("n_tweets"),
+        *[F.count_if(F.col("sentiment") == code).alias(name) for name, code in (
+            ("n_positive", sentiment.POSITIVE), ("n_neutral", sentiment.NEUTRAL), ("n_negative", sentiment.NEGATIVE))])
+    ranked = entities.rank_within(counts, "day", [F.col("n_tweets").desc(), F.col("hashtag")], "day_rank")
+    return ranked.select("day", "hashtag", "day_rank", "n_tweets", "n_positive", "n_neutral", "n_negative")
+
+
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every handle that mentions or is mentioned, by who mentions it.
+
+    An author links to the other handles that its current posts mention, weighted by the number
+    of these posts.
+    """
+    links = current_tweets(spark, data_dir).select(
+        F.lower("user_screen_name").alias("src"), F.explode(F.array_distinct(text.mentions("tweet"))).alias("dst"))
+    links = stored(links.where("src != dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")), "mentions")
+    mentioned = links.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("n_mentioners"))
+    return influence.influence(links).join(mentioned, "node", "left").select(
+        F.col("node").alias("handle"), F.coalesce("n_mentioners", F.lit(0)).alias("n_mentioners"), "influence")
+
+
 def duplicate_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts posted by two or more current posts, ignoring case and spacing."""
     cur = current_tweets(spark, data_dir)
@@ -218,6 +245,14 @@ g AS (SELECT hashtag, count(*) AS n_uses, count(DISTINCT tweet_id) AS n_tweets,
 SELECT CAST(row_number() OVER (ORDER BY n_uses DESC, hashtag) AS INTEGER) AS rank, hashtag, n_uses,
   n_tweets, n_users FROM g ORDER BY n_uses DESC, hashtag LIMIT 50"""
 
+SENTIMENT_BY_HASHTAG_SQL = _LAB + f""",
+t AS (SELECT {_DAY} AS day, sentiment, unnest(list_distinct({TAGS_SQL})) AS hashtag FROM lab),
+g AS (SELECT day, hashtag, count(*) AS n_tweets, count(*) FILTER (WHERE sentiment = 1) AS n_positive,
+        count(*) FILTER (WHERE sentiment = 0) AS n_neutral, count(*) FILTER (WHERE sentiment = 2) AS n_negative
+      FROM t GROUP BY ALL)
+SELECT day, hashtag, CAST(row_number() OVER (PARTITION BY day ORDER BY n_tweets DESC, hashtag) AS INTEGER) AS day_rank,
+  n_tweets, n_positive, n_neutral, n_negative FROM g"""
+
 _MENTIONS = ("list_transform(regexp_extract_all(tweet,"
              " '(?:^|[^\\p{L}\\p{Nd}_])@([A-Za-z0-9_]{1,15})(?:[^A-Za-z0-9_]|$)', 1), lambda h: lower(h))")
 
@@ -272,6 +307,7 @@ REFERENCE_SQL = {
     "retweet_share_by_day": RETWEET_SHARE_BY_DAY_SQL,
     "account_activity": ACCOUNT_ACTIVITY_SQL,
     "top_hashtags": TOP_HASHTAGS_SQL,
+    "sentiment_by_hashtag": SENTIMENT_BY_HASHTAG_SQL,
     "top_mentioned_accounts": TOP_MENTIONED_ACCOUNTS_SQL,
     "duplicate_text_groups": DUPLICATE_TEXT_GROUPS_SQL,
     "latest_account_profiles": LATEST_ACCOUNT_PROFILES_SQL,
@@ -290,4 +326,4 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.near_duplicate_groups(words, "tweet_id", "words")
 
 
-JOBS = ["near_duplicate_groups"]
+JOBS = ["near_duplicate_groups", "account_influence"]

@@ -13,6 +13,8 @@ MODULES = [
     "corpuskit.plans.sketch_jobs",
     "corpuskit.plans.ingest",
     "corpuskit.plans.streams",
+    "corpuskit.plans.insights",
+    "corpuskit.plans.deliveries",
 ]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from corpuskit.functions.keys import fold_of
 from corpuskit.functions.text import clean_text as clean, simple_tokens as simple
-from corpuskit.operators import classify, coherence, features, metrics, sentiment, topics
+from corpuskit.operators import classify, coherence, features, metrics, sentiment, snapshots, topics
 from corpuskit.plans.corpus import current_tweets, label_corpus, load, with_split
 from corpuskit.plans.sql_fragments import ENGLISH_CORPUS, split_bucket_sql
 from corpuskit.plans.text_jobs import FILTERED_SQL, SIMPLE_SQL, filtered_words
@@ -28,8 +28,8 @@ NUM_FEATURES = features.NUM_FEATURES
 
 @dataclass
 class Featurized:
-    """Labelled corpus as vectors: ``tweet_id, tweet, sentiment, label, is_train,
-    words, rawfeatures, features`` (checkpointed), with the fitted IDF model."""
+    """Labelled corpus as vectors: ``tweet_id, created_at, tweet, sentiment, label,
+    is_train, words, rawfeatures, features`` (checkpointed), with the fitted IDF model."""
 
     vectors: DataFrame
     idf_model: IDFModel
@@ -58,7 +58,7 @@ class Featurized:
 def featurize(spark: SparkSession, data_dir: str, num_features: int = NUM_FEATURES) -> Featurized:
     corpus = label_corpus(load(spark, data_dir)).corpus
     docs = with_split(corpus).select(
-        "tweet_id", "tweet", "sentiment", sentiment.binarize_label("sentiment").alias("label"), "is_train",
+        "tweet_id", "created_at", "tweet", "sentiment", sentiment.binarize_label("sentiment").alias("label"), "is_train",
         filtered_words("tweet").alias("words"))
     raw = features.hashing_tf(docs, "words", "rawfeatures", num_features)
     idf_model = features.fit_idf(raw)
@@ -279,14 +279,35 @@ def best_grid_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class TrainedModel:
+    """A fitted classifier, saved as ``model`` in ``folder`` beside its report and fold scores."""
+
     name: str
+    folder: str
     predictions: DataFrame  # tweet_id, label, probability, prediction (+ params)
     train_predictions: DataFrame
     cv: DataFrame | None = None
 
-    def test_metrics(self) -> DataFrame:
-        pred = self.predictions.withColumn("model", F.lit(self.name))
-        return metrics.model_comparison(pred, "model", "label", "probability", "prediction")
+    def report(self) -> DataFrame:
+        """Label counts and metrics of the training and the test side, one row each."""
+        spark = self.predictions.sparkSession
+        sides = {"train": self.train_predictions, "test": self.predictions}
+        scored = snapshots.union_all([df.select("label", "prediction", F.lit(side).alias("side")) for side, df in sides.items()])
+        hit, called = F.col("prediction") == F.col("label"), F.col("prediction") == 1
+        counts = scored.groupBy("side").agg(
+            F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1"),
+            F.count_if(hit).alias("hits"), F.count_if(called).alias("called"), F.count_if(hit & called).alias("found"))
+        rows = spark.createDataFrame([(side,) for side in sides], "side string").join(counts, "side", "left").na.fill(0)
+        share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+        return rows.select(
+            F.lit(self.name).alias("model"), "side", F.col("n0").alias("n_label_0"), F.col("n1").alias("n_label_1"),
+            F.try_divide("hits", F.col("n0") + F.col("n1")).alias("accuracy"), share(F.col("found"), F.col("called")).alias("precision"),
+            share(F.col("found"), F.col("n1")).alias("recall"), share(2 * F.col("found"), F.col("called") + F.col("n1")).alias("f1"),
+            F.lit(f"{self.folder}/model").alias("model_path"))
+
+    def save_reports(self) -> None:
+        self.report().write.parquet(f"{self.folder}/report")
+        if self.cv is not None:
+            self.cv.write.parquet(f"{self.folder}/fold-scores")
 
 
 def _topic_vectors(fz: Featurized, mix: DataFrame) -> DataFrame:
@@ -307,14 +328,17 @@ def _train_and_score(spark, name: str, rows: DataFrame, features_col: str, tune:
         params = {"max_iter": int(best["max_iter"]), "reg_param": float(best["reg_param"]),
                   "elastic_net_param": float(best["elastic_net_param"])}
     model = classify.fit_classifier(train, features_col, "label", **params)
-    model.write().overwrite().save(scratch_path(spark, f"lr-{name}"))
+    folder = scratch_path(spark, f"classifier-{name}")
+    model.save(f"{folder}/model")
     scored = classify.predict(test, model).select("tweet_id", "label", "probability", "prediction")
     train_scored = classify.predict(train, model).select("tweet_id", "label", "probability", "prediction")
     if tune:
         scored = scored.withColumn("reg_param", F.lit(params["reg_param"])).withColumn(
             "elastic_net_param", F.lit(params["elastic_net_param"])).withColumn(
             "max_iter", F.lit(params["max_iter"]).cast("int"))
-    return TrainedModel(name, scored, train_scored, cv)
+    trained = TrainedModel(name, folder, scored, train_scored, cv)
+    trained.save_reports()
+    return trained
 
 
 def train_model(spark: SparkSession, data_dir: str, use_topics: bool, tune: bool,
@@ -350,16 +374,22 @@ def tune_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_model(spark, data_dir, use_topics=True, tune=True).predictions
 
 
-def compare_topic_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four models on one split, with what topic features add."""
+def train_all(spark: SparkSession, data_dir: str) -> dict[str, TrainedModel]:
+    """All four classifiers on the same vectors, topics and split."""
     fz = featurize(spark, data_dir)
     topic_fit = fit_tfidf_topic_model(spark, data_dir, fz=fz)
-    runs = {
-        "base": train_model(spark, data_dir, False, False, fz, topic_fit),
-        "topic": train_model(spark, data_dir, True, False, fz, topic_fit),
-        "tuned": train_model(spark, data_dir, False, True, fz, topic_fit),
-        "topic_tuned": train_model(spark, data_dir, True, True, fz, topic_fit),
-    }
+    runs = [train_model(spark, data_dir, use_topics, tune, fz, topic_fit) for tune in (False, True) for use_topics in (False, True)]
+    return {run.name: run for run in runs}
+
+
+def train_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label counts and metrics of all four classifiers on both sides of the split, and where each is saved."""
+    return spark.read.parquet(*[f"{run.folder}/report" for run in train_all(spark, data_dir).values()])
+
+
+def compare_topic_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four models on one split, with what topic features add."""
+    runs = train_all(spark, data_dir)
     preds = None
     for name, run in runs.items():
         p = run.predictions.select("tweet_id", "label", "probability", "prediction").withColumn("model", F.lit(name))
@@ -432,5 +462,5 @@ JOBS = [
     "tfidf_topic_words", "fit_count_topics", "coherence_sweep", "best_topic_count",
     "fit_sentiment_classifier", "predict_sentiment", "cross_validate_grid", "best_grid_params",
     "train_base_classifier", "train_topic_classifier", "tune_base_classifier", "tune_topic_classifier",
-    "compare_topic_features",
+    "compare_topic_features", "train_test_report",
 ]
