@@ -6,9 +6,10 @@
    Lines that agree on all rows of a band are candidates: at a similarity of 0.8 that happens
    with a chance of 0.997, at 0.9 of 0.99998.
 3. In every band bucket each line is compared with the bucket's most frequent line, then the
-   lines that are still in different components with each other (``linking``).  Pairs whose
-   sketches of ``SKETCH`` minhash bits differ in more than ``DIFFERENT`` are passed over; at a
-   similarity of 0.8 that is 1 in 2,000.  A link needs an exact Jaccard similarity of ``PERCENT``.
+   lines that are still in different components with each other (``linking``).  A line's sketch
+   holds the parities of ``SKETCH`` counts of its shingles.  Each shingle that only one of two lines
+   has changes one bit at most, so pairs whose sketches differ in too many bits are passed over
+   without losing a link.  A link needs an exact Jaccard similarity of ``PERCENT``.
 4. Links are joined by distributed union-find.  The first line of a component stays; all
    others are removed from their texts.  Lines of white space alone always stay.
 """
@@ -30,7 +31,7 @@ from corpuskit.session import stored
 SHINGLE = 12
 BANDS, ROWS = 8, 3
 PERCENT = 80
-SKETCH, DIFFERENT = 256, 42
+SKETCH = 1024
 LINE_FEED = 10
 # Size of the filter that picks the lines whose shingles are compared.
 FILTER_BITS = 26
@@ -83,13 +84,12 @@ def _signatures(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return mix(out + np.arange(BANDS, dtype=np.uint64))
 
 
-def _sketches(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """One bit of each of ``SKETCH`` minima per line, as 64-bit numbers; no line is without shingles."""
-    bits = np.zeros((len(begin) - 1, SKETCH), np.uint8)
-    if len(hashes):
-        for k, seed in enumerate(mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)):
-            bits[:, k] = np.minimum.reduceat(hashes * seed, begin[:-1]) >> np.uint64(20) & np.uint64(1)
-    return np.frombuffer(np.packbits(bits).tobytes(), np.int64).reshape(-1, SKETCH // 64)
+def _sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """For every set, whether each of ``SKETCH`` classes of shingles holds an odd number, as 64-bit numbers."""
+    bits = np.zeros((len(sets), SKETCH), np.uint8)
+    for row, grams in zip(bits, sets):
+        row[:] = np.bincount(grams & (SKETCH - 1), minlength=SKETCH) & 1
+    return np.packbits(bits, axis=1).view(np.int64)
 
 
 def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -142,7 +142,7 @@ def _sets(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.
             short = hashes.astype(np.uint32).view(np.int32)
             sets = [np.unique(short[a:b]) for a, b in zip(begin[:-1].tolist(), begin[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(line[keep]), pa.array(sets, pa.list_(pa.int32())), pa.array(list(_sketches(hashes, begin)), pa.list_(pa.int64()))],
+                [pa.array(line[keep]), pa.array(sets, pa.list_(pa.int32())), pa.array(list(_sketches(sets)), pa.list_(pa.int64()))],
                 names=["line", "grams", "sketch"])
 
 
@@ -174,9 +174,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sets = stored(sets.groupBy("line").agg(F.first("grams").alias("grams"), F.first("sketch").alias("sketch")).select(
         F.col("line").alias("id"), F.size("grams").cast("long").alias("n"), "grams", "sketch"), "line-sets")
     members = stored(members.join(firsts, "line").select(F.col("bucket").alias("group"), F.col("line").alias("id"), "weight").join(
-        sets.select("id", *[F.get("sketch", F.lit(i)).alias(f"b{i}") for i in range(SKETCH // 64)]), "id").select(
-        "group", "id", "weight", *[f"b{i}" for i in range(SKETCH // 64)]), "candidates")
-    possible = " + ".join(f"bit_count(x.b{i} ^ y.b{i})" for i in range(SKETCH // 64)) + f" <= {DIFFERENT}"
+        sets.select("id", "n", *[F.get("sketch", F.lit(i)).alias(f"b{i}") for i in range(SKETCH // 64)]), "id").select(
+        "group", "id", "weight", "n", *[f"b{i}" for i in range(SKETCH // 64)]), "candidates")
+    changed = " + ".join(f"bit_count(x.b{i} ^ y.b{i})" for i in range(SKETCH // 64))
+    possible = f"""100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)
+        AND {100 + PERCENT} * ({changed}) <= {100 - PERCENT} * (x.n + y.n)"""
     stars = component_stars(links_within(members, compare_sets(sets, PERCENT), possible))
     groups = firsts.join(stars, F.col("line") == F.col("node"), "left").select("line", F.coalesce("label", "line").alias("label"), "first", "weight")
     kept = groups.groupBy("label").agg(F.min("first").alias("kept"), F.sum("weight").alias("_n")).where("_n > 1")
