@@ -175,3 +175,14 @@ def test_toxicity_scores_every_row(spark):
     machine = toxicity.fit_toxicity(table(spark, texts), labels)
     got = {r.doc_id: r.score for r in toxicity.score_toxicity(table(spark, texts), machine, keep={"doc_id": F.col("doc_id")}).collect()}
     assert all((got[i] >= 0.5) == ("idiot" in (t or "")) for i, t in enumerate(texts))
+
+
+def test_line_sketches_lose_no_link():
+    """Lines of a similarity of 0.8 or more never differ in more sketch bits than the join allows."""
+    rng = np.random.default_rng(5)
+    for size in (1, 5, 60, 900, 5000):
+        whole = np.unique(rng.integers(-2**31, 2**31, size, dtype=np.int32))
+        for share in (0.8, 0.85, 0.95, 1.0):
+            part = np.sort(rng.choice(whole, int(np.ceil(share * len(whole))), replace=False))
+            a, b = line_dedup._sketches([whole, part]).view(np.uint8)
+            assert 180 * int(np.unpackbits(a ^ b).sum()) <= 20 * (len(whole) + len(part))
