@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,27 +29,43 @@ HITS = "n_words long, spans array<struct<first:long,end:long>>, items array<stri
 
 @dataclass
 class Phrases:
-    """Sorted hashes of all words; phrases as word numbers (0 on the left); items and length of each."""
+    """Sorted hashes of all words, the items' texts as word numbers, and each phrase's place in these, length and items."""
 
+    window: int
     words: np.ndarray
-    rows: np.ndarray
-    items: list[list[str]]
+    text: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
+    items: list[list[str]]
+
+    @cached_property
+    def rows(self) -> np.ndarray:
+        """Phrases as word numbers, 0 on the left.  Built in the tasks, as it takes many times the text's size."""
+        out = np.zeros((len(self.starts), self.window), np.int64)
+        for column in range(self.window):
+            at = column - self.window + self.lengths
+            own = at >= 0
+            out[own, column] = self.text[self.starts[own] + at[own]]
+        return out
 
 
 def make_phrases(items: list[tuple[str, str]], window: int) -> Phrases:
     found: dict[tuple, set[str]] = {}
+    starts, texts, end = [], [np.zeros(0, np.uint64)], 0
     for item, text in items:
         data = np.frombuffer(text.encode(), np.uint8)
-        words = word_hashes(data, np.array([0, len(data)]), NOT_ALPHANUMERIC)[0].tolist()
+        texts.append(word_hashes(data, np.array([0, len(data)]), NOT_ALPHANUMERIC)[0])
+        words = texts[-1].tolist()
         for at in range(max(min(1, len(words)), len(words) - window + 1)):
-            found.setdefault(tuple(words[at: at + window]), set()).add(item)
-    words = np.unique(np.array([w for p in found for w in p], np.uint64))
-    lengths = np.array([len(p) for p in found], np.int64)
-    rows = np.zeros((len(found), window), np.int64)
-    for row, phrase in zip(rows, found):
-        row[window - len(phrase):] = np.searchsorted(words, np.array(phrase, np.uint64)) + 1
-    return Phrases(words, rows, [sorted(x) for x in found.values()], lengths)
+            phrase = tuple(words[at: at + window])
+            if phrase not in found:
+                found[phrase] = set()
+                starts.append(end + at)
+            found[phrase].add(item)
+        end += len(words)
+    words, text = np.unique(np.concatenate(texts), return_inverse=True)
+    return Phrases(window, words, (text + 1).astype(np.int32), np.array(starts, np.int32), np.array([len(p) for p in found], np.int32),
+                   [sorted(x) for x in found.values()])
 
 
 def _occurrences(words: np.ndarray, first: np.ndarray, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
