@@ -57,8 +57,10 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
+        # Grown as needed: a table filled before a job starts travels with its functions.
+        size = max(n, 2 * len(_powers[0]))
         for i, base in enumerate((_BASE, _BASE_INVERSE)):
-            table = np.full(max(n, BLOCK_BYTES + 1), base)
+            table = np.full(size, base)
             table[0] = 1
             _powers[i] = np.multiply.accumulate(table)
     return _powers[0], _powers[1]
