@@ -1,10 +1,14 @@
 """Score texts by a Katz backoff model of word pairs (Katz, 1987).
 
-The model is three tables, written by Spark in parts: ``pairs`` with the discounted probability of every
-pair that occurs, ``words`` with that of every word, and ``histories`` with the weight by which a
-word passes on to single words what its own pairs leave.  A token's probability is its pair's if
-that occurs, else its history's weight times the word's, and the word's alone after a history
-that never occurs.
+The model is two tables, written by Spark in parts: ``words`` with a number for every word and the
+weight by which it passes on to single words what its own pairs leave, and ``pairs`` with the
+count of every pair that occurs.  A token's probability is its pair's if that occurs, else its
+history's weight times the word's, and the word's alone after a history that never occurs.
+
+Words are numbered by falling frequency, so a word's count follows from its number and a table
+of at most sqrt(2 N) steps for N tokens.  Texts travel in blocks: a block looks up its distinct words, sends its
+distinct pairs to the parts of ``pairs`` and gets their counts back in the order sent.  The pairs of a
+frequent history are shared out over several parts.
 
 Counts up to ``DISCOUNTED`` are discounted by Good and Turing's rule.  One occurrence more than
 counted is set aside for every history, and for the words as a whole, so something is always
@@ -21,71 +25,241 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
-from corpuskit.llm.text_blocks import blocks, word_hashes
+from corpuskit.llm.text_blocks import blocks, mix, packed, unpacked, word_hashes
 from corpuskit.session import stored
 
 DISCOUNTED = 5
+# Tokens that one part of the pair table counts, on average, and that one share of a history holds at most.
+PART = 1_000_000
+SHARE = PART // 8
 # The end of a text is its last token, and stands before its first.
 END = np.uint64(0)
+_HALF = np.uint64(32)
 
 
 @dataclass
-class BackoffModel:
-    """``tokens`` and ``types`` count all tokens, and different ones, of the training texts."""
+class Frequencies:
+    """Word ``starts[i]`` and those up to the next start occur ``counts[i]`` times; the last step is the unknown word."""
 
-    pairs: DataFrame
-    words: DataFrame
-    histories: DataFrame
-    unknown: float
-    tokens: int
-    types: int
+    starts: np.ndarray
+    counts: np.ndarray
+    discounts: np.ndarray
 
+    @property
+    def types(self) -> int:
+        return int(self.starts[-1])
 
-def _pairs(batches: Iterator[pa.RecordBatch], by_text: bool) -> Iterator[pa.RecordBatch]:
-    """Distinct pairs with their counts, of each text or of each block."""
-    for batch in batches:
-        for start, end, data, offsets in blocks(batch.column("_text")):
-            words, first = word_hashes(data, offsets)
-            tokens = np.insert(words, first[1:], END)
-            before = np.concatenate([[END], tokens[:-1]])
-            row = np.repeat(np.arange(start, end), np.diff(first) + 1) if by_text else np.zeros(len(tokens), np.int64)
-            order = np.lexsort((tokens, before, row))
-            row, before, tokens = row[order], before[order], tokens[order]
-            new = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (before[1:] != before[:-1]) | (tokens[1:] != tokens[:-1])]))
-            columns = [pa.array(x[new].view(np.int64)) for x in (before, tokens)] + [pa.array(np.diff(np.append(new, len(row))))]
-            ids = [batch.column("row").take(pa.array(row[new]))] if by_text else []
-            yield pa.RecordBatch.from_arrays([*ids, *columns], names=[*(["row"] if by_text else []), "history", "word", "n"])
+    @property
+    def tokens(self) -> int:
+        return int((np.diff(self.starts) * self.counts[:-1]).sum())
+
+    @property
+    def parts(self) -> int:
+        return -(-self.tokens // PART) or 1
 
+    def count(self, words: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.starts, words, "right") - 1]
 
-def _discounted(count: Column, table: DataFrame) -> Column:
-    """Counts after Good-Turing discounting, from how many entries of ``table`` have each small count.
+    def chance(self, words: np.ndarray) -> np.ndarray:
+        """Probabilities of single words; the unknown word has what the others leave."""
+        each = _discounted(self.counts, self.discounts) / (self.tokens + 1)
+        each[-1] = 1 - (np.diff(self.starts) * each[:-1]).sum()
+        return each[np.searchsorted(self.starts, words, "right") - 1]
 
-    Where these are too few or uneven for the rule, half an occurrence is taken off.
+    def part(self, pairs: np.ndarray) -> np.ndarray:
+        history = pairs >> _HALF
+        shares = (1 + self.count(history.astype(np.int64)) // SHARE).astype(np.uint64)
+        return ((mix(history) + mix(pairs) % shares) % np.uint64(self.parts)).astype(np.int64)
+
+
+@dataclass
+class BackoffModel:
+    """``words`` has word (a hash), id and weight; ``pairs`` has part, pairs and counts; ``discounts`` is for pairs."""
+
+    words: DataFrame
+    pairs: DataFrame
+    frequencies: Frequencies
+    discounts: np.ndarray
+
+
+def _discounts(found: dict[int, int]) -> np.ndarray:
+    """What counts from 0 to ``DISCOUNTED`` are worth, from how many entries have each small count.
+
+    Where these are too few or uneven for Good and Turing's rule, half an occurrence is taken off.
     """
-    found = {r[0]: r[1] for r in table.where(count <= DISCOUNTED + 1).groupBy(count.alias("r")).count().collect()}
     most = (DISCOUNTED + 1) * found.get(DISCOUNTED + 1, 0) / max(1, found.get(1, 0))
-    out = count.cast("double")
+    out = np.zeros(DISCOUNTED + 1)
     for r in range(1, DISCOUNTED + 1):
         share = ((r + 1) * found.get(r + 1, 0) / (r * max(1, found.get(r, 0))) - most) / (1 - most) if most < 1 else 0
-        out = F.when(count == r, r * share if 0 < share < 1 else r - 0.5).otherwise(out)
+        out[r] = r * share if 0 < share < 1 else r - 0.5
     return out
 
 
+def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return np.where(counts <= DISCOUNTED, discounts[np.minimum(counts, DISCOUNTED)], counts)
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end, data, offsets in blocks(batch.column("_text")):
+            words, n = np.unique(word_hashes(data, offsets)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(words, END).view(np.int64)), pa.array(np.append(n, end - start))], names=["word", "n"])
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, Frequencies]:
+    """``(word, id)`` by falling frequency, and the frequencies."""
+    counts = docs.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("c"))
+    # The row number holds the partition above bit 33 and the place in it below.
+    words = stored(counts.orderBy(F.desc("c"), "word").withColumn("row", F.monotonically_increasing_id()), "word-counts")
+    part = F.shiftright("row", 33)
+    sizes = {r["part"]: r["count"] for r in words.groupBy(part.alias("part")).count().collect()}
+    before = np.cumsum([0] + [sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)]).tolist()
+    steps = sorted(((r["c"], r["count"]) for r in words.groupBy("c").count().collect()), reverse=True)
+    frequencies = Frequencies(np.cumsum([0] + [n for _, n in steps]), np.array([c for c, _ in steps] + [0]), _discounts(dict(steps)))
+    if frequencies.types >= 1 << 32:
+        raise ValueError("more than 2^32 different words")
+    place = F.col("row").bitwiseAND(F.lit((1 << 33) - 1))
+    return words.select("word", (F.get(F.lit(before), part.cast("int")) + place).alias("id")), frequencies
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per block: what is kept of its texts, their numbers of tokens, its distinct words, and its tokens as places among these."""
+    for batch in batches:
+        for start, end, data, offsets in blocks(batch.column("_text")):
+            words, first = word_hashes(data, offsets)
+            words, tokens = np.unique(np.insert(words, first[1:], END), return_inverse=True)
+            kept = batch.column("_keep").slice(start, end - start)
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, len(kept)], pa.int32()), kept),
+                 *(pa.array([packed(x)], pa.binary()) for x in (np.diff(first) + 1, words, tokens.astype(np.uint32)))],
+                names=["keep", "sizes", "words", "tokens"])
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, data in zip(batch.column("block").to_pylist(), batch.column("words")):
+            words = unpacked(data.as_py(), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(words), block)), pa.array(np.arange(len(words), dtype=np.int32)), pa.array(words)],
+                names=["block", "at", "word"])
+
+
+def _coded(docs: DataFrame, words: DataFrame, types: int) -> DataFrame:
+    """The blocks of ``docs`` (``_keep``, ``_text``), with the number and the weight of each of their distinct words."""
+    kept = StructField("keep", ArrayType(docs.schema["_keep"].dataType))
+    binary = [StructField(n, BinaryType()) for n in ("sizes", "words", "tokens")]
+    rows = stored(docs.mapInArrow(_blocks, StructType([kept, *binary])).withColumn("block", F.monotonically_increasing_id()), "blocks")
+    found = rows.select("block", "words").mapInArrow(_entries, "block long, at int, word long").join(words, "word").drop("word")
+
+    def code(block: pa.Table, entries: pa.Table) -> pa.Table:
+        n = len(block["words"][0].as_py()) // 8
+        ids, weights = np.full(n, types, np.uint32), np.ones(n)
+        if len(entries):
+            at = entries["at"].to_numpy()
+            ids[at], weights[at] = entries["id"].to_numpy(), entries["weight"].to_numpy()
+        return block.drop_columns("words").append_column("ids", pa.array([packed(ids)], pa.binary())).append_column(
+            "weights", pa.array([packed(weights)], pa.binary())).select(["block", "keep", "sizes", "tokens", "ids", "weights"])
+
+    binary = [StructField(n, BinaryType()) for n in ("sizes", "tokens", "ids", "weights")]
+    return rows.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+        code, StructType([StructField("block", LongType()), kept, *binary]))
+
+
+def _histories(tokens: np.ndarray) -> np.ndarray:
+    """The token before each; every text ends with the end, and so does a block."""
+    return np.concatenate([tokens[-1:], tokens[:-1]])
+
+
+def _pairs(tokens: np.ndarray, ids: np.ndarray, types: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's pair as one number, and whether both of its words are known."""
+    words = ids[tokens].astype(np.uint64)
+    before = _histories(words)
+    return (before << _HALF) | words, (before < types) & (words < types)
+
+
+def _dealt(pairs: np.ndarray, frequencies: Frequencies) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of ``pairs`` by part, the parts that occur and where each begins, with the end."""
+    part = frequencies.part(pairs)
+    order = np.argsort(part, kind="stable")
+    parts, begin = np.unique(part[order], return_index=True)
+    return order, parts, np.append(begin, len(pairs))
+
+
+def _send(batches: Iterator[pa.RecordBatch], frequencies: Frequencies) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct pairs and their counts, by part."""
+    for batch in batches:
+        for block, tokens, ids in zip(*(batch.column(c).to_pylist() for c in ("block", "tokens", "ids"))):
+            pairs, known = _pairs(unpacked(tokens, np.uint32), unpacked(ids, np.uint32), frequencies.types)
+            pairs, n = np.unique(pairs[known], return_counts=True)
+            order, parts, begin = _dealt(pairs, frequencies)
+            pairs, n = pairs[order], n[order].astype(np.uint32)
+            cuts = list(zip(begin[:-1].tolist(), begin[1:].tolist()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(parts), pa.array(np.full(len(parts), block)), pa.array([packed(pairs[a:b]) for a, b in cuts], pa.binary()),
+                 pa.array([packed(n[a:b]) for a, b in cuts], pa.binary())], names=["part", "block", "pairs", "counts"])
+
+
+def _count(part: pa.Table) -> pa.Table:
+    """Sum the counts of a part's pairs; ``small`` is how many pairs have each small count."""
+    pairs = np.concatenate([unpacked(x, np.uint64) for x in part["pairs"].to_pylist()])
+    counts = np.concatenate([unpacked(x, np.uint32) for x in part["counts"].to_pylist()])
+    order = np.argsort(pairs, kind="stable")
+    new = np.flatnonzero(np.concatenate([[True], np.diff(pairs[order]) != 0]))
+    counts = np.add.reduceat(counts[order].astype(np.int64), new)
+    small = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+    return pa.table([part["part"][:1], pa.array([packed(pairs[order][new])], pa.binary()), pa.array([packed(counts)], pa.binary()),
+                     pa.array([small], pa.list_(pa.int64()))], names=["part", "pairs", "counts", "small"])
+
+
+def _spent(batches: Iterator[pa.RecordBatch], frequencies: Frequencies, discounts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per history: the discounted counts of its pairs, and the single probabilities of their words."""
+    for batch in batches:
+        for pairs, counts in zip(batch.column("pairs").to_pylist(), batch.column("counts").to_pylist()):
+            pairs = unpacked(pairs, np.uint64)
+            history = (pairs >> _HALF).astype(np.int64)
+            new = np.flatnonzero(np.concatenate([[True], np.diff(history) != 0]))
+            single = frequencies.chance((pairs & np.uint64(0xFFFFFFFF)).astype(np.int64))
+            sums = [np.add.reduceat(x, new) for x in (_discounted(unpacked(counts, np.int64), discounts), single)]
+            yield pa.RecordBatch.from_arrays([pa.array(history[new]), *map(pa.array, sums)], names=["id", "kept", "p"])
+
+
 def fit_backoff(docs: DataFrame, text: str = "text") -> BackoffModel:
     """Count all texts; a null text is empty."""
-    pairs = docs.select(F.col(text).alias("_text")).mapInArrow(lambda b: _pairs(b, False), "history long, word long, n long")
-    pairs = stored(pairs.groupBy("history", "word").agg(F.sum("n").alias("c")), "pair-counts")
-    words = stored(pairs.groupBy("word").agg(F.sum("c").alias("c")), "word-counts")
-    tokens, types = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    words = words.withColumn("p", _discounted(F.col("c"), words) / (tokens + 1))
-    unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
-    pairs = pairs.withColumn("kept", _discounted(F.col("c"), pairs))
-    histories = pairs.join(words.select("word", "p"), "word").groupBy("history").agg(
-        (F.sum("c") + 1).alias("total"), F.sum("kept").alias("kept"), F.sum("p").alias("p"))
-    weight = (1 - F.col("kept") / F.col("total")) / F.greatest(1 - F.col("p"), F.lit(unknown))
-    histories = stored(histories.select("history", "total", weight.alias("weight")), "histories")
-    return BackoffModel(pairs.select("history", "word", "kept"), words, histories, unknown, tokens, types)
+    docs = docs.select(F.lit(True).alias("_keep"), F.col(text).alias("_text"))
+    words, frequencies = _numbered(docs.select("_text"))
+    sent = _coded(docs, words.withColumn("weight", F.lit(1.0)), frequencies.types).select("block", "tokens", "ids").mapInArrow(
+        lambda b: _send(b, frequencies), "part long, block long, pairs binary, counts binary")
+    pairs = stored(sent.groupBy("part").applyInArrow(_count, "part long, pairs binary, counts binary, small array<long>"), "pairs")
+    small = pairs.select(F.posexplode("small").alias("r", "n")).groupBy("r").agg(F.sum("n")).collect()
+    discounts = _discounts(dict(map(tuple, small)))
+    spent = pairs.select("pairs", "counts").mapInArrow(lambda b: _spent(b, frequencies, discounts), "id long, kept double, p double")
+    spent = spent.groupBy("id").agg(F.sum("kept").alias("kept"), F.sum("p").alias("p"))
+    unknown = float(frequencies.chance(np.array([frequencies.types]))[0])
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, kept, p = (batch.column(c).to_numpy() for c in ("id", "kept", "p"))
+            weight = (1 - kept / (frequencies.count(ids) + 1)) / np.maximum(1 - p, unknown)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(weight)], names=["id", "weight"])
+
+    words = stored(words.join(spent.mapInArrow(weigh, "id long, weight double"), "id"), "words")
+    return BackoffModel(words, pairs.select("part", "pairs", "counts"), frequencies, discounts)
+
+
+def _answer(sent: pa.Table, model: pa.Table) -> pa.Table:
+    """The model's counts of the pairs that each block sent to a part, in their order."""
+    pairs, counts = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+    if len(model):
+        pairs, counts = unpacked(model["pairs"][0].as_py(), np.uint64), unpacked(model["counts"][0].as_py(), np.int64)
+    found = []
+    for asked in sent["pairs"].to_pylist():
+        asked = unpacked(asked, np.uint64)
+        at = np.minimum(np.searchsorted(pairs, asked), len(pairs) - 1)
+        found.append(packed(np.where(pairs[at] == asked, counts[at], 0)))
+    return pa.table([sent["block"], sent["part"], pa.array(found, pa.binary())], names=["block", "part", "counts"])
 
 
 def score_texts(docs: DataFrame, model: BackoffModel, keep: dict[str, Column], text: str = "text") -> DataFrame:
@@ -94,13 +268,35 @@ def score_texts(docs: DataFrame, model: BackoffModel, keep: dict[str, Column], t
     ``score`` is the model's log10 probability of the text, and ``base_score`` that of single
     words whose counts are raised by a tenth.  The end counts as a token, so no text is without.
     """
-    docs = stored(docs.select(*[c.alias(n) for n, c in keep.items()], F.col(text).alias("_text"), F.monotonically_increasing_id().alias("row")), "texts")
-    rows = docs.select("row", "_text").mapInArrow(lambda b: _pairs(b, True), "row long, history long, word long, n long")
-    rows = rows.join(model.pairs, ["history", "word"], "left").join(model.words, "word", "left").join(model.histories, "history", "left")
-    single = F.coalesce("p", F.lit(model.unknown))
-    chance = F.when(F.col("kept").isNotNull(), F.col("kept") / F.col("total")).otherwise(F.coalesce("weight", F.lit(1.0)) * single)
-    base = (F.coalesce("c", F.lit(0)) + 0.1) / (model.tokens + 0.1 * (model.types + 1))
-    sums = rows.groupBy("row").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * F.log10(base)).alias("base_score"), F.sum(F.col("n") * F.log10(chance)).alias("score"))
-    return docs.drop("_text").join(sums, "row").drop("row")
+    frequencies, discounts, names = model.frequencies, model.discounts, [*keep, "n_tokens", "n_known", "base_score", "score"]
+    docs = docs.select(F.struct(*[c.alias(n) for n, c in keep.items()]).alias("_keep"), F.col(text).alias("_text"))
+    coded = stored(_coded(docs, model.words, frequencies.types), "coded")
+    sent = coded.select("block", "tokens", "ids").mapInArrow(
+        lambda b: _send(b, frequencies), "part long, block long, pairs binary, counts binary").drop("counts")
+    answers = sent.groupBy("part").cogroup(model.pairs.groupBy("part")).applyInArrow(
+        _answer, "block long, part long, counts binary")
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        sizes, tokens, ids, weights = (unpacked(block[c][0].as_py(), kind) for c, kind in (
+            ("sizes", np.int64), ("tokens", np.uint32), ("ids", np.uint32), ("weights", np.float64)))
+        pairs, known = _pairs(tokens, ids, frequencies.types)
+        distinct, at = np.unique(pairs[known], return_inverse=True)
+        counts = np.zeros(len(tokens), np.int64)
+        if len(distinct):
+            own = np.zeros(len(distinct), np.int64)
+            own[_dealt(distinct, frequencies)[0]] = np.concatenate(
+                [unpacked(x, np.int64) for x in answers.sort_by("part")["counts"].to_pylist()])
+            counts[known] = own[at]
+        single = frequencies.count(ids.astype(np.int64))
+        history = _histories(tokens)
+        paired = _discounted(counts, discounts) / (single[history] + 1)
+        chance = np.where(counts > 0, paired, weights[history] * frequencies.chance(ids.astype(np.int64))[tokens])
+        base = np.log10((single + 0.1) / (frequencies.tokens + 0.1 * (frequencies.types + 1)))
+        begin = np.cumsum(sizes) - sizes
+        sums = [np.add.reduceat(x, begin) for x in ((single > 0)[tokens].astype(np.int64), base[tokens], np.log10(chance))]
+        kept = block["keep"].combine_chunks().flatten()
+        return pa.table([*kept.flatten(), pa.array(sizes), *map(pa.array, sums)], names=names)
+
+    numbers = [StructField(n, t()) for n, t in (("n_tokens", LongType), ("n_known", LongType), ("base_score", DoubleType), ("score", DoubleType))]
+    return coded.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, StructType([*docs.schema["_keep"].dataType.fields, *numbers]))

@@ -94,4 +94,4 @@ def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = remainder("doc_id", 10) == 0
     model = backoff_model.fit_backoff(docs.where(~held_out))
     found = backoff_model.score_texts(docs, model, {"doc_id": F.col("doc_id"), "held_out": held_out})
-    return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.frequencies.tokens).cast("long").alias("train_tokens"), "base_score", "score")

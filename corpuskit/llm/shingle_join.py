@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuskit.llm.text_blocks import blocks, mix, shingle_hashes, word_hashes
+from corpuskit.llm.text_blocks import blocks, mix, packed, shingle_hashes, unpacked, word_hashes
 from corpuskit.operators.components import component_stars
 from corpuskit.operators.linking import compare_sets, links_within
 from corpuskit.session import stored
@@ -35,16 +35,6 @@ PERCENT = 80
 PART = 2_000_000
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """First bytes of all values first, and so on: equal high bytes then compress well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-
-
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
-
-
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple]:
     """By block: first and end row, distinct n-gram hashes of each text, their bounds, two fingerprints per text."""
     for start, end, data, offsets in blocks(batch.column("_text")):
@@ -94,15 +84,15 @@ def _deal(batches: Iterator[pa.RecordBatch], size: int, parts: int) -> Iterator[
             yield pa.RecordBatch.from_arrays(
                 [pa.array(filled), pa.array(np.full(len(filled), block)), pa.array([head if k == filled[0] else b"" for k in filled]),
                  pa.array([one[kept].tobytes()] * len(filled)),
-                 pa.array([_packed(flat[edges[k]: edges[k + 1]]) for k in filled]),
-                 pa.array([_packed(row[edges[k]: edges[k + 1]]) for k in filled])],
+                 pa.array([packed(flat[edges[k]: edges[k + 1]]) for k in filled]),
+                 pa.array([packed(row[edges[k]: edges[k + 1]]) for k in filled])],
                 names=["part", "block", "head", "prints", "hashes", "rows"])
 
 
 def _shared(part: pa.Table) -> pa.Table:
     """The n-grams of a part that occur in several different sets, with the number of these sets."""
-    hashes = [_unpacked(x, np.uint64) for x in part["hashes"].to_pylist()]
-    rows = [_unpacked(x, np.uint32) for x in part["rows"].to_pylist()]
+    hashes = [unpacked(x, np.uint64) for x in part["hashes"].to_pylist()]
+    rows = [unpacked(x, np.uint32) for x in part["rows"].to_pylist()]
     prints = np.concatenate([np.frombuffer(p, np.int64)[r] for p, r in zip(part["prints"].to_pylist(), rows)])
     flat = np.concatenate(hashes)
     order = np.lexsort((prints, flat))
@@ -113,14 +103,14 @@ def _shared(part: pa.Table) -> pa.Table:
     sets[order] = np.bincount(group, new)[group]
     cuts = np.cumsum([len(h) for h in hashes])[:-1]
     keep = [s > 1 for s in np.split(sets, cuts)]
-    out = [[_packed(x[k]) for x, k in zip(column, keep)] for column in (hashes, rows, np.split(sets, cuts))]
+    out = [[packed(x[k]) for x, k in zip(column, keep)] for column in (hashes, rows, np.split(sets, cuts))]
     return pa.table([part["block"], part["head"], *(pa.array(c, pa.binary()) for c in out)], names=["block", "head", "hashes", "rows", "sets"])
 
 
 def _partnered(block: pa.Table) -> pa.Table:
     """Sets of a block that share enough n-grams with others: these n-grams, rarest first."""
     one, two, sizes = np.frombuffer(b"".join(block["head"].to_pylist()), np.int64).reshape(3, -1)
-    hashes, rows, sets = (np.concatenate([_unpacked(x, kind) for x in block[c].to_pylist()])
+    hashes, rows, sets = (np.concatenate([unpacked(x, kind) for x in block[c].to_pylist()])
                           for c, kind in (("hashes", np.int64), ("rows", np.uint32), ("sets", np.uint32)))
     order = np.lexsort((hashes, sets, rows))
     counts = np.bincount(rows, minlength=len(sizes))

@@ -40,6 +40,16 @@ _LOWER[0x41:0x5B] += 32
 _BYTE_VALUES = mix(_LOWER.astype(np.uint64) + np.uint64(1))
 
 
+def packed(values: np.ndarray) -> bytes:
+    """First bytes of all values first, and so on: equal high bytes then compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first row, end row, bytes, offsets)`` for runs of rows; a null text is empty."""
     column = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts

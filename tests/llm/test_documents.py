@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from corpuskit.llm import (
     backoff_model, decontamination, language_network, line_dedup, personal_data, pieces, shingle_join, toxicity,
 )
+from corpuskit.llm.text_blocks import unpacked
 
 SCHEMA = "doc_id long, text string, id int, word string, n int"
 ODD = [None, "", " \n\t ", "a", "A b c", "\U0001f600 é", "x" * 70_000, "one two three\n" * 3]
@@ -121,27 +122,63 @@ def test_plain_personal_data_and_identifiers_in_their_place(spark):
     assert got[len(texts) - 1] == ("", "id:7:16")
 
 
-def test_backoff_probabilities_add_up_and_base_score_is_exact(spark):
+def test_backoff_probabilities_add_up_and_scores_are_exact(spark):
     texts = [*ODD, *variants(4, 12, size=20, changes=8)]
     docs = table(spark, texts)
     model = backoff_model.fit_backoff(docs.where("doc_id % 2 = 0"))
-    counts = Counter(w for i, t in enumerate(texts) if i % 2 == 0 for w in [*words(t), b"\n"])
-    assert (model.tokens, model.types) == (sum(counts.values()), len(counts))
+    trained = [[b"\n", *words(t), b"\n"] for i, t in enumerate(texts) if i % 2 == 0]
+    counts = Counter(w for t in trained for w in t[1:])
+    tokens, types = sum(counts.values()), len(counts)
+    assert (model.frequencies.tokens, model.frequencies.types) == (tokens, types)
+
+    ids = np.arange(types + 1)
+    single = model.frequencies.chance(ids)
+    assert sorted(model.frequencies.count(ids[:-1])) == sorted(counts.values())
+    own = {}
+    for r in model.pairs.collect():
+        for pair, n in zip(unpacked(r.pairs, np.uint64).tolist(), unpacked(r.counts, np.int64).tolist()):
+            own.setdefault(pair >> 32, {})[pair & 0xFFFFFFFF] = n if n > 5 else model.discounts[n]
+    weights = {r.id: r.weight for r in model.words.collect()}
+    assert set(weights) == set(own) == set(range(types)) and single.sum() == pytest.approx(1)
+    for history, kept in own.items():
+        rest = sum(p for w, p in enumerate(single) if w not in kept)
+        assert sum(kept.values()) / (model.frequencies.count(history) + 1) + weights[history] * rest == pytest.approx(1)
+
+    pairs = Counter(p for t in trained for p in zip(t, t[1:]))
+
+    def worth(n, of):
+        found = Counter(of.values())
+        most = 6 * found[6] / max(1, found[1])
+        share = ((n + 1) * found[n + 1] / (n * found[n]) - most) / (1 - most) if n <= 5 and most < 1 else 0
+        return n if n > 5 else n * share if 0 < share < 1 else n - 0.5
+
+    alone = {w: worth(n, counts) / (tokens + 1) for w, n in counts.items()}
+    unknown = 1 - sum(alone.values())
+
+    def chance(history, word):
+        if (history, word) in pairs:
+            return worth(pairs[history, word], pairs) / (counts[history] + 1)
+        if history not in counts:
+            return alone.get(word, unknown)
+        after = [(w, n) for (h, w), n in pairs.items() if h == history]
+        left = 1 - sum(worth(n, pairs) for _, n in after) / (counts[history] + 1)
+        return left / (1 - sum(alone[w] for w, _ in after)) * alone.get(word, unknown)
+
     got = {r.doc_id: r for r in backoff_model.score_texts(docs, model, {"doc_id": F.col("doc_id")}).collect()}
+    assert len(got) == len(texts)
     for i, text in enumerate(texts):
-        tokens = [*words(text), b"\n"]
-        base = sum(math.log10((counts[w] + 0.1) / (model.tokens + 0.1 * (model.types + 1))) for w in tokens)
-        assert (got[i].n_tokens, got[i].n_known) == (len(tokens), sum(w in counts for w in tokens))
-        assert got[i].base_score == pytest.approx(base) and got[i].score < 0
-    single = {r.word: r.p for r in model.words.collect()}
-    assert sum(single.values()) + model.unknown == pytest.approx(1)
-    pairs = {}
-    for r in model.pairs.collect():
-        pairs.setdefault(r.history, {})[r.word] = r.kept
-    for r in model.histories.collect():
-        own = pairs[r.history]
-        rest = model.unknown + sum(p for w, p in single.items() if w not in own)
-        assert sum(own.values()) / r.total + r.weight * rest == pytest.approx(1)
+        own_tokens = [b"\n", *words(text), b"\n"]
+        base = sum(math.log10((counts[w] + 0.1) / (tokens + 0.1 * (types + 1))) for w in own_tokens[1:])
+        assert (got[i].n_tokens, got[i].n_known) == (len(own_tokens) - 1, sum(w in counts for w in own_tokens[1:]))
+        assert got[i].base_score == pytest.approx(base)
+        assert got[i].score == pytest.approx(sum(math.log10(chance(h, w)) for h, w in zip(own_tokens, own_tokens[1:])))
+
+
+def test_backoff_model_of_no_texts_scores_all_words_as_unknown(spark):
+    docs = table(spark, ODD)
+    model = backoff_model.fit_backoff(docs.limit(0))
+    assert [r.score for r in backoff_model.score_texts(docs, model, {"id": F.col("id")}).collect()] == [0.0] * len(ODD)
+    assert backoff_model.score_texts(docs.limit(0), backoff_model.fit_backoff(docs), {"id": F.col("id")}).count() == 0
 
 
 def test_network_learns_languages_and_handles_texts_without_letters(spark):
