@@ -8,6 +8,8 @@ profiles) or write to the checkpoint folder the cluster names.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +53,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a job's shuffle files as soon as its result is written.
+
+    Otherwise they stay until the driver next collects garbage, which on a large heap can be hours.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint and return the stored copy.
 
@@ -58,7 +78,8 @@ def materialize(df: DataFrame) -> DataFrame:
     so that a lost executor recomputes from the checkpoint rather than from raw input.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with _shuffles_released(df.sparkSession):
+        return df.checkpoint(eager=True)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -72,6 +93,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Like ``materialize`` this cuts the lineage, but later steps can read single columns.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    return _written(df, scratch_path(df.sparkSession, name))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    with _shuffles_released(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def stored_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``stored``, for a table that is only read inside the ``with`` block and deleted after it."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    try:
+        yield _written(df, path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
