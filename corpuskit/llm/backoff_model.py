@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from corpuskit.llm.text_blocks import blocks, mix, packed, unpacked, word_hashes
-from corpuskit.session import stored
+from corpuskit.session import stored, stored_meanwhile
 
 DISCOUNTED = 5
 # Tokens that one part of the pair table counts, on average, and that one share of a history holds at most.
@@ -147,11 +147,15 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["block", "at", "word"])
 
 
-def _coded(docs: DataFrame, words: DataFrame, types: int) -> DataFrame:
-    """The blocks of ``docs`` (``_keep``, ``_text``), with the number and the weight of each of their distinct words."""
+def _cut(docs: DataFrame) -> DataFrame:
+    """The blocks of ``docs`` (``_keep``, ``_text``).  Their numbers hold once they are stored."""
     kept = StructField("keep", ArrayType(docs.schema["_keep"].dataType))
     binary = [StructField(n, BinaryType()) for n in ("sizes", "words", "tokens")]
-    rows = stored(docs.mapInArrow(_blocks, StructType([kept, *binary])).withColumn("block", F.monotonically_increasing_id()), "blocks")
+    return docs.mapInArrow(_blocks, StructType([kept, *binary])).withColumn("block", F.monotonically_increasing_id())
+
+
+def _coded(rows: DataFrame, words: DataFrame, types: int) -> DataFrame:
+    """Stored blocks, with the number and the weight of each of their distinct words."""
     found = rows.select("block", "words").mapInArrow(_entries, "block long, at int, word long").join(words, "word").drop("word")
 
     def code(block: pa.Table, entries: pa.Table) -> pa.Table:
@@ -165,7 +169,7 @@ def _coded(docs: DataFrame, words: DataFrame, types: int) -> DataFrame:
 
     binary = [StructField(n, BinaryType()) for n in ("sizes", "tokens", "ids", "weights")]
     return rows.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
-        code, StructType([StructField("block", LongType()), kept, *binary]))
+        code, StructType([StructField("block", LongType()), rows.schema["keep"], *binary]))
 
 
 def _histories(tokens: np.ndarray) -> np.ndarray:
@@ -230,9 +234,10 @@ def fit_backoff(docs: DataFrame, text: str = "text") -> BackoffModel:
     """Count all texts; a null text is empty."""
     docs = docs.select(F.lit(True).alias("_keep"), F.col(text).alias("_text"))
     words, frequencies = _numbered(docs.select("_text"))
-    sent = _coded(docs, words.withColumn("weight", F.lit(1.0)), frequencies.types).select("block", "tokens", "ids").mapInArrow(
-        lambda b: _send(b, frequencies), "part long, block long, pairs binary, counts binary")
-    pairs = stored(sent.groupBy("part").applyInArrow(_count, "part long, pairs binary, counts binary, small array<long>"), "pairs")
+    with stored_meanwhile(_cut(docs), "blocks") as rows:
+        sent = _coded(rows, words.withColumn("weight", F.lit(1.0)), frequencies.types).select("block", "tokens", "ids").mapInArrow(
+            lambda b: _send(b, frequencies), "part long, block long, pairs binary, counts binary").drop("block")
+        pairs = stored(sent.groupBy("part").applyInArrow(_count, "part long, pairs binary, counts binary, small array<long>"), "pairs")
     small = pairs.select(F.posexplode("small").alias("r", "n")).groupBy("r").agg(F.sum("n")).collect()
     discounts = _discounts(dict(map(tuple, small)))
     spent = pairs.select("pairs", "counts").mapInArrow(lambda b: _spent(b, frequencies, discounts), "id long, kept double, p double")
@@ -270,7 +275,8 @@ def score_texts(docs: DataFrame, model: BackoffModel, keep: dict[str, Column], t
     """
     frequencies, discounts, names = model.frequencies, model.discounts, [*keep, "n_tokens", "n_known", "base_score", "score"]
     docs = docs.select(F.struct(*[c.alias(n) for n, c in keep.items()]).alias("_keep"), F.col(text).alias("_text"))
-    coded = stored(_coded(docs, model.words, frequencies.types), "coded")
+    with stored_meanwhile(_cut(docs), "blocks") as rows:
+        coded = stored(_coded(rows, model.words, frequencies.types), "coded")
     sent = coded.select("block", "tokens", "ids").mapInArrow(
         lambda b: _send(b, frequencies), "part long, block long, pairs binary, counts binary").drop("counts")
     answers = sent.groupBy("part").cogroup(model.pairs.groupBy("part")).applyInArrow(
