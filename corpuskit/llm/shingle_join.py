@@ -78,7 +78,8 @@ def _deal(batches: Iterator[pa.RecordBatch], size: int, parts: int) -> Iterator[
             flat, row = flat[order], np.repeat(np.arange(len(kept), dtype=np.uint32), sizes)[order]
             edges = np.searchsorted(flat, np.array([(k << 64) // parts for k in range(parts)], np.uint64))
             edges = np.append(edges, len(flat))
-            block = int(mix(np.array([one[kept].sum() ^ two[kept[0]]]).view(np.uint64)).view(np.int64)[0])
+            # Made from every set, so that only blocks of the same sets share a number.
+            block = mix(one[kept].view(np.uint64) ^ mix(two[kept].view(np.uint64))).sum().view(np.int64)
             head = np.stack([one[kept], two[kept], sizes]).tobytes()
             filled = np.flatnonzero(np.diff(edges))
             yield pa.RecordBatch.from_arrays(
@@ -90,7 +91,8 @@ def _deal(batches: Iterator[pa.RecordBatch], size: int, parts: int) -> Iterator[
 
 
 def _shared(part: pa.Table) -> pa.Table:
-    """The n-grams of a part that occur in several different sets, with the number of these sets."""
+    """The n-grams of a part that occur in several different sets, with the number of these sets; equal blocks are one."""
+    part = part.take(np.unique(part["block"].to_numpy(), return_index=True)[1])
     hashes = [unpacked(x, np.uint64) for x in part["hashes"].to_pylist()]
     rows = [unpacked(x, np.uint32) for x in part["rows"].to_pylist()]
     prints = np.concatenate([np.frombuffer(p, np.int64)[r] for p, r in zip(part["prints"].to_pylist(), rows)])

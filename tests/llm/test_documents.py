@@ -61,6 +61,13 @@ def test_similar_groups_match_brute_force(spark):
     assert shingle_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_similar_groups_of_a_table_with_equal_partitions(spark):
+    texts = list(variants(5, 24))
+    docs = table(spark, texts).union(table(spark, texts, first=len(texts)))
+    got = {r.id: (r.n, r.component) for r in shingle_join.similar_groups(docs).collect()}
+    assert got == groups_by_brute_force(list(enumerate(texts + texts)))
+
+
 def test_line_dedup_keeps_the_first_of_like_lines(spark):
     line = "The quick brown fox jumps over the lazy dog near the old river bank, then sleeps all day."
     texts = [*ODD, f"{line}\n\nown line", f"before\n{line[:-1]}!\nafter", f"{line}\n", "own line"]
