@@ -11,6 +11,10 @@ bootstrap over the whole corpus, in the manner of Brin's DIPRE and Agichtein's S
 3. Trusted patterns raise the belief in their unseen instances, and these in turn other
    patterns, until nothing changes.  Tokens behind a trusted pattern are reported as ``id``.
 
+A trusted pattern also raises its own instances and so its own confidence, round after round
+towards 1.  It is therefore given 1 at once: the same patterns are trusted in the end, and
+nothing changes any more as soon as a round adds none.
+
 All of it is Spark SQL.  Text is read once and never shuffled: what is counted are the
 instances, and a frequent pattern is summed up before it meets in one task.
 """
@@ -96,14 +100,13 @@ def trusted_patterns(instances: DataFrame) -> DataFrame:
     while True:
         belief = graph.withColumn("belief", F.col("seed"))
         if trusted is not None:
-            lifted = graph.join(trusted, "before").groupBy("value").agg(F.max("confidence").alias("lift"))
-            belief = graph.join(lifted, "value", "left").withColumn("belief", F.greatest("seed", F.coalesce("lift", F.lit(0.0))))
+            lifted = graph.join(trusted, "before").select("value", F.lit(1.0).alias("lift")).distinct()
+            belief = graph.join(lifted, "value", "left").withColumn("belief", F.coalesce("lift", "seed"))
         scores = belief.groupBy("before").agg(F.avg("belief").alias("confidence"), F.sum((F.col("belief") > 0).cast("int")).alias("n"))
-        found = materialize(scores.where((F.col("n") >= SUPPORT) & (F.col("confidence") >= CONFIDENCE)).select("before", "confidence"))
-        before, count = count, found.count()
-        trusted = found
+        trusted = materialize(scores.where((F.col("n") >= SUPPORT) & (F.col("confidence") >= CONFIDENCE)).select("before"))
+        before, count = count, trusted.count()
         if count <= before:
-            return trusted.select("before")
+            return trusted
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -129,6 +129,16 @@ def test_plain_personal_data_and_identifiers_in_their_place(spark):
     assert got[len(texts) - 1] == ("", "id:7:16")
 
 
+def test_patterns_are_trusted_until_nothing_changes(spark):
+    # Made-up instances: 7 of 10 behind "a " are seeds, 8 of 10 behind "b " stand behind "a " too, and all but one behind "c "
+    # behind "b ", but only 2 of 6 behind "d " behind any of these.
+    rows = [("a ", f"s{i}", 1) for i in range(28)] + [("a ", f"t{i}", 0) for i in range(12)]
+    rows += [("b ", f"t{i}", 0) for i in range(8)] + [("b ", f"u{i}", 0) for i in range(2)]
+    rows += [("c ", v, 0) for v in ("u0", "u1", "t0", "t3", "t4", "v0")] + [("d ", v, 0) for v in ("t1", "t2", "v1", "v2", "v3", "v4")]
+    found = personal_data.trusted_patterns(spark.createDataFrame(rows, "before string, value string, seed int"))
+    assert {r.before for r in found.collect()} == {"a ", "b ", "c "}
+
+
 def test_backoff_probabilities_add_up_and_scores_are_exact(spark):
     texts = [*ODD, *variants(4, 12, size=20, changes=8)]
     docs = table(spark, texts)
