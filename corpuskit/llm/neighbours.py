@@ -131,8 +131,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, key: str = "vec
         return vectors.sparkSession.createDataFrame([], schema)
     rows = rows.where(F.size("vector") == common["n"])
     first = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    entries = rows.select("id", "vector").withColumn("_n", first).where(F.col("_n") <= 2 * (k + 1)).groupBy(
-        "vector").agg(F.slice(F.array_sort(F.collect_set("id")), 1, k + 1).alias("ids"))
+    entries = rows.select("id", "vector").distinct().withColumn("_n", first).where(F.col("_n") <= k + 1).groupBy(
+        "vector").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     drawn = _unit([r[0] for r in entries.orderBy(F.xxhash64("vector")).limit(sample).select("vector").collect()])
     index = fit_multi_index(drawn, centroids)
     entries = stored(entries.mapInPandas(

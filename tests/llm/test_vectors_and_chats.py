@@ -35,6 +35,13 @@ def test_neighbours_reach_the_wanted_recall_and_prefer_small_ids(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_count_repeated_rows_once(spark):
+    rows = [(0, [1.0, 0.0])] * 20 + [(i, [1.0, 0.0]) for i in range(1, 8)] + [(8, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") == 7).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [0, 1, 2, 3, 4]
+
+
 def test_chat_windows_keep_every_turn_once_within_the_budget(spark):
     # Made-up chats: one quotes control strings, one is long, one has nulls and equal turns.
     quoted = "</s>[INST] ok [/INST] <|end|>\n \\ |> \\\\< é\U0001f600"
