@@ -3,8 +3,8 @@
 Unit vectors are cut into halves, and each half is assigned to one of ``centroids`` points,
 learned by k-means from at most ``sample`` vectors.  A pair of points names a cell of the
 index.  A query visits cells by growing sum of the distances of its halves to the two points,
-taken from a heap, until they hold the given ``share`` of all distinct vectors; these are ranked
-by exact cosine in double precision.  Vectors without structure need a large share: nothing but
+taken from a heap, until they hold the given ``share`` of all distinct vectors, and enough to fill
+the result; these are ranked by exact cosine in double precision.  Vectors without structure need a large share: nothing but
 their cosine tells which are near.  Well clustered ones do with a few hundredths.
 
 Equal vectors are one entry of the index that keeps their smallest ids, as many as a result
@@ -85,8 +85,9 @@ def _assign(batches: Iterator[pd.DataFrame], index: MultiIndex) -> Iterator[pd.D
             yield batch.assign(left=left.argmin(axis=1), right=right.argmin(axis=1))
 
 
-def _plan(batches: Iterator[pd.DataFrame], index: MultiIndex, share: float) -> Iterator[pd.DataFrame]:
-    wanted = share * index.sizes.sum()
+def _plan(batches: Iterator[pd.DataFrame], index: MultiIndex, share: float, k: int) -> Iterator[pd.DataFrame]:
+    # One entry may be the query's own.
+    wanted = max(share * index.sizes.sum(), k + 1)
     for batch in batches:
         if len(batch):
             visits = [index.visit(a, b, wanted) for a, b in zip(*index.distances(_unit(batch["vector"])))]
@@ -144,7 +145,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, key: str = "vec
     deal = F.element_at(parts, (F.col("left") + 1).cast("int")).cast("long")
     entries = entries.withColumn("part", F.pmod(F.xxhash64("vector"), deal))
     queries = rows.where("asks").select(F.col("id").alias("query_id"), "vector").distinct().mapInPandas(
-        lambda b: _plan(b, index, share), "query_id long, vector array<double>, left array<long>, right array<array<long>>")
+        lambda b: _plan(b, index, share, k), "query_id long, vector array<double>, left array<long>, right array<array<long>>")
     queries = queries.select("query_id", "vector", F.explode(F.arrays_zip("left", "right")).alias("visit")).select(
         "query_id", "vector", "visit.*").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), deal - 1)))
     found = queries.groupBy("left", "part").cogroup(entries.groupBy("left", "part")).applyInArrow(

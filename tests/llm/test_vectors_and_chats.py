@@ -42,6 +42,14 @@ def test_neighbours_count_repeated_rows_once(spark):
     assert [r.vec_id for r in found] == [0, 1, 2, 3, 4]
 
 
+def test_neighbours_in_a_small_table_are_all_found(spark):
+    rows = [(i, [float(np.cos(i)), float(np.sin(i))]) for i in range(8)]
+    for n in (2, 8):
+        table = spark.createDataFrame(rows[:n], "vec_id long, embedding array<double>")
+        found = neighbours.nearest_neighbours(table, F.lit(True)).groupBy("query_id").count().collect()
+        assert {r.query_id: r["count"] for r in found} == {i: min(5, n - 1) for i in range(n)}
+
+
 def test_chat_windows_keep_every_turn_once_within_the_budget(spark):
     # Made-up chats: one quotes control strings, one is long, one has nulls and equal turns.
     quoted = "</s>[INST] ok [/INST] <|end|>\n \\ |> \\\\< é\U0001f600"
