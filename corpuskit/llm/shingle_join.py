@@ -1,18 +1,17 @@
 """Group documents whose sets of word n-grams have a Jaccard similarity of at least ``PERCENT``.
 
-The similarity join is a sparse product of the document by n-gram matrix with its transpose,
-cut down by bounds that never lose a pair.  With similarity s, two sets of a and b n-grams
+Rows are joined on the n-grams they share, cut down by bounds that never lose a pair.  With similarity s, two sets of a and b n-grams
 share at least s * max(a, b) of them, so:
 
 1. Equal sets are one row.  Rows travel in blocks to the n-gram columns, which are dealt out by
    hash, and learn in how many different sets each of their n-grams occurs.  A row that shares
    fewer than s of its n-grams with any other row has no partner and leaves.
 2. The rest is ordered by frequency, rarest first.  Partners must meet in the first
-   a - ceil(s * a) + 1 columns of both rows, so only these enter the product.
+   a - ceil(s * a) + 1 columns of both rows, so only these are joined.
 3. In each column all rows are first paired with the one row that is most like the others.
    Links found so already join most rows, such as thousands of variants of one text.  After
-   that only pairs of rows in different components are multiplied out, their overlaps
-   counted, and those dropped whose sizes leave too little room for the rest.
+   that only rows in different components are paired, and pairs dropped whose sizes, or what
+   follows the shared column, leave too little room.
 4. What remains is compared in full, and links are joined to components.
 """
 
