@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corpuskit.llm import (
     backoff_model, decontamination, language_network, line_dedup, neighbours, personal_data, pieces, shingle_join,
-    toxicity,
+    token_counts, toxicity,
 )
 from corpuskit.sources.tables import read_table
 
@@ -95,3 +95,16 @@ def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = backoff_model.fit_backoff(docs.where(~held_out))
     found = backoff_model.score_texts(docs, model, {"doc_id": F.col("doc_id"), "held_out": held_out})
     return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.frequencies.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 1024) -> DataFrame:
+    """Count every document's tokens, and tell which documents have more than ``limit``.
+
+    ``tokenizer`` is the path of a byte-level BPE tokenizer's JSON file; by default
+    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    counter = token_counts.fit_counter(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    found = token_counts.count_tokens(docs, counter, {"doc_id": F.col("doc_id"), "n_bytes": size})
+    return found.withColumn("over_limit", F.col("n_tokens") > limit)
