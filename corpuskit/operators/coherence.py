@@ -8,174 +8,71 @@
 4. Each kept term's vector holds its NPMI with every kept term of the topic; the
    topic's coherence is the mean cosine of each vector with their sum.
 
-Spark keeps only the positions of topic terms (a bounded set, shipped with the plan).
-Per document, a small numpy step turns those positions into window presence and a
-co-occurrence count per same-topic term pair; Spark sums the counts over documents
-with map-side combining.  The NPMI and cosine steps work on (topic, term, term) tables
-whose size is fixed by the topic and term counts, not by the corpus.
+No window is ever built.  The windows that hold a token begin in an interval of places, so
+a term is in as many windows as the union of its intervals has places.  Two terms share the
+places that both unions have: the sizes of both, less that of all their intervals together.
+The counts grow with the topic terms in the corpus and aren't bounded by a number of terms.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpuskit.session import materialize
-
-# Upper bound on the number of (topic, term) rows accepted; topic terms travel with
-# the plan to every task.
-MAX_TOPIC_TERMS = 50_000
-
-# Tasks run this module's functions in Python workers; ship them by value so the
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-# Term-id spaces up to this size are counted in one dense matrix per task.
-DENSE_MAX_TERMS = 2048
-_CHUNK = 2000
-
-
-def _doc_windows(length: int, ids: np.ndarray, pos: np.ndarray, window: int):
-    """Window presence of each present term of one document: (present ids, matrix)."""
-    n_win = max(1, int(length) - window + 1)
-    present = np.unique(ids)
-    starts = np.arange(n_win)
-    cols = []
-    for t in present:
-        p = np.sort(pos[ids == t])
-        k = np.searchsorted(p, starts)
-        inside = k < len(p)
-        has = np.zeros(n_win, dtype=bool)
-        has[inside] = p[k[inside]] <= starts[inside] + window - 1
-        cols.append(has)
-    return present, np.stack(cols, axis=1).astype(np.float64)
-
+from corpuskit.session import broadcast_if_small
 
-def _emit(pairs: dict | np.ndarray, same_topic: np.ndarray):
-    a_out, b_out, n_out = [], [], []
-    if isinstance(pairs, np.ndarray):
-        ii, jj = np.nonzero(np.triu(pairs))
-        keep = (ii == jj) | same_topic[ii, jj]
-        a_out, b_out, n_out = ii[keep].tolist(), jj[keep].tolist(), pairs[ii[keep], jj[keep]].tolist()
-    else:
-        for (a, b), n in pairs.items():
-            if a == b or same_topic[a, b]:
-                a_out.append(a)
-                b_out.append(b)
-                n_out.append(n)
-    return pd.DataFrame({"a": pd.Series(a_out, dtype="int32"), "b": pd.Series(b_out, dtype="int32"),
-                         "n": pd.Series([int(round(x)) for x in n_out], dtype="int64")})
 
+def windows_covered(positions: Column, n_tokens: Column, window: int) -> Column:
+    """How many windows over ``n_tokens`` tokens hold at least one of the ascending ``positions``, of which there is one."""
+    last = F.greatest(n_tokens - window, F.lit(0))
+    add = lambda seen, at: F.struct(
+        F.least(at, last).alias("to"), (seen["n"] + F.least(at, last) - F.greatest(at - window + 1, seen["to"] + 1) + 1).alias("n"))
+    several = F.aggregate(positions, F.struct(F.lit(-1).alias("to"), F.lit(0).alias("n")), add, lambda seen: seen["n"])
+    return F.when(n_tokens <= window, F.lit(1)).otherwise(several)
 
-def _pair_counter(n_terms: int, same_topic: np.ndarray, window: int):
-    dense = n_terms <= DENSE_MAX_TERMS
 
-    def count(batches):
-        acc = np.zeros((n_terms, n_terms)) if dense else {}
+def window_counts(docs: DataFrame, tokens_col: str, topic_terms: DataFrame, window: int = 110,
+                  id_col: str = "tweet_id") -> DataFrame:
+    """``(a, b, n)``: the windows that hold both of two terms ``a <= b`` of one topic.
 
-        def add(present, co):
-            if dense:
-                acc[np.ix_(present, present)] += co
-            else:
-                for i, a in enumerate(present):
-                    for j in range(i, len(present)):
-                        if co[i, j] > 0:
-                            key = (int(a), int(present[j]))
-                            acc[key] = acc.get(key, 0) + co[i, j]
-
-        for pdf in batches:
-            lengths = pdf["_len"].to_numpy()
-            ts, ps = pdf["_ts"].to_numpy(), pdf["_ps"].to_numpy()
-            short = np.nonzero(lengths <= window)[0]
-            if dense and len(short):
-                for c in range(0, len(short), _CHUNK):
-                    rows = short[c:c + _CHUNK]
-                    m = np.zeros((len(rows), n_terms))
-                    for r, idx in enumerate(rows):
-                        m[r, np.asarray(ts[idx], dtype=np.int64)] = 1.0
-                    acc += m.T @ m
-                todo = np.nonzero(lengths > window)[0]
-            else:
-                todo = np.arange(len(lengths))
-            for idx in todo:
-                ids = np.asarray(ts[idx], dtype=np.int64)
-                pos = np.asarray(ps[idx], dtype=np.int64)
-                present, m = _doc_windows(lengths[idx], ids, pos, window)
-                add(present, m.T @ m)
-        yield _emit(acc, same_topic)
-
-    return count
-
-
-def window_counts(docs: DataFrame, tokens_col: str, topic_terms: DataFrame,
-                  window: int = 110) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Window counts for topic terms.
-
-    Returns ``(pairs, total, terms)``: ``pairs`` holds ``(a, b, n)`` window counts for
-    term ids a <= b sharing a topic (a = b gives a term's own count), ``total`` the
-    one-row window total, and ``terms`` the id -> term list.
+    ``a = b`` gives a term's own windows; pairs without a window have no row.
     """
-    tt = topic_terms.select("topic", "term").distinct().limit(MAX_TOPIC_TERMS + 1).collect()
-    if len(tt) > MAX_TOPIC_TERMS:
-        raise ValueError(f"more than {MAX_TOPIC_TERMS} topic terms")
-    terms = sorted({r["term"] for r in tt})
-    index = {t: i for i, t in enumerate(terms)}
-    by_topic: dict = {}
-    for r in tt:
-        by_topic.setdefault(r["topic"], []).append(index[r["term"]])
-    same = np.zeros((len(terms), len(terms)), dtype=bool)
-    for ids in by_topic.values():
-        same[np.ix_(ids, ids)] = True
-
-    toks = docs.select(F.col(tokens_col).alias("_t")).where(F.size("_t") > 0)
-    term_arr = F.array(*[F.lit(t) for t in terms])
-    tagged = F.transform("_t", lambda x, i: F.struct((F.array_position(term_arr, x) - 1).cast("int").alias("t"),
-                                                     i.cast("int").alias("p")))
-    # One pass keeps, per document, its length and the positions of topic terms only;
-    # it feeds both the window total and the pair counts.
-    narrow = materialize(
-        toks.select(F.size("_t").alias("_len"), F.filter(tagged, lambda h: h["t"] >= 0).alias("_h"))
-        .select("_len", F.transform("_h", lambda h: h["t"]).alias("_ts"),
-                F.transform("_h", lambda h: h["p"]).alias("_ps")))
-    total = narrow.agg(F.sum(F.greatest(F.col("_len") - window + 1, F.lit(1))).cast("long").alias("n_windows"))
-    hits = narrow.where(F.size("_ts") > 0)
-    pairs = hits.mapInPandas(_pair_counter(len(terms), same, window), "a int, b int, n long")
-    pairs = pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
-    return pairs, total, terms
+    terms = topic_terms.select("topic", "term").distinct()
+    hits = docs.select(F.col(id_col).alias("_id"), F.size(tokens_col).alias("_n"), F.posexplode(tokens_col).alias("_at", "term"))
+    hits = hits.join(broadcast_if_small(terms.select("term").distinct()), "term").repartition("_id")
+    found = hits.groupBy("_id", "_n", "term").agg(F.array_sort(F.collect_list("_at")).alias("at"))
+    found = found.withColumn("n", windows_covered(F.col("at"), F.col("_n"), window))
+    found = found.groupBy("_id", "_n").agg(F.sort_array(F.collect_list(F.struct("term", "at", "n"))).alias("_terms"))
+    pairs = found.select("_n", "_terms", F.posexplode("_terms").alias("_i", "x")).select(
+        "_n", "x", F.explode(F.slice("_terms", F.col("_i") + 1, F.size("_terms"))).alias("y"))
+    wanted = terms.select("topic", F.col("term").alias("a")).join(terms.select("topic", F.col("term").alias("b")), "topic")
+    wanted = broadcast_if_small(wanted.where("a <= b").select("a", "b").distinct())
+    either = windows_covered(F.array_sort(F.concat("x.at", "y.at")), F.col("_n"), window)
+    both = F.when(F.col("a") == F.col("b"), F.col("x.n")).otherwise(F.col("x.n") + F.col("y.n") - either)
+    counts = pairs.join(wanted, (F.col("x.term") == F.col("a")) & (F.col("y.term") == F.col("b")))
+    return counts.groupBy("a", "b").agg(F.sum(both).alias("n")).where("n > 0")
 
 
 def topic_coherence(docs: DataFrame, tokens_col: str, topic_terms: DataFrame,
-                    window: int = 110, epsilon: float = 1e-12) -> DataFrame:
-    """``(topic, n_terms, coherence)`` per topic of ``topic_terms`` ``(topic, term)``."""
-    spark = docs.sparkSession
-    pairs, total, terms = window_counts(docs, tokens_col, topic_terms, window)
-    ids = spark.createDataFrame([(i, t) for i, t in enumerate(terms)], "id int, term string")
-    tt = topic_terms.select("topic", "term").distinct().join(F.broadcast(ids), "term")
-    # Window shares: (a, b) counts over the window total (a scalar subquery).
-    shares = pairs.select("a", "b", (F.col("n") / total.select("n_windows").scalar()).alias("p"))
-    single = shares.where(F.col("a") == F.col("b")).select(F.col("a").alias("id"), F.col("p").alias("pa"))
-    kept = tt.join(single, "id")
-    x = kept.select("topic", F.col("id").alias("ia"), F.col("pa"))
-    y = kept.select("topic", F.col("id").alias("ib"), F.col("pa").alias("pb"))
-    grid = x.join(y, "topic")
-    pj = shares.select(F.col("a").alias("lo"), F.col("b").alias("hi"), F.col("p").alias("pab"))
-    grid = grid.withColumn("lo", F.least("ia", "ib")).withColumn("hi", F.greatest("ia", "ib"))
-    grid = grid.join(pj, ["lo", "hi"], "left").withColumn("pab", F.coalesce("pab", F.lit(0.0)))
-    npmi = F.when(F.col("pab") >= 1.0, F.lit(1.0)).otherwise(
-        F.log((F.col("pab") + epsilon) / (F.col("pa") * F.col("pb"))) / -F.log(F.col("pab") + epsilon))
-    grid = grid.withColumn("npmi", npmi)
-    sums = grid.groupBy("topic", "ib").agg(F.sum("npmi").alias("s"))
-    s_norm = sums.groupBy("topic").agg(F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("s_norm"))
-    dots = (grid.join(sums, ["topic", "ib"]).groupBy("topic", "ia")
-            .agg(F.sum(F.col("npmi") * F.col("s")).alias("dot"),
-                 F.sqrt(F.sum(F.col("npmi") * F.col("npmi"))).alias("v_norm")))
-    cos = dots.join(s_norm, "topic").withColumn(
-        "cos", F.try_divide(F.col("dot"), F.col("v_norm") * F.col("s_norm")))
-    return cos.groupBy("topic").agg(F.count(F.lit(1)).cast("int").alias("n_terms"),
-                                    F.avg("cos").alias("coherence"))
+                    window: int = 110, epsilon: float = 1e-12, id_col: str = "tweet_id") -> DataFrame:
+    """``(topic, n_terms, coherence)`` per topic of ``topic_terms`` ``(topic, term)``.
+
+    ``id_col`` tells the documents apart.  A topic none of whose terms occurs has no row.
+    """
+    places = F.when(F.size(tokens_col) > 0, F.greatest(F.size(tokens_col) - window + 1, F.lit(1)))
+    total = docs.agg(F.sum(places).alias("n")).scalar()
+    shares = window_counts(docs, tokens_col, topic_terms, window, id_col).select("a", "b", (F.col("n") / total).alias("p"))
+    single = shares.where("a = b")
+    kept = topic_terms.select("topic", "term").distinct().join(single.select(F.col("a").alias("term"), "p"), "term")
+    grid = kept.toDF("x", "topic", "px").join(kept.toDF("y", "topic", "py"), "topic")
+    both = shares.select(F.col("a").alias("_a"), F.col("b").alias("_b"), "p")
+    grid = grid.join(both, (F.least("x", "y") == F.col("_a")) & (F.greatest("x", "y") == F.col("_b")), "left")
+    p = F.coalesce("p", F.lit(0.0))
+    npmi = F.when(p >= 1.0, F.lit(1.0)).otherwise(F.log((p + epsilon) / (F.col("px") * F.col("py"))) / -F.log(p + epsilon))
+    grid = grid.select("topic", "x", "y", npmi.alias("npmi"))
+    sums = grid.groupBy("topic", "y").agg(F.sum("npmi").alias("s"))
+    length = sums.groupBy("topic").agg(F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("_length"))
+    cosines = grid.join(sums, ["topic", "y"]).groupBy("topic", "x").agg(
+        F.sum(F.col("npmi") * F.col("s")).alias("_dot"), F.sqrt(F.sum(F.col("npmi") * F.col("npmi"))).alias("_own"))
+    cosines = cosines.join(length, "topic").select("topic", F.try_divide("_dot", F.col("_own") * F.col("_length")).alias("cosine"))
+    return cosines.groupBy("topic").agg(F.count(F.lit(1)).cast("int").alias("n_terms"), F.avg("cosine").alias("coherence"))

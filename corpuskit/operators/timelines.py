@@ -1,40 +1,40 @@
 """Per-author ordered work that stays spread out when one author writes a large share.
 
 A window partitioned by author alone would send all rows of a very active account to
-one task.  These operators split each author's timeline into UTC-day buckets, run the
-window inside each (author, day), and stitch the days together through a much smaller
-per-(author, day) summary table.  The result equals the plain per-author window.
+one task.  Running maxima are taken over sorted ranges (``running``).  Histories split each
+author's timeline into UTC-day buckets, run the window inside each (author, day), and stitch
+the days together through a much smaller per-(author, day) summary table.  The results equal
+the plain per-author window.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuskit.functions.time import utc_day_number
+from corpuskit.operators.running import running_values
 
 
-def running_max(df: DataFrame, value: str, order_by: str, partition_by: str,
+def running_max(df: DataFrame, value: str, order_by: str, partition_by: str | None = None,
                 out: str = "running_max") -> DataFrame:
-    """Maximum of ``value`` from the start of each partition's ordering through the
-    current row and its peers (rows with an equal ``order_by``).
+    """Maximum of ``value`` from the start of the ordering through the current row and
+    its peers (rows with an equal ``order_by``), per key or over the whole table.
 
     Nulls are skipped; NaN is larger than every number, as in Spark's ordering.
     """
-    day = utc_day_number(order_by)
-    rows = df.withColumn("_day", day)
-    local_w = (Window.partitionBy(partition_by, "_day").orderBy(order_by)
-               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("_local", F.max(value).over(local_w))
-    per_day = rows.groupBy(partition_by, "_day").agg(F.max(value).alias("_day_max"))
-    before_w = (Window.partitionBy(partition_by).orderBy("_day")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    prefix = per_day.select(partition_by, "_day", F.max("_day_max").over(before_w).alias("_before"))
-    joined = rows.join(prefix, [partition_by, "_day"], "left")
-    return joined.select(*df.columns, F.greatest("_before", "_local").alias(out))
-
-
-def keep_running_max(df: DataFrame, value: str, order_by: str, partition_by: str,
+    within = [partition_by] if partition_by else []
+    keys = [*within, order_by]
+    peers = df.groupBy(*keys).agg(F.max(value).alias("_top"))
+    reached = running_values(peers, [F.col(order_by)], {out: ("max", "_top")}, within)
+    same = reduce(and_, [F.col(f"r.{c}").eqNullSafe(F.col(f"m.{c}")) for c in keys])
+    return df.alias("r").join(reached.alias("m"), same, "left").select("r.*", f"m.{out}")
+
+
+def keep_running_max(df: DataFrame, value: str, order_by: str, partition_by: str | None = None,
                      out: str = "running_max") -> DataFrame:
     """Rows whose ``value`` equals its running maximum (NaN matches NaN); nulls dropped."""
     rm = running_max(df, value, order_by, partition_by, out)

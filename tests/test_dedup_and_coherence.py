@@ -65,7 +65,7 @@ def test_coherence_matches_brute_force(spark):
     df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "id long, tokens array<string>")
     tt = spark.createDataFrame([(k, t) for k, ts in topic_terms.items() for t in ts], "topic int, term string")
     got = {r["topic"]: (r["n_terms"], r["coherence"]) for r in
-           coherence.topic_coherence(df, "tokens", tt, window=25).collect()}
+           coherence.topic_coherence(df, "tokens", tt, window=25, id_col="id").collect()}
     want = _brute_cv(docs, topic_terms, window=25)
     for k in topic_terms:
         assert got[k][0] == want[k][0]
