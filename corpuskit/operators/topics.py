@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,6 +115,29 @@ def describe_topics(model: LDAModel, n: int = 10) -> DataFrame:
                     F.col("z.termWeights").alias("term_weight"))
 
 
+def term_shares(spark: SparkSession, path: str, vocabulary: DataFrame) -> DataFrame:
+    """``(topic, term, phi)``: each topic's probability of every term, from the model saved at ``path``.
+
+    ``vocabulary`` is the ``(term, term_index)`` table that the model was fitted on.  The weights are
+    read from the saved model by Spark and don't pass through the caller's process.
+    """
+    # A column-major matrix: all terms of the first topic, then those of the second, and so on.
+    matrix = spark.read.parquet(f"{path}/data").select(F.unwrap_udt("topicsMatrix").alias("_m"))
+    weights = matrix.select("_m.numRows", F.posexplode("_m.values").alias("_i", "weight")).select(
+        F.floor(F.col("_i") / F.col("numRows")).cast("int").alias("topic"), (F.col("_i") % F.col("numRows")).alias("term_index"), "weight")
+    total = weights.groupBy("topic").agg(F.sum("weight").alias("_total"))
+    shares = weights.join(total, "topic").join(vocabulary.select("term", "term_index"), "term_index")
+    return shares.select("topic", "term", (F.col("weight") / F.col("_total")).alias("phi"))
+
+
+def nearest_topics(distances: DataFrame) -> DataFrame:
+    """``(topic, nearest_topic, js)`` from a table of ``topic_distances``, ties to the lower topic."""
+    ways = distances.select(F.col("topic_a").alias("topic"), F.col("topic_b").alias("other"), "js").unionByName(
+        distances.select(F.col("topic_b").alias("topic"), F.col("topic_a").alias("other"), "js"))
+    nearest = ways.groupBy("topic").agg(F.min(F.struct("js", "other")).alias("_near"))
+    return nearest.select("topic", F.col("_near.other").alias("nearest_topic"), F.col("_near.js").alias("js"))
+
+
 def infer_topics(df: DataFrame, model: LDAModel) -> DataFrame:
     """Add the model's ``topicDistribution`` (all zeros for a document without terms)."""
     return model.transform(df)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDAModel
 from pyspark.ml.feature import IDFModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,39 +196,93 @@ def fit_count_topics(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     return _topic_words(model, ct.vocabulary, 10)
 
 
-def coherence_sweep(spark: SparkSession, data_dir: str, ks=range(2, 11), seed: int = 42,
-                    top_terms: int = 20, window: int = 110, parallelism: int = 3) -> DataFrame:
-    """Mean C_v coherence of count-based topic models for each topic count.
+@dataclass
+class TopicSweep:
+    """Count-based topic models of several sizes with their coherence, ``(k, coherence)``."""
 
-    The shared input is checkpointed once; the models are fitted concurrently, and all
-    their topics are scored in one pass over the corpus windows (topics keyed by
-    (k, topic)), then averaged per k.
-    """
-    ct = count_topic_input(spark, data_dir)
-    ks = [int(k) for k in ks]
+    scores: DataFrame
+    models: dict[int, LDAModel]
 
-    def fit(k):
-        model = topics.fit_topics(ct.docs, "features", k=k, seed=seed, subsampling_rate=1.0)
-        return _topic_words(model, ct.vocabulary, top_terms).select(
-            (F.lit(k * 1000) + F.col("topic")).cast("long").alias("topic"), "term")
+    def best(self) -> DataFrame:
+        """``(best_k, coherence)`` of the most coherent model, ties to the fewest topics."""
+        return self.scores.orderBy(F.col("coherence").desc_nulls_last(), "k").limit(1).select(F.col("k").alias("best_k"), "coherence")
 
+
+def sweep_topic_counts(ct: CountTopics, ks=range(2, 11), seed: int = 42, top_terms: int = 20, window: int = 110,
+                       parallelism: int = 3) -> TopicSweep:
+    """Fit a model for each topic count and score it by mean C_v coherence.
+
+    The models are fitted concurrently on the shared input, and all their topics are scored in
+    one pass over the corpus (topics keyed by (k, topic)), then averaged per k.
+    """
+    spark = ct.docs.sparkSession
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        terms = list(pool.map(fit, ks))
-    all_terms = terms[0]
-    for t in terms[1:]:
-        all_terms = all_terms.unionByName(t)
-    coh = coherence.topic_coherence(ct.docs, "tokens", materialize(all_terms), window=window)
-    per_k = coh.groupBy((F.floor(F.col("topic") / 1000)).cast("int").alias("k")).agg(
-        F.avg("coherence").alias("coherence"))
-    grid = spark.createDataFrame([(k,) for k in ks], "k int")
-    return grid.join(per_k, "k", "left").select("k", "coherence")
+        fitted = pool.map(lambda k: topics.fit_topics(ct.docs, "features", k=k, seed=seed, subsampling_rate=1.0), ks)
+        models = dict(zip(ks, fitted))
+    terms = snapshots.union_all([_topic_words(model, ct.vocabulary, top_terms).select(
+        (F.lit(k * 1000) + F.col("topic")).cast("long").alias("topic"), "term") for k, model in models.items()])
+    found = coherence.topic_coherence(ct.docs, "tokens", materialize(terms), window=window)
+    per_k = found.groupBy(F.floor(F.col("topic") / 1000).cast("int").alias("k")).agg(F.avg("coherence").alias("coherence"))
+    grid = spark.createDataFrame([(k,) for k in models], "k int")
+    return TopicSweep(materialize(grid.join(per_k, "k", "left").select("k", "coherence")), models)
+
+
+def coherence_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean C_v coherence of count-based topic models with 2 to 10 topics."""
+    return sweep_topic_counts(count_topic_input(spark, data_dir)).scores
 
 
 def best_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic count with the highest coherence, ties to the smallest."""
-    sweep = coherence_sweep(spark, data_dir)
-    return sweep.orderBy(F.col("coherence").desc_nulls_last(), F.col("k")).limit(1).select(
-        F.col("k").alias("best_k"), "coherence")
+    return sweep_topic_counts(count_topic_input(spark, data_dir)).best()
+
+
+@dataclass
+class TopicExplorer:
+    """What a topic explorer shows of a model, stored in ``folder`` beside the model itself.
+
+    ``model``, ``term-shares`` (topic, term, phi), ``topic-mixes`` (tweet_id, topic, probability),
+    ``topic-distances`` (topic_a, topic_b, js) and ``panels``.
+    """
+
+    folder: str
+    panels: DataFrame
+
+
+def explore_topics(ct: CountTopics, model: LDAModel, relevance: float = 0.6, n_terms: int = 10) -> TopicExplorer:
+    """Each topic's most relevant terms, its share of all tokens, and its nearest topic.
+
+    A topic's probabilities over all terms, each post's mix and all distances are kept as tables.
+    """
+    spark = ct.docs.sparkSession
+    folder = scratch_path(spark, "topic-explorer")
+    model.save(f"{folder}/model")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    phi = kept(topics.term_shares(spark, f"{folder}/model", ct.vocabulary), "term-shares")
+    inferred = topics.infer_topics(ct.docs.select("tweet_id", "tokens", "features"), model)
+    mixes = kept(inferred.select("tweet_id", F.size("tokens").alias("n_tokens"), F.posexplode(vector_to_array("topicDistribution")).alias(
+        "topic", "probability")), "topic-mixes")
+    distances = kept(topics.topic_distances(phi), "topic-distances")
+    sizes = mixes.groupBy("topic").agg(F.try_divide(F.sum(F.col("n_tokens") * F.col("probability")), F.sum("n_tokens")).alias("topic_share"))
+    total = ct.vocabulary.agg(F.sum("tf")).scalar()
+    term_share = ct.vocabulary.select("term", (F.col("tf") / total).alias("corpus_share"))
+    top = topics.topic_term_relevance(phi, sizes.select("topic", F.col("topic_share").alias("p_topic")),
+                                      term_share.withColumnRenamed("corpus_share", "p_term"), relevance, n_terms)
+    panels = top.join(phi, ["topic", "term"]).join(term_share, "term").join(sizes, "topic").join(topics.nearest_topics(distances), "topic", "left")
+    return TopicExplorer(folder, kept(panels.select(
+        "topic", "rank", "term", F.col("phi").alias("term_share"), "corpus_share", "relevance", "topic_share", "nearest_topic",
+        F.col("js").alias("nearest_js")), "panels"))
+
+
+def explore_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The explorer's panels for the word-count topic model with the most coherent number of topics."""
+    ct = count_topic_input(spark, data_dir)
+    sweep = sweep_topic_counts(ct)
+    return explore_topics(ct, sweep.models[sweep.best().first()["best_k"]]).panels
 
 
 # ---------------------------------------------------------------------------
@@ -459,7 +514,7 @@ REFERENCE_SQL = {
 
 JOBS = [
     "hashed_term_counts", "fit_idf", "featurize_corpus", "fit_tfidf_topics", "infer_topic_mix",
-    "tfidf_topic_words", "fit_count_topics", "coherence_sweep", "best_topic_count",
+    "tfidf_topic_words", "fit_count_topics", "coherence_sweep", "best_topic_count", "explore_topic_model",
     "fit_sentiment_classifier", "predict_sentiment", "cross_validate_grid", "best_grid_params",
     "train_base_classifier", "train_topic_classifier", "tune_base_classifier", "tune_topic_classifier",
     "compare_topic_features", "train_test_report",
