@@ -15,6 +15,7 @@ MODULES = [
     "corpuskit.plans.streams",
     "corpuskit.plans.insights",
     "corpuskit.plans.deliveries",
+    "corpuskit.plans.text_models",
 ]
 
 
