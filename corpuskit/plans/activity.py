@@ -10,7 +10,7 @@ from corpuskit.functions.time import utc_date
 from corpuskit.operators import entities, influence, language, sentiment, snapshots, timelines
 from corpuskit.plans.corpus import current_tweets, labelled_tweets, load
 from corpuskit.plans.sql_fragments import CURRENT, language_ctes, polarity_ctes
-from corpuskit.session import stored
+from corpuskit.session import scratch_path, stored
 from corpuskit.sources import tables, versioned
 
 
@@ -162,9 +162,12 @@ def upsert_profiles(target_path: str, rows: DataFrame) -> DataFrame:
     return versioned.read_latest(spark, target_path)
 
 
-def latest_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current profile of every author from the user fields on its snapshots."""
-    return latest_profiles(tables.read_tweets(spark, data_dir))
+def latest_account_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Current profile of every author, kept in the accounts table at ``target``.
+
+    By default a new table in the checkpoint folder is filled.
+    """
+    return upsert_profiles(target or scratch_path(spark, "accounts"), tables.read_tweets(spark, data_dir)).drop("_tweet_id")
 
 
 def update_name_history(history_path: str, rows: DataFrame) -> DataFrame:
@@ -180,10 +183,18 @@ def update_name_history(history_path: str, rows: DataFrame) -> DataFrame:
     return versioned.read_latest(spark, history_path)
 
 
-def account_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Handle history of every author as validity periods."""
-    rows = tables.read_tweets(spark, data_dir)
-    return timelines.value_periods(rows, "user_id", "user_screen_name", "collected_at", "tweet_id")
+def account_name_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Handle history of every author as validity periods, kept in the table at ``target``.
+
+    Snapshots that the table has seen change nothing, so new ones can come with old ones.  By default
+    a new table in the checkpoint folder is filled.
+    """
+    target, rows = target or scratch_path(spark, "handles"), tables.read_tweets(spark, data_dir)
+    known = versioned.read_latest(spark, target)
+    if known is not None:
+        since = known.where("valid_to IS NULL").select("user_id", F.struct("valid_from", "from_tie").alias("_since"))
+        rows = rows.join(since, "user_id", "left").where(F.col("_since").isNull() | (F.struct("collected_at", "tweet_id") > F.col("_since"))).drop("_since")
+    return update_name_history(target, rows).drop("from_tie")
 
 
 def running_max_likes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from corpuskit.functions.keys import split_bucket
 from corpuskit.operators import language, sentiment, snapshots
-from corpuskit.session import materialize
+from corpuskit.session import stored
 from corpuskit.sources import tables
 
 # Candidate languages: every language of the function-word table.
@@ -49,49 +49,53 @@ def with_split(df: DataFrame, seed: int = 42, train_share: float = 0.7) -> DataF
     return df.withColumn("bucket", b).withColumn("is_train", b < int(round(train_share * 10_000)))
 
 
-@dataclass
-class LabelledCorpus:
-    """The labelled English corpus and the counts printed along the way."""
-
-    loaded: DataFrame
-    current: DataFrame
-    complete: DataFrame
-    english: DataFrame
-    corpus: DataFrame
-
-    def stage_counts(self) -> DataFrame:
-        """``(stage, n_rows)`` for loaded, current, complete, english, train and test."""
-        split = with_split(self.english.select("tweet_id"))
-        parts = [
-            self.loaded.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("stage", F.lit("loaded")),
-            self.current.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("stage", F.lit("current")),
-            self.complete.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("stage", F.lit("complete")),
-            split.agg(
-                F.count(F.lit(1)).alias("english"),
-                F.count_if(F.col("is_train")).alias("train"),
-                F.count_if(~F.col("is_train")).alias("test"),
-            ).unpivot([], ["english", "train", "test"], "stage", "n_rows"),
-        ]
-        return snapshots.union_all(parts).select("stage", F.col("n_rows").cast("long"))
-
-
-def label_corpus(inputs: Inputs, lang: str = "en", persist: bool = True) -> LabelledCorpus:
+def current_texts(tweets: DataFrame) -> DataFrame:
+    """Current posts with their text, times and whether all of their columns are filled.
+
+    Completeness is told before the newest snapshots are sought, so only these five columns are shuffled.
+    """
+    rows = tweets.select("tweet_id", "created_at", "collected_at", "tweet", snapshots.is_complete(tweets).alias("complete"))
+    return snapshots.latest_snapshots(rows)
+
+
+def _labelled(current: DataFrame, inputs: Inputs, lang: str) -> DataFrame:
+    """Complete rows in ``lang`` with lexicon class and folded class; only these are scored."""
+    detected = language.detect_language(current.where("complete"), inputs.function_words, ALL_LANGUAGES)
+    labelled = sentiment.label_sentiment(detected.where(F.col("lang") == lang), inputs.lexicon, inputs.modifiers)
+    return labelled.select("tweet_id", "created_at", "tweet", "n_hits", "value_sum", "polarity", F.col("sentiment").alias("sentiment_raw"),
+                           sentiment.fold_neutral("sentiment").alias("sentiment"))
+
+
+def label_corpus(inputs: Inputs, lang: str = "en", persist: bool = True) -> DataFrame:
     """Current posts -> complete rows -> detected ``lang`` -> lexicon class -> folded.
 
-    The language filter runs before polarity scoring, so only kept posts are scored.
-    With ``persist`` the corpus is checkpointed once for the steps that read it again.
+    With ``persist`` the corpus is stored once for the steps that read it again.
     """
-    current = snapshots.latest_snapshots(inputs.tweets)
-    complete = snapshots.drop_missing(current)
-    detected = language.detect_language(complete, inputs.function_words, ALL_LANGUAGES)
-    english = detected.where(F.col("lang") == lang).drop("lang", "n_matched")
-    labelled = sentiment.label_sentiment(english, inputs.lexicon, inputs.modifiers)
-    keep = [c for c in labelled.columns if c != "sentiment"]
-    corpus = labelled.select(*keep, F.col("sentiment").alias("sentiment_raw"),
-                             sentiment.fold_neutral("sentiment").alias("sentiment"))
-    if persist:
-        corpus = materialize(corpus)
-    return LabelledCorpus(inputs.tweets, current, complete, english, corpus)
+    corpus = _labelled(current_texts(inputs.tweets), inputs, lang)
+    return stored(corpus, "corpus") if persist else corpus
+
+
+def save_corpus(inputs: Inputs, folder: str, lang: str = "en") -> DataFrame:
+    """Write the labelled corpus to ``folder`` and count its stages while it is written.
+
+    ``corpus`` holds the posts, ``row-counts`` (stage, n_rows) what each step left, and ``class-counts``
+    (stage, sentiment, n_rows) the classes before and after folding.  No further pass is made.
+    """
+    spark = inputs.tweets.sparkSession
+    seen = {name: Observation(name) for name in ("loaded", "current", "labelled")}
+    count, of_class = F.count(F.lit(1)), lambda c: F.count_if(F.col("sentiment_raw") == c)
+    current = current_texts(inputs.tweets.observe(seen["loaded"], count.alias("n")))
+    current = current.observe(seen["current"], count.alias("n"), F.count_if("complete").alias("complete"))
+    corpus = _labelled(current, inputs, lang).observe(
+        seen["labelled"], count.alias("n"), *[of_class(c).alias(f"class{c}") for c in (0, 1, 2)])
+    corpus.write.parquet(f"{folder}/corpus")
+    loaded, kept, labelled = (seen[name].get for name in seen)
+    rows = [("loaded", loaded["n"]), ("current", kept["n"]), ("complete", kept["complete"]), (lang, labelled["n"])]
+    spark.createDataFrame(rows, "stage string, n_rows long").write.parquet(f"{folder}/row-counts")
+    classes = [("before", c, labelled[f"class{c}"]) for c in (0, 1, 2)]
+    classes += [("after", 1, labelled["class1"]), ("after", 2, labelled["class0"] + labelled["class2"])]
+    spark.createDataFrame(classes, "stage string, sentiment int, n_rows long").write.parquet(f"{folder}/class-counts")
+    return spark.read.parquet(f"{folder}/corpus")
 
 
 def labelled_tweets(inputs: Inputs) -> DataFrame:

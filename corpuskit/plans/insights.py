@@ -26,7 +26,7 @@ def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     Half a post is added to every count, so no odds are zero or endless.
     """
     inputs = load(spark, data_dir)
-    corpus = label_corpus(inputs).corpus
+    corpus = label_corpus(inputs)
     positive = F.col("sentiment") == sentiment.POSITIVE
     n_positive, n_other = corpus.agg(F.count_if(positive), F.count_if(~positive)).first()
     words = corpus.select("sentiment", F.explode(F.array_distinct(filtered_words("tweet"))).alias("word"))

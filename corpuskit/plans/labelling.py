@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuskit.functions import text
-from corpuskit.operators import sentiment, snapshots
+from corpuskit.operators import language, sentiment, snapshots
 from corpuskit.plans.corpus import (
-    current_tweets, detected_tweets, label_corpus, labelled_tweets, load, with_split,
+    current_texts, current_tweets, detected_tweets, label_corpus, labelled_tweets, load, save_corpus, with_split,
 )
 from corpuskit.plans.sql_fragments import (
     COMPLETE_PREDICATE, CURRENT, ENGLISH_CORPUS, TWEET_COLUMNS_SQL, language_ctes,
@@ -20,15 +20,18 @@ from corpuskit.sources import tables
 
 def english_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete English current posts per sentiment class, before neutral is folded."""
-    lc = label_corpus(load(spark, data_dir), persist=False)
-    return (lc.corpus.groupBy(F.col("sentiment_raw").alias("sentiment"))
+    corpus = label_corpus(load(spark, data_dir), persist=False)
+    return (corpus.groupBy(F.col("sentiment_raw").alias("sentiment"))
             .agg(F.count(F.lit(1)).alias("n_tweets")))
 
 
-def label_english_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled English corpus: one row per kept post with polarity and folded class."""
-    lc = label_corpus(load(spark, data_dir))
-    return lc.corpus.select("tweet_id", "tweet", "polarity", "sentiment")
+def label_english_corpus(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The labelled English corpus: one row per kept post with polarity and folded class.
+
+    ``folder`` receives the corpus and the row and class counts of its stages; by default it is a new
+    one in the checkpoint folder.
+    """
+    return save_corpus(load(spark, data_dir), folder or scratch_path(spark, "english-corpus")).select("tweet_id", "tweet", "polarity", "sentiment")
 
 
 def score_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,16 +92,12 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass over the current posts: completeness, language and split side become
     flags and every stage is a conditional count of one aggregate.
     """
-    from corpuskit.operators import language
-
     inputs = load(spark, data_dir)
     loaded = inputs.tweets.select("tweet_id").agg(F.count(F.lit(1)).alias("loaded"))
-    cur = snapshots.latest_snapshots(inputs.tweets)
-    flagged = cur.select("tweet_id", "tweet", snapshots.is_complete(cur).alias("_complete"))
-    det = with_split(language.detect_language(flagged, inputs.function_words))
-    eng = F.col("_complete") & (F.col("lang") == "en")
+    det = with_split(language.detect_language(current_texts(inputs.tweets), inputs.function_words))
+    eng = F.col("complete") & (F.col("lang") == "en")
     counts = det.agg(
-        F.count(F.lit(1)).alias("current"), F.count_if("_complete").alias("complete"),
+        F.count(F.lit(1)).alias("current"), F.count_if("complete").alias("complete"),
         F.count_if(eng).alias("english"), F.count_if(eng & F.col("is_train")).alias("train"),
         F.count_if(eng & ~F.col("is_train")).alias("test"))
     stages = ["loaded", "current", "complete", "english", "train", "test"]
@@ -110,10 +109,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per class at the raw, English, folded and training-label stages."""
     inputs = load(spark, data_dir)
-    complete = snapshots.drop_missing(snapshots.latest_snapshots(inputs.tweets))
-    from corpuskit.operators import language
-
-    detected = language.detect_language(complete, inputs.function_words)
+    detected = language.detect_language(current_texts(inputs.tweets).where("complete"), inputs.function_words)
     labelled = sentiment.label_sentiment(detected, inputs.lexicon, inputs.modifiers)
     labelled = with_split(labelled)
     english = F.col("lang") == "en"

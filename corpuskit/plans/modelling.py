@@ -57,7 +57,7 @@ class Featurized:
 
 
 def featurize(spark: SparkSession, data_dir: str, num_features: int = NUM_FEATURES) -> Featurized:
-    corpus = label_corpus(load(spark, data_dir)).corpus
+    corpus = label_corpus(load(spark, data_dir))
     docs = with_split(corpus).select(
         "tweet_id", "created_at", "tweet", "sentiment", sentiment.binarize_label("sentiment").alias("label"), "is_train",
         filtered_words("tweet").alias("words"))
@@ -89,7 +89,7 @@ def featurize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF per corpus post and readable word."""
-    corpus = label_corpus(load(spark, data_dir)).corpus
+    corpus = label_corpus(load(spark, data_dir))
     n_docs = corpus.count()
     occ = corpus.select("tweet_id", F.explode(filtered_words("tweet")).alias("word"))
     tf = occ.groupBy("tweet_id", "word").agg(F.count(F.lit(1)).alias("tf"))
@@ -99,7 +99,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    corpus = label_corpus(load(spark, data_dir)).corpus
+    corpus = label_corpus(load(spark, data_dir))
     return corpus.select("tweet_id", simple(clean("tweet")).alias("tokens"))
 
 
@@ -315,7 +315,7 @@ def _with_folds(train: DataFrame, folds: int = 10) -> DataFrame:
 
 def assign_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation fold of every training post, from the id hash."""
-    corpus = label_corpus(load(spark, data_dir), persist=False).corpus
+    corpus = label_corpus(load(spark, data_dir), persist=False)
     train = with_split(corpus).where(F.col("is_train"))
     return _with_folds(train).select("tweet_id", "fold")
 

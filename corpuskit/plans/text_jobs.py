@@ -55,7 +55,7 @@ def word_frequency_table(words: DataFrame, max_words: int = 500) -> DataFrame:
 
 def word_frequencies(spark: SparkSession, data_dir: str, max_words: int = 500) -> DataFrame:
     """The most frequent words of the labelled English corpus, for a word cloud."""
-    corpus = label_corpus(load(spark, data_dir), persist=False).corpus
+    corpus = label_corpus(load(spark, data_dir), persist=False)
     words = corpus.select(F.explode(filtered_words("tweet")).alias("word"))
     return word_frequency_table(words, max_words)
 

@@ -14,7 +14,7 @@ from corpuskit.session import scratch_path, stored
 
 
 def _labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    corpus = with_split(label_corpus(load(spark, data_dir), persist=False).corpus)
+    corpus = with_split(label_corpus(load(spark, data_dir), persist=False))
     return stored(corpus.select("tweet_id", F.col("tweet").alias("text"), binarize_label("sentiment").alias("label"), "is_train"), "labelled-texts")
 
 
