@@ -17,7 +17,9 @@ BLOCK_BYTES = 4 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+# Bytes that are hashed at once.  A word's hash doesn't depend on where it is cut.
+SLICE = 1 << 18
+_powers: list[np.ndarray] = []
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -65,15 +67,26 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int
         at = end
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers[0]) < n:
-        # Grown as needed: a table filled before a job starts travels with its functions.
-        size = max(n, 2 * len(_powers[0]))
-        for i, base in enumerate((_BASE, _BASE_INVERSE)):
-            table = np.full(size, base)
-            table[0] = 1
-            _powers[i] = np.multiply.accumulate(table)
-    return _powers[0], _powers[1]
+def _power_tables() -> list[np.ndarray]:
+    """The first ``SLICE`` powers of the base and of its inverse."""
+    if not _powers:
+        # Filled by the first use in each worker: a table filled before a job starts travels with its functions.
+        _powers.extend(np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(SLICE - 1, base)])) for base in (_BASE, _BASE_INVERSE))
+    return _powers
+
+
+def _sums_before(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The sum of all byte values before each of the ascending places, each times the base to the power of its place."""
+    power, out, carried, scale = _power_tables()[0], np.zeros(len(places), np.uint64), 0, 1
+    for at in range(0, len(data), SLICE):
+        part = data[at: at + SLICE]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[part] * power[:len(part)], out=sums[1:])
+        first, end = np.searchsorted(places, at), np.searchsorted(places, at + len(part), "right")
+        out[first:end] = sums[places[first:end] - at] * np.uint64(scale) + np.uint64(carried)
+        carried = (carried + int(sums[-1]) * scale) % (1 << 64)
+        scale = scale * pow(int(_BASE), SLICE, 1 << 64) % (1 << 64)
+    return out
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,10 +111,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = WHITE_S
     starts, ends, first = word_spans(data, offsets, gap)
     if not len(starts):
         return np.zeros(0, np.uint64), first
-    power, inverse = _power_tables(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * power[:len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts]), first
+    # The inverse power of a place, from that of its slice and that of its place inside.
+    slices = np.full(len(data) // SLICE + 1, np.uint64(pow(int(_BASE_INVERSE), SLICE, 1 << 64)))
+    slices[0] = 1
+    inverse = np.multiply.accumulate(slices)[starts // SLICE] * _power_tables()[1][starts % SLICE]
+    return mix((_sums_before(data, ends) - _sums_before(data, starts)) * inverse), first
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
