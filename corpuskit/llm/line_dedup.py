@@ -55,9 +55,11 @@ def _shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
     counts = np.where(sizes >= SHINGLE, sizes - SHINGLE + 1, np.minimum(sizes, 1))
     begin = np.concatenate([[0], np.cumsum(counts)])
     codes = np.concatenate([_LOWER[data] + np.uint64(1), np.zeros(SHINGLE, np.uint64)])
-    rolled = np.zeros(len(data), np.uint64)
-    for k in range(SHINGLE):
-        rolled = rolled * _STEP + codes[k: k + len(data)]
+    # Hashes of 2, 4 and 8 bytes are joined from two of half the size, and those of 12 from 8 and 4.
+    joined = lambda left, right, size: left[:len(right)] * np.uint64(pow(int(_STEP), size, 1 << 64)) + right
+    pairs = joined(codes, codes[1:], 1)
+    fours = joined(pairs, pairs[2:], 2)
+    rolled = joined(joined(fours, fours[4:], 4), fours[8:], 4)
     at = np.arange(begin[-1]) + np.repeat(starts - begin[:-1], counts)
     out = rolled[at]
     short = np.flatnonzero((sizes > 0) & (sizes < SHINGLE))
@@ -84,12 +86,22 @@ def _signatures(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return mix(out + np.arange(BANDS, dtype=np.uint64))
 
 
-def _sketches(sets: list[np.ndarray]) -> np.ndarray:
-    """For every set, whether each of ``SKETCH`` classes of shingles holds an odd number, as 64-bit numbers."""
-    bits = np.zeros((len(sets), SKETCH), np.uint8)
-    for row, grams in zip(bits, sets):
-        row[:] = np.bincount(grams & (SKETCH - 1), minlength=SKETCH) & 1
-    return np.packbits(bits, axis=1).view(np.int64)
+def _distinct(hashes: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 32-bit hashes of each line, and where each line's begin."""
+    line = np.repeat(np.arange(len(begin) - 1, dtype=np.uint64), np.diff(begin)) << np.uint64(32)
+    found = np.unique(line | (hashes & np.uint64(0xFFFFFFFF)))
+    return found.astype(np.uint32).view(np.int32), np.searchsorted(found, np.arange(len(begin), dtype=np.uint64) << np.uint64(32))
+
+
+def _sketches(grams: np.ndarray, begin: np.ndarray, step: int = 2048) -> np.ndarray:
+    """For the set of each line, whether each of ``SKETCH`` classes of shingles holds an odd number, as 64-bit numbers."""
+    out = [np.zeros((0, SKETCH // 64), np.int64)]
+    for first in range(0, len(begin) - 1, step):
+        some = begin[first: first + step + 1]
+        line = np.repeat(np.arange(len(some) - 1), np.diff(some))
+        odd = np.bincount(line * SKETCH + (grams[some[0]: some[-1]] & (SKETCH - 1)), minlength=(len(some) - 1) * SKETCH) & 1
+        out.append(np.packbits(odd.astype(np.uint8).reshape(-1, SKETCH), axis=1).view(np.int64))
+    return np.concatenate(out)
 
 
 def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -138,12 +150,12 @@ def _sets(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.
             line, once = np.unique(_digests(data, starts, ends), return_index=True)
             bit = line & ((1 << FILTER_BITS) - 1)
             keep = np.flatnonzero((wanted[bit >> 3] >> (bit & 7)) & 1 & _filled(data, starts[once], ends[once]))
-            hashes, begin = _shingles(data, starts[once[keep]], ends[once[keep]])
-            short = hashes.astype(np.uint32).view(np.int32)
-            sets = [np.unique(short[a:b]) for a, b in zip(begin[:-1].tolist(), begin[1:].tolist())]
+            grams, begin = _distinct(*_shingles(data, starts[once[keep]], ends[once[keep]]))
+            sketches = _sketches(grams, begin)
+            each = np.arange(len(sketches) + 1, dtype=np.int32) * (SKETCH // 64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(line[keep]), pa.array(sets, pa.list_(pa.int32())), pa.array(list(_sketches(sets)), pa.list_(pa.int64()))],
-                names=["line", "grams", "sketch"])
+                [pa.array(line[keep]), pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(grams)),
+                 pa.ListArray.from_arrays(pa.array(each), pa.array(sketches.ravel()))], names=["line", "grams", "sketch"])
 
 
 def _filter_of(lines: DataFrame) -> np.ndarray:

@@ -238,5 +238,15 @@ def test_line_sketches_lose_no_link():
         whole = np.unique(rng.integers(-2**31, 2**31, size, dtype=np.int32))
         for share in (0.8, 0.85, 0.95, 1.0):
             part = np.sort(rng.choice(whole, int(np.ceil(share * len(whole))), replace=False))
-            a, b = line_dedup._sketches([whole, part]).view(np.uint8)
+            a, b = line_dedup._sketches(np.concatenate([whole, part]), np.array([0, len(whole), len(whole) + len(part)])).view(np.uint8)
             assert 180 * int(np.unpackbits(a ^ b).sum()) <= 20 * (len(whole) + len(part))
+
+
+def test_shingle_sets_of_lines_equal_plain_ones():
+    lines = [b"", b"short", b"the same twelve bytes, the same twelve bytes", b"ABCDEFGHIJKLM", b"abcdefghijklm"]
+    data = np.frombuffer(b"".join(lines), np.uint8)
+    ends = np.cumsum([len(x) for x in lines])
+    grams, begin = line_dedup._distinct(*line_dedup._shingles(data, ends - [len(x) for x in lines], ends))
+    sets = [set(grams[a:b].tolist()) for a, b in zip(begin, begin[1:])]
+    assert [len(s) for s in sets] == [len({x.lower()[i: i + 12] for i in range(max(min(1, len(x)), len(x) - 11))}) for x in lines]
+    assert sets[3] == sets[4] and not sets[1] & sets[2]
