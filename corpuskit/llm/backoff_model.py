@@ -19,11 +19,12 @@ probabilities after every history add up to 1.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
@@ -101,6 +102,18 @@ def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return np.where(counts <= DISCOUNTED, discounts[np.minimum(counts, DISCOUNTED)], counts)
 
 
+@contextmanager
+def _few_texts_at_once(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Send texts to Python in batches of about a block, not of 10,000 rows."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end, data, offsets in blocks(batch.column("_text")):
@@ -195,7 +208,8 @@ def _dealt(pairs: np.ndarray, frequencies: Frequencies) -> tuple[np.ndarray, np.
 def _send(batches: Iterator[pa.RecordBatch], frequencies: Frequencies) -> Iterator[pa.RecordBatch]:
     """Each block's distinct pairs and their counts, by part."""
     for batch in batches:
-        for block, tokens, ids in zip(*(batch.column(c).to_pylist() for c in ("block", "tokens", "ids"))):
+        # One block at a time: a copy of all of them would take as much memory again.
+        for block, tokens, ids in (tuple(x.as_py() for x in row) for row in zip(*(batch.column(c) for c in ("block", "tokens", "ids")))):
             pairs, known = _pairs(unpacked(tokens, np.uint32), unpacked(ids, np.uint32), frequencies.types)
             pairs, n = np.unique(pairs[known], return_counts=True)
             order, parts, begin = _dealt(pairs, frequencies)
@@ -221,7 +235,7 @@ def _count(part: pa.Table) -> pa.Table:
 def _spent(batches: Iterator[pa.RecordBatch], frequencies: Frequencies, discounts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Per history: the discounted counts of its pairs, and the single probabilities of their words."""
     for batch in batches:
-        for pairs, counts in zip(batch.column("pairs").to_pylist(), batch.column("counts").to_pylist()):
+        for pairs, counts in ((x.as_py(), y.as_py()) for x, y in zip(batch.column("pairs"), batch.column("counts"))):
             pairs = unpacked(pairs, np.uint64)
             history = (pairs >> _HALF).astype(np.int64)
             new = np.flatnonzero(np.concatenate([[True], np.diff(history) != 0]))
@@ -233,8 +247,9 @@ def _spent(batches: Iterator[pa.RecordBatch], frequencies: Frequencies, discount
 def fit_backoff(docs: DataFrame, text: str = "text") -> BackoffModel:
     """Count all texts; a null text is empty."""
     docs = docs.select(F.lit(True).alias("_keep"), F.col(text).alias("_text"))
-    words, frequencies = _numbered(docs.select("_text"))
-    with stored_meanwhile(_cut(docs), "blocks") as rows:
+    with _few_texts_at_once(docs.sparkSession):
+        words, frequencies = _numbered(docs.select("_text"))
+    with _few_texts_at_once(docs.sparkSession), stored_meanwhile(_cut(docs), "blocks") as rows:
         sent = _coded(rows, words.withColumn("weight", F.lit(1.0)), frequencies.types).select("block", "tokens", "ids").mapInArrow(
             lambda b: _send(b, frequencies), "part long, block long, pairs binary, counts binary").drop("block")
         pairs = stored(sent.groupBy("part").applyInArrow(_count, "part long, pairs binary, counts binary, small array<long>"), "pairs")
@@ -275,7 +290,7 @@ def score_texts(docs: DataFrame, model: BackoffModel, keep: dict[str, Column], t
     """
     frequencies, discounts, names = model.frequencies, model.discounts, [*keep, "n_tokens", "n_known", "base_score", "score"]
     docs = docs.select(F.struct(*[c.alias(n) for n, c in keep.items()]).alias("_keep"), F.col(text).alias("_text"))
-    with stored_meanwhile(_cut(docs), "blocks") as rows:
+    with _few_texts_at_once(docs.sparkSession), stored_meanwhile(_cut(docs), "blocks") as rows:
         coded = stored(_coded(rows, model.words, frequencies.types), "coded")
     sent = coded.select("block", "tokens", "ids").mapInArrow(
         lambda b: _send(b, frequencies), "part long, block long, pairs binary, counts binary").drop("counts")
