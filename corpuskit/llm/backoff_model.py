@@ -143,7 +143,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end, data, offsets in blocks(batch.column("_text")):
             words, first = word_hashes(data, offsets)
-            words, tokens = np.unique(np.insert(words, first[1:], END), return_inverse=True)
+            words, tokens, n = np.unique(np.insert(words, first[1:], END), return_inverse=True, return_counts=True)
+            # Frequent words first: most places are small numbers then, which take less room.
+            order = np.argsort(-n, kind="stable")
+            words, tokens = words[order], np.argsort(order)[tokens]
             kept = batch.column("_keep").slice(start, end - start)
             yield pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(pa.array([0, len(kept)], pa.int32()), kept),
