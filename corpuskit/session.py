@@ -98,7 +98,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def _written(df: DataFrame, path: str) -> DataFrame:
     with _shuffles_released(df.sparkSession):
-        df.write.parquet(path)
+        # Packed numbers take about a sixth less room than with the default.
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
