@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corpuskit.functions import text
 from corpuskit.functions.time import utc_date
 from corpuskit.operators import entities, influence, language, sentiment, snapshots, timelines
+from corpuskit.operators.running import running_values
 from corpuskit.plans.corpus import current_tweets, labelled_tweets, load
 from corpuskit.plans.sql_fragments import CURRENT, language_ctes, polarity_ctes
 from corpuskit.session import scratch_path, stored
@@ -211,6 +212,22 @@ def keep_running_max_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.keep_running_max(rows, "likes", "created_at", "user_id", "running_max_likes")
 
 
+def attention_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author's rank by likes, and the share of all likes that it and those above it hold.
+
+    Likes of current posts that are null or not finite count as 0.
+    """
+    current = snapshots.latest_snapshots(tables.read_tweets(spark, data_dir).select("tweet_id", "collected_at", "user_id", "likes"))
+    likes = F.when(F.abs("likes") < float("inf"), F.col("likes")).otherwise(0.0)
+    authors = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_tweets"), F.sum(likes).alias("total_likes"), F.lit(1).alias("_one"))
+    ranked = running_values(authors, [F.desc("total_likes"), F.col("user_id")], {
+        "author_rank": ("sum", "_one"), "cumulative_likes": ("sum", "total_likes")})
+    last = ranked.agg(F.max(F.struct("author_rank", "cumulative_likes")).alias("last"))
+    n, total = (last.select(f"last.{c}").scalar() for c in ("author_rank", "cumulative_likes"))
+    return ranked.select("author_rank", "user_id", "n_tweets", "total_likes", "cumulative_likes",
+                         F.try_divide("cumulative_likes", total).alias("likes_share"), (F.col("author_rank") / n).alias("authors_share"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
@@ -310,7 +327,15 @@ RUNNING_MAX_LIKES_SQL = f"""SELECT tweet_id, user_id, created_at, collected_at,
 KEEP_RUNNING_MAX_LIKES_SQL = f"""SELECT * FROM ({RUNNING_MAX_LIKES_SQL})
 WHERE likes IS NOT NULL AND (likes = running_max_likes OR (isnan(likes) AND isnan(running_max_likes)))"""
 
+ATTENTION_CONCENTRATION_SQL = "WITH " + CURRENT + """,
+a AS (SELECT user_id, count(*) AS n_tweets, sum(CASE WHEN isfinite(likes) THEN likes ELSE 0 END) AS total_likes FROM cur GROUP BY user_id),
+r AS (SELECT row_number() OVER w AS author_rank, *, sum(total_likes) OVER w AS cumulative_likes FROM a
+      WINDOW w AS (ORDER BY total_likes DESC, user_id ROWS UNBOUNDED PRECEDING))
+SELECT author_rank, user_id, n_tweets, total_likes, cumulative_likes,
+  cumulative_likes / nullif((SELECT sum(total_likes) FROM a), 0) AS likes_share, author_rank / (SELECT count(*) FROM a) AS authors_share FROM r"""
+
 REFERENCE_SQL = {
+    "attention_concentration": ATTENTION_CONCENTRATION_SQL,
     "sentiment_by_day": SENTIMENT_BY_DAY_SQL,
     "engagement_weighted_polarity": ENGAGEMENT_WEIGHTED_POLARITY_SQL,
     "sentiment_by_source": SENTIMENT_BY_SOURCE_SQL,
