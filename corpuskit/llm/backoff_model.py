@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ DISCOUNTED = 5
 # Tokens that one part of the pair table counts, on average, and that one share of a history holds at most.
 PART = 1_000_000
 SHARE = PART // 8
+# Texts are scored in this many turns, so that only a share of them is being shuffled at any time.
+TURNS = 3
 # The end of a text is its last token, and stands before its first.
 END = np.uint64(0)
 _HALF = np.uint64(32)
@@ -122,11 +125,15 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(np.append(words, END).view(np.int64)), pa.array(np.append(n, end - start))], names=["word", "n"])
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, Frequencies]:
-    """``(word, id)`` by falling frequency, and the frequencies."""
+def _ranked(docs: DataFrame) -> DataFrame:
+    """``(word, c, row)``: how often each word occurs, by falling frequency."""
     counts = docs.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("c"))
+    return counts.orderBy(F.desc("c"), "word").withColumn("row", F.monotonically_increasing_id())
+
+
+def _numbered(words: DataFrame) -> tuple[DataFrame, Frequencies]:
+    """``(word, id)`` by falling frequency, and the frequencies, from the stored ranking."""
     # The row number holds the partition above bit 33 and the place in it below.
-    words = stored(counts.orderBy(F.desc("c"), "word").withColumn("row", F.monotonically_increasing_id()), "word-counts")
     part = F.shiftright("row", 33)
     sizes = {r["part"]: r["count"] for r in words.groupBy(part.alias("part")).count().collect()}
     before = np.cumsum([0] + [sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)]).tolist()
@@ -250,25 +257,25 @@ def _spent(batches: Iterator[pa.RecordBatch], frequencies: Frequencies, discount
 def fit_backoff(docs: DataFrame, text: str = "text") -> BackoffModel:
     """Count all texts; a null text is empty."""
     docs = docs.select(F.lit(True).alias("_keep"), F.col(text).alias("_text"))
-    with _few_texts_at_once(docs.sparkSession):
-        words, frequencies = _numbered(docs.select("_text"))
-    with _few_texts_at_once(docs.sparkSession), stored_meanwhile(_cut(docs), "blocks") as rows:
-        sent = _coded(rows, words.withColumn("weight", F.lit(1.0)), frequencies.types).select("block", "tokens", "ids").mapInArrow(
-            lambda b: _send(b, frequencies), "part long, block long, pairs binary, counts binary").drop("block")
-        pairs = stored(sent.groupBy("part").applyInArrow(_count, "part long, pairs binary, counts binary, small array<long>"), "pairs")
-    small = pairs.select(F.posexplode("small").alias("r", "n")).groupBy("r").agg(F.sum("n")).collect()
-    discounts = _discounts(dict(map(tuple, small)))
-    spent = pairs.select("pairs", "counts").mapInArrow(lambda b: _spent(b, frequencies, discounts), "id long, kept double, p double")
-    spent = spent.groupBy("id").agg(F.sum("kept").alias("kept"), F.sum("p").alias("p"))
-    unknown = float(frequencies.chance(np.array([frequencies.types]))[0])
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, kept, p = (batch.column(c).to_numpy() for c in ("id", "kept", "p"))
-            weight = (1 - kept / (frequencies.count(ids) + 1)) / np.maximum(1 - p, unknown)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(weight)], names=["id", "weight"])
-
-    words = stored(words.join(spent.mapInArrow(weigh, "id long, weight double"), "id"), "words")
+    with _few_texts_at_once(docs.sparkSession), stored_meanwhile(_ranked(docs.select("_text")), "word-counts") as ranked:
+        words, frequencies = _numbered(ranked)
+        with stored_meanwhile(_cut(docs), "blocks") as rows:
+            sent = _coded(rows, words.withColumn("weight", F.lit(1.0)), frequencies.types).select("block", "tokens", "ids").mapInArrow(
+                lambda b: _send(b, frequencies), "part long, block long, pairs binary, counts binary").drop("block")
+            pairs = stored(sent.groupBy("part").applyInArrow(_count, "part long, pairs binary, counts binary, small array<long>"), "pairs")
+        small = pairs.select(F.posexplode("small").alias("r", "n")).groupBy("r").agg(F.sum("n")).collect()
+        discounts = _discounts(dict(map(tuple, small)))
+        spent = pairs.select("pairs", "counts").mapInArrow(lambda b: _spent(b, frequencies, discounts), "id long, kept double, p double")
+        spent = spent.groupBy("id").agg(F.sum("kept").alias("kept"), F.sum("p").alias("p"))
+        unknown = float(frequencies.chance(np.array([frequencies.types]))[0])
+
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids, kept, p = (batch.column(c).to_numpy() for c in ("id", "kept", "p"))
+                weight = (1 - kept / (frequencies.count(ids) + 1)) / np.maximum(1 - p, unknown)
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(weight)], names=["id", "weight"])
+
+        words = stored(words.join(spent.mapInArrow(weigh, "id long, weight double"), "id"), "words")
     return BackoffModel(words, pairs.select("part", "pairs", "counts"), frequencies, discounts)
 
 
@@ -293,12 +300,6 @@ def score_texts(docs: DataFrame, model: BackoffModel, keep: dict[str, Column], t
     """
     frequencies, discounts, names = model.frequencies, model.discounts, [*keep, "n_tokens", "n_known", "base_score", "score"]
     docs = docs.select(F.struct(*[c.alias(n) for n, c in keep.items()]).alias("_keep"), F.col(text).alias("_text"))
-    with _few_texts_at_once(docs.sparkSession), stored_meanwhile(_cut(docs), "blocks") as rows:
-        coded = stored(_coded(rows, model.words, frequencies.types), "coded")
-    sent = coded.select("block", "tokens", "ids").mapInArrow(
-        lambda b: _send(b, frequencies), "part long, block long, pairs binary, counts binary").drop("counts")
-    answers = sent.groupBy("part").cogroup(model.pairs.groupBy("part")).applyInArrow(
-        _answer, "block long, part long, counts binary")
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         sizes, tokens, ids, weights = (unpacked(block[c][0].as_py(), kind) for c, kind in (
@@ -322,5 +323,14 @@ def score_texts(docs: DataFrame, model: BackoffModel, keep: dict[str, Column], t
         return pa.table([*kept.flatten(), pa.array(sizes), *map(pa.array, sums)], names=names)
 
     numbers = [StructField(n, t()) for n, t in (("n_tokens", LongType), ("n_known", LongType), ("base_score", DoubleType), ("score", DoubleType))]
-    return coded.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        score, StructType([*docs.schema["_keep"].dataType.fields, *numbers]))
+    schema, scores = StructType([*docs.schema["_keep"].dataType.fields, *numbers]), []
+    with _few_texts_at_once(docs.sparkSession), stored_meanwhile(_cut(docs), "blocks") as rows:
+        for turn in range(TURNS):
+            share = rows.where(F.col("block") % TURNS == turn)
+            with stored_meanwhile(_coded(share, model.words, frequencies.types), "coded") as coded:
+                sent = coded.select("block", "tokens", "ids").mapInArrow(
+                    lambda b: _send(b, frequencies), "part long, block long, pairs binary, counts binary").drop("counts")
+                answers = sent.groupBy("part").cogroup(model.pairs.groupBy("part")).applyInArrow(
+                    _answer, "block long, part long, counts binary")
+                scores.append(stored(coded.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema), "scores"))
+    return reduce(DataFrame.unionAll, scores)
