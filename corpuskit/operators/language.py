@@ -8,19 +8,29 @@ Two scorers:
 * ``fit_language_profiles`` / ``detect_language_ngrams`` learn character-trigram
   log-probabilities from hinted text and score text by summing them, which suits short
   posts with few function words.
+* ``detect_language_by_frequency`` reads ready-made profiles of how frequent runs of one
+  to three characters are in each language, and gives the winner's probability too.
 
 Function-word counting is a single projection when the word lists are small (checked
 against ``INLINE_MAX_ENTRIES``): each language's count is the size of a hash-set filter
-over the token array, so no shuffle or join back is needed.  Larger lists, and the
-trigram scorer, explode tokens or grams, join them to the (size-checked, broadcast)
-word list or profile table and count per document.
+over the token array, so no shuffle or join back is needed.  Larger lists explode tokens,
+join them to the (size-checked, broadcast) word list and count per document.
+
+Both gram scorers are multinomial naive Bayes models with one training row per language.  They
+multiply each text's sparse gram counts by the model's weights where the text lies, so texts are
+never shuffled.  A model holds one number per gram and language.
 """
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuskit.functions.text import word_tokens
@@ -107,33 +117,31 @@ def filter_language(df: DataFrame, function_words: DataFrame, lang: str = "en",
 
 
 # ---------------------------------------------------------------------------
-# Character trigram profiles
+# Character grams
 
 
-def prepare_for_grams(col, max_chars: int = 280):
-    """Lower-case the first ``max_chars`` code points, turn non-letter runs into one
-    space and pad with one space at each end."""
+def prepare_for_grams(col, max_chars: int | None = None):
+    """Lower-case the text (or its first ``max_chars`` code points), turn non-letter runs into
+    one space and pad with one space at each end."""
     c = F.col(col) if isinstance(col, str) else col
-    head = F.lower(F.substring(c, 1, max_chars))
+    head = F.lower(c if max_chars is None else F.substring(c, 1, max_chars))
     return F.concat(F.lit(" "), F.regexp_replace(head, "[^\\p{L}]+", " "), F.lit(" "))
 
 
-def trigrams(prepared: str):
-    """Every overlapping 3-code-point substring of an already prepared text column."""
-    text = F.col(prepared)
-    n = F.length(text) - 2
-    return F.when(n >= 1, F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                                      lambda i: F.substring(text, i, 3))).otherwise(F.array().cast("array<string>"))
+def grams(prepared: str, size: int = 3):
+    """Every overlapping substring of ``size`` code points of an already prepared text column."""
+    # Each match looks ahead for the gram and moves on by one character, so long texts take linear time.
+    return F.regexp_extract_all(F.col(prepared), F.lit(f"(?=(.{{{size}}}))."), F.lit(1))
 
 
-def _gram_rows(df: DataFrame, text_col: str, max_chars: int, *keep: str) -> DataFrame:
+def _gram_rows(df: DataFrame, text_col: str, max_chars: int | None, *keep: str) -> DataFrame:
     prepared = df.select(*keep, prepare_for_grams(text_col, max_chars).alias("_prep"))
-    return prepared.select(*keep, F.explode(trigrams("_prep")).alias("gram"))
+    return prepared.select(*keep, F.explode(grams("_prep")).alias("gram"))
 
 
 def fit_language_profiles(df: DataFrame, lang_col: str = "lang_hint", text_col: str = "tweet",
                           languages: list[str] | None = None,
-                          max_chars: int = 280) -> DataFrame:
+                          max_chars: int | None = None) -> DataFrame:
     """``(lang, gram, n, total, vocab, log_prob)`` from labelled text.
 
     ``log_prob = ln((n + 1) / (total + vocab))`` with ``total`` the language's gram
@@ -142,8 +150,8 @@ def fit_language_profiles(df: DataFrame, lang_col: str = "lang_hint", text_col:
     rows = df.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     if languages is not None:
         rows = rows.where(F.col(lang_col).isin(list(languages)))
-    grams = _gram_rows(rows.withColumnRenamed(lang_col, "lang"), text_col, max_chars, "lang")
-    counts = materialize(grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")))
+    found = _gram_rows(rows.withColumnRenamed(lang_col, "lang"), text_col, max_chars, "lang")
+    counts = materialize(found.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")))
     # One row per language: bounded by the number of languages, so broadcast.
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     vocab = counts.select("gram").distinct().count()
@@ -152,39 +160,87 @@ def fit_language_profiles(df: DataFrame, lang_col: str = "lang_hint", text_col:
             .withColumn("log_prob", F.log((F.col("n") + 1) / (F.col("total") + F.col("vocab")))))
 
 
-def detect_language_ngrams(df: DataFrame, profiles: DataFrame, id_col: str = "tweet_id",
-                           text_col: str = "tweet", max_chars: int = 280) -> DataFrame:
+@dataclass
+class GramModel:
+    """``counter`` counts a text's known grams, and ``bayes`` weighs the counts for each of ``languages``."""
+
+    languages: list[str]
+    counter: CountVectorizerModel
+    bayes: NaiveBayesModel
+
+
+# Longer than any gram, so no text has it.
+_FILLER = " " * 8
+
+
+def _gram_model(weights: DataFrame, smoothing: float, level: bool = False) -> GramModel | None:
+    """A model from ``weights`` ``(lang, gram, weight)``, or none when these are empty.
+
+    A gram counts ln((weight + smoothing) / (sum + smoothing * grams)) for a language, ``sum`` being over the
+    language's weights.  With ``level`` all languages get the same sum, so only the gram's own weight matters.
+    """
+    per_language: dict[str, dict[str, float]] = defaultdict(dict)
+    for lang, gram, weight in weights.collect():
+        per_language[lang][gram] = float(weight)
+    if not per_language:
+        return None
+    if level:
+        sums = {lang: sum(found.values()) for lang, found in per_language.items()}
+        for lang, found in per_language.items():
+            found[_FILLER] = max(sums.values()) - sums[lang]
+    languages = sorted(per_language)
+    vocabulary = sorted(set().union(*per_language.values()))
+    place = {gram: i for i, gram in enumerate(vocabulary)}
+    rows = [(float(i), Vectors.sparse(len(vocabulary), {place[g]: w for g, w in per_language[lang].items()}))
+            for i, lang in enumerate(languages)]
+    bayes = NaiveBayes(labelCol="language", featuresCol="_counts", predictionCol="_best", probabilityCol="_chances",
+                       rawPredictionCol="_raw", smoothing=smoothing)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_grams", outputCol="_counts")
+    return GramModel(languages, counter, bayes.fit(weights.sparkSession.createDataFrame(rows, ["language", "_counts"])))
+
+
+def _with_language(df: DataFrame, found: Column, model: GramModel | None) -> DataFrame:
+    """Add ``lang`` and its ``probability`` by the grams in ``found``."""
+    kept = [c for c in df.columns if c not in ("lang", "probability")]
+    if model is None:
+        return df.select(*kept, F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("probability"))
+    scored = model.bayes.transform(model.counter.transform(df.select(*kept, found.alias("_grams"))))
+    known = F.size(F.unwrap_udt("_counts")["indices"]) > 0
+    lang = F.get(F.array(*map(F.lit, model.languages)), F.col("_best").cast("int"))
+    return scored.select(*kept, F.when(known, lang).otherwise(F.lit(UNDETERMINED)).alias("lang"),
+                         F.when(known, F.array_max(vector_to_array("_chances"))).otherwise(0.0).alias("probability"))
+
+
+def detect_language_ngrams(df: DataFrame, profiles: DataFrame, text_col: str = "tweet",
+                           max_chars: int | None = None) -> DataFrame:
     """Add ``lang`` from trigram profiles.
 
     score(lang) sums, over the document's known trigrams (repeats counted), the
     language's log-probability of the gram, or ``ln(1 / (total + vocab))`` where the
     language lacks it.  The highest score wins, ties to the first code; ``und`` without
     known trigrams or for null text.
+    """
+    prepared = df.withColumn("_prep", F.coalesce(prepare_for_grams(text_col, max_chars), F.lit("")))
+    model = _gram_model(profiles.select("lang", "gram", "n"), smoothing=1.0)
+    return _with_language(prepared, grams("_prep"), model).drop("_prep", "probability")
+
+
+# What a gram that a language lacks counts, as a share of all grams of its length.
+UNSEEN_SHARE = 0.5 / 10_000
+# Web and e-mail addresses, and words in capitals, tell little about the language.
+_NO_LANGUAGE = r"https?://\S++|(?<![^\s@])[^\s@]++@\S++|(?<!\p{L})\p{Lu}{2,}+(?!\p{L})"
 
-    Written as score = known * floor(lang) + sum over the language's own grams of
-    k * (log_prob - floor(lang)), so only (document, gram, language) hits are joined and
-    languages without hits need no rows.
+
+def detect_language_by_frequency(df: DataFrame, frequencies: DataFrame, text_col: str = "tweet") -> DataFrame:
+    """Add ``lang`` and ``probability`` by the frequencies of runs of one to three characters.
+
+    ``frequencies`` has ``(lang, gram, n, n_total)``: how often a gram was seen in a language, of all grams of
+    its length.  Grams are taken from each word with one space at each end, case kept.  All of a text's known
+    grams count, each with the share n / n_total plus ``UNSEEN_SHARE``; detectors that draw a random
+    sample of them vary around this answer.  Without known grams ``lang`` is ``und``, with probability 0.
     """
-    # One row per language: bounded by the number of languages.
-    info = profiles.select("lang", "total", "vocab").distinct().orderBy("lang").collect()
-    langs = [r["lang"] for r in info]
-    floors = [float(math.log(1.0 / (r["total"] + r["vocab"]))) for r in info]
-    floor_of = F.create_map(*[x for lang, fl in zip(langs, floors) for x in (F.lit(lang), F.lit(fl))])
-    grams = (_gram_rows(df.where(F.col(text_col).isNotNull()).withColumn("_id", F.col(id_col)),
-                        text_col, max_chars, "_id")
-             .groupBy("_id", "gram").agg(F.count(F.lit(1)).alias("_k")))
-    known = grams.join(broadcast_if_small(profiles.select("gram").distinct()), "gram")
-    n_known = known.groupBy("_id").agg(F.sum("_k").alias("_known"))
-    adj = (known.join(broadcast_if_small(profiles.select("lang", "gram", "log_prob")), "gram")
-           .groupBy("_id", "lang")
-           .agg(F.sum(F.col("_k") * (F.col("log_prob") - floor_of[F.col("lang")])).alias("_adj"))
-           .groupBy("_id").agg(F.map_from_entries(F.collect_list(F.struct("lang", "_adj"))).alias("_m")))
-    per_doc = n_known.join(adj, "_id", "left")
-    candidates = F.array(*[
-        F.struct((-(F.col("_known") * F.lit(fl) + F.coalesce(F.col("_m")[F.lit(lang)], F.lit(0.0)))).alias("neg"),
-                 F.lit(lang).alias("lang"))
-        for lang, fl in zip(langs, floors)
-    ])
-    best = per_doc.select("_id", F.array_min(candidates)["lang"].alias("_lang"))
-    joined = df.join(best, df[id_col] == best["_id"], "left").drop("_id")
-    return joined.withColumn("lang", F.coalesce(F.col("_lang"), F.lit(UNDETERMINED))).drop("_lang")
+    words = F.regexp_replace(F.regexp_replace(text_col, _NO_LANGUAGE, " "), r"\P{L}+", " ")
+    prepared = df.withColumn("_prep", F.coalesce(F.concat(F.lit(" "), F.trim(words), F.lit(" ")), F.lit("")))
+    shares = frequencies.select("lang", "gram", F.col("n") / F.col("n_total"))
+    model = _gram_model(shares, UNSEEN_SHARE, level=True)
+    return _with_language(prepared, F.concat(*[grams("_prep", size) for size in (1, 2, 3)]), model).drop("_prep")

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import IDFModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuskit.operators import classify, features, language, sentiment
 from corpuskit.plans import modelling
 from corpuskit.plans.corpus import Inputs, load
 from corpuskit.plans.ingest import (
-    ingest_tweet_exports, newest_per_post, snapshot_candidates_from_exports, snapshot_candidates_from_table,
+    ingest_tweet_exports, load_exports, newest_per_post, snapshot_candidates_from_exports, snapshot_candidates_from_table,
 )
 from corpuskit.plans.text_jobs import filtered_words
 from corpuskit.session import scratch_path
-from corpuskit.sources import versioned
+from corpuskit.sources import exports, tables, versioned
 
 LABEL_SCHEMA = ("tweet_id long, polarity double, sentiment int, english boolean, collected_at timestamp, origin string, "
                 "_file_id long, _record_no int")
@@ -93,4 +93,42 @@ def score_new_exports(spark: SparkSession, data_dir: str, classifier: str | None
     return spark.read.parquet(target)
 
 
-JOBS = ["refresh_tweet_labels", "score_new_exports"]
+def delivery_report(files: DataFrame, valid: DataFrame, broken: DataFrame, tweets: DataFrame) -> DataFrame:
+    """What each file of ``files`` brought: broken and repeated records, and posts by what was known before it.
+
+    Known are the posts in ``tweets`` and in files exported earlier.  A post is newer if the file's latest snapshot
+    of it is later than all known ones.  ``valid`` and ``broken`` are the files' records.
+    """
+    distinct = valid.groupBy("file_id", *exports.EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    posts = distinct.groupBy("file_id", "tweet_id").agg(
+        F.max("collected_at").alias("latest"), F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("n_repeated"))
+    stored = tweets.groupBy("tweet_id").agg(F.max("collected_at").alias("_stored"), F.lit(True).alias("_is_stored"))
+    # A post has at most one row per file here.
+    earlier = Window.partitionBy("tweet_id").orderBy("exported_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
+    seen = posts.join(F.broadcast(files.select("file_id", "exported_at")), "file_id").select(
+        "*", F.max("latest").over(earlier).alias("_before")).join(stored, "tweet_id", "left")
+    known = F.col("_is_stored").isNotNull() | F.col("_before").isNotNull()
+    newer = known & (F.col("latest") > F.greatest("_before", "_stored"))
+    counts = seen.groupBy("file_id").agg(
+        F.sum("n").alias("n_valid"), F.sum("n_repeated").alias("n_repeated"), F.count(F.lit(1)).alias("n_tweets"),
+        F.count_if(~known).alias("n_new"), F.count_if(newer).alias("n_newer"))
+    n_broken = broken.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_broken"))
+    found = files.select("file_id", "file_name").join(counts, "file_id", "left").join(n_broken, "file_id", "left").na.fill(0)
+    return found.select("file_id", "file_name", (F.col("n_valid") + F.col("n_broken")).alias("n_records"), "n_broken", "n_repeated",
+                        "n_tweets", "n_new", "n_newer", (F.col("n_tweets") - F.col("n_new") - F.col("n_newer")).alias("n_known"))
+
+
+def export_delivery_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load new export files into ``target`` and report what every file brought.
+
+    ``target`` gets ``records``, which holds broken ones with their text and reason, and ``report``, one row per file.
+    Without a target both are new tables in the checkpoint folder.
+    """
+    target = target or scratch_path(spark, "deliveries")
+    files = tables.read_table(spark, data_dir, "export_files")
+    valid, broken = load_exports(files, f"{target}/records")
+    versioned.write_version(delivery_report(files, valid, broken, tables.read_tweets(spark, data_dir)), f"{target}/report")
+    return versioned.read_latest(spark, f"{target}/report")
+
+
+JOBS = ["refresh_tweet_labels", "score_new_exports", "export_delivery_report"]

@@ -299,6 +299,10 @@ REFERENCE_SQL = {
 }
 
 
+# Trigram profiles and scores read this much of a post.
+POST_CHARS = 280
+
+
 def _hinted(spark: SparkSession, data_dir: str):
     inputs = load(spark, data_dir)
     cur = snapshots.latest_snapshots(inputs.tweets)
@@ -308,25 +312,28 @@ def _hinted(spark: SparkSession, data_dir: str):
 
 def fit_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Character-trigram profiles from current posts whose hint names a known language."""
-    from corpuskit.operators import language
-
     cur, langs = _hinted(spark, data_dir)
-    prof = language.fit_language_profiles(cur, "lang_hint", "tweet", langs)
+    prof = language.fit_language_profiles(cur, "lang_hint", "tweet", langs, POST_CHARS)
     return prof.select("lang", "gram", "n", "log_prob")
 
 
 def ngram_detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trigram detection of odd-id posts with profiles learned on even-id posts."""
-    from corpuskit.operators import language
-
     cur, langs = _hinted(spark, data_dir)
     train = cur.where(F.pmod(F.col("tweet_id"), F.lit(2)) == 0)
     scored = cur.where(F.pmod(F.col("tweet_id"), F.lit(2)) == 1)
-    prof = materialize(language.fit_language_profiles(train, "lang_hint", "tweet", langs))
-    out = language.detect_language_ngrams(scored, prof)
+    prof = language.fit_language_profiles(train, "lang_hint", "tweet", langs, POST_CHARS)
+    out = language.detect_language_ngrams(scored, prof, max_chars=POST_CHARS)
     return out.select("tweet_id", "lang", "lang_hint")
 
 
+def original_library_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language and its probability of every current post, by ready-made gram frequencies."""
+    posts = snapshots.latest_snapshots(tables.read_tweets(spark, data_dir).select("tweet_id", "tweet", "collected_at"))
+    found = language.detect_language_by_frequency(posts, tables.read_table(spark, data_dir, "language_grams"))
+    return found.select("tweet_id", "lang", "probability")
+
+
 _GRAMS_CTE = """prep AS (
   SELECT tweet_id, lang_hint, ' ' || regexp_replace(lower(substr(tweet, 1, 280)), '[^\\p{{L}}]+', ' ', 'g') || ' ' AS t
   FROM {src} WHERE tweet IS NOT NULL),
@@ -340,5 +347,19 @@ voc AS (SELECT count(DISTINCT gram) AS vocab FROM cnt)
 SELECT c.lang, c.gram, c.n, ln((c.n + 1) / (t.total + v.vocab)) AS log_prob
 FROM cnt c JOIN tot t USING (lang), voc v"""
 
+# Scores are rounded, so that sums in another order tie alike.
+NGRAM_DETECT_LANGUAGE_SQL = "WITH " + CURRENT + ",\n" + _GRAMS_CTE.format(src="cur") + """,
+cnt AS (SELECT lang_hint AS lang, gram, count(*) AS n FROM grams
+        WHERE tweet_id % 2 = 0 AND lang_hint IN (SELECT lang FROM function_words) GROUP BY ALL),
+tot AS (SELECT lang, sum(n) AS total, (SELECT count(DISTINCT gram) FROM cnt) AS vocab FROM cnt GROUP BY lang),
+known AS (SELECT tweet_id, gram FROM grams WHERE tweet_id % 2 = 1 AND gram IN (SELECT gram FROM cnt)),
+scored AS (SELECT k.tweet_id, t.lang, round(sum(ln((coalesce(c.n, 0) + 1) / (t.total + t.vocab))), 6) AS score
+           FROM known k, tot t LEFT JOIN cnt c ON c.lang = t.lang AND c.gram = k.gram GROUP BY ALL),
+best AS (SELECT tweet_id, lang FROM scored
+         QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY score DESC, lang) = 1)
+SELECT cur.tweet_id, coalesce(best.lang, 'und') AS lang, lang_hint
+FROM cur LEFT JOIN best USING (tweet_id) WHERE tweet_id % 2 = 1"""
+
 REFERENCE_SQL["fit_language_profiles"] = FIT_LANGUAGE_PROFILES_SQL
-JOBS = ["ngram_detect_language"]
+REFERENCE_SQL["ngram_detect_language"] = NGRAM_DETECT_LANGUAGE_SQL
+JOBS = ["original_library_language"]

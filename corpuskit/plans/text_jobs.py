@@ -60,6 +60,39 @@ def word_frequencies(spark: SparkSession, data_dir: str, max_words: int = 500) -
     return word_frequency_table(words, max_words)
 
 
+def trends(posts: DataFrame, days: int = 7) -> DataFrame:
+    """How much more each word is used on a day than on the ``days`` before, from ``posts`` ``(day, words)``.
+
+    Every use counts once per post.  ``rise`` compares the two shares of posts, and ``strength`` is the
+    logarithm of it in units of its standard error, so a rare word needs a larger rise.  Both are null
+    where no post precedes.  Posts without a day are left out.
+    """
+    at = F.datediff("day", F.lit("1970-01-01"))
+    posts = posts.where("day IS NOT NULL")
+
+    def before(count: str, *key: str):
+        """Sum of ``count`` over the days before."""
+        earlier = Window.partitionBy(*key).orderBy(at).rangeBetween(-days, -1)
+        return F.coalesce(F.sum(count).over(earlier), F.lit(0))
+
+    # One row per calendar day, so one task can hold all of them, and every task a copy.
+    totals = posts.groupBy("day").agg(F.count(F.lit(1)).alias("_all")).withColumn("_all_before", before("_all"))
+    uses = posts.select("day", F.explode(F.array_distinct("words")).alias("word")).groupBy("day", "word").agg(
+        F.count(F.lit(1)).alias("n_tweets")).withColumn("n_before", before("n_tweets", "word"))
+    now, then = F.col("n_tweets") + 0.5, F.col("n_before") + 0.5
+    rise = F.when(F.col("_all_before") > 0, now / (F.col("_all") + 1) / (then / (F.col("_all_before") + 1)))
+    scored = uses.join(F.broadcast(totals), "day").withColumn("rise", rise).withColumn(
+        "strength", F.log("rise") / F.sqrt(1 / now + 1 / then))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("strength"), "word")).cast("long")
+    return scored.select("day", "word", "n_tweets", "n_before", "rise", "strength",
+                         F.when(F.col("rise").isNotNull(), rank).alias("day_rank"))
+
+
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words used on a day far more than in the week before, strongest first."""
+    return trends(current_tweets(spark, data_dir).select(F.to_date("created_at").alias("day"), filtered_words("tweet").alias("words")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
@@ -83,7 +116,21 @@ c AS (SELECT word, count(*) AS n FROM w GROUP BY word),
 r AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n FROM c)
 SELECT rank, word, n, n * 1.0 / (SELECT max(n) FROM c) AS weight FROM r WHERE rank <= 500"""
 
+TRENDING_WORDS_SQL = f"""WITH {CURRENT},
+p AS (SELECT tweet_id, CAST(created_at AS DATE) AS day, {FILTERED_SQL.format(col="tweet")} AS words FROM cur),
+d AS (SELECT day, count(*) AS n FROM p GROUP BY day),
+dd AS (SELECT a.day, any_value(a.n) AS d, coalesce(sum(b.n), 0) AS b
+       FROM d a LEFT JOIN d b ON b.day BETWEEN a.day - 7 AND a.day - 1 GROUP BY a.day),
+u AS (SELECT day, word, count(*) AS n FROM (SELECT DISTINCT tweet_id, day, unnest(words) AS word FROM p) GROUP BY ALL),
+uu AS (SELECT a.day, a.word, any_value(a.n) AS n, CAST(coalesce(sum(b.n), 0) AS BIGINT) AS m
+       FROM u a LEFT JOIN u b ON a.word = b.word AND b.day BETWEEN a.day - 7 AND a.day - 1 GROUP BY ALL),
+r AS (SELECT *, CASE WHEN b > 0 THEN ((n + 0.5) / (d + 1)) / ((m + 0.5) / (b + 1)) END AS rise FROM uu JOIN dd USING (day)),
+s AS (SELECT *, ln(rise) / sqrt(1 / (n + 0.5) + 1 / (m + 0.5)) AS strength FROM r)
+SELECT day, word, n AS n_tweets, m AS n_before, rise, strength,
+       CASE WHEN b > 0 THEN row_number() OVER (PARTITION BY day ORDER BY strength DESC, word) END AS day_rank FROM s"""
+
 REFERENCE_SQL = {
+    "trending_words": TRENDING_WORDS_SQL,
     "clean_text": CLEAN_TEXT_SQL,
     "tokenize_text": TOKENIZE_TEXT_SQL,
     "remove_stop_words": REMOVE_STOP_WORDS_SQL,

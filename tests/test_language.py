@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+import pytest
+
 from corpuskit.operators import language
 
 
@@ -53,6 +57,51 @@ def test_trigram_profiles_and_detection(spark):
     assert out == {100: "en", 101: "de", 102: "und", 103: "und"}
 
 
+def test_gram_frequencies_equal_a_plain_product(spark):
+    shares = {"aa": {"a": (5, 10), "b": (5, 10), " a": (3, 7), "ab": (4, 7), "xyz": (1, 3)},
+              "bb": {"a": (2, 10), "B": (8, 10), "b ": (6, 6), "ab ": (2, 9)}, "cc": {"a": (2, 10), "B": (8, 10), "b ": (6, 6), "ab ": (2, 9)}}
+    table = spark.createDataFrame([(lang, g, *n) for lang, found in shares.items() for g, n in found.items()],
+                                  "lang string, gram string, n long, n_total long")
+    texts = ["a", "ab ab", "b", "Bab", "ABBA", "see https://ab.ab/ab", "me@ab.ab", "12 ab!b", "", None, "日本", "ab " * 3000, "ab" * 100_000]
+    words = {"see https://ab.ab/ab": ["see"], "me@ab.ab": [], "ABBA": [], "12 ab!b": ["ab", "b"]}
+
+    def want(text):
+        found = [w for word in words.get(text, (text or "").split()) for p in [f" {word} "]
+                 for size in (1, 2, 3) for w in (p[i:i + size] for i in range(len(p) - size + 1))]
+        found = [g for g in found if any(g in x for x in shares.values())]
+        if not found:
+            return "und", 0.0
+        score = {lang: sum(math.log(n / of + language.UNSEEN_SHARE) for n, of in (x.get(g, (0, 1)) for g in found))
+                 for lang, x in shares.items()}
+        best = max(score.values())
+        lang = min(k for k, v in score.items() if math.isclose(v, best))
+        return lang, 1 / sum(math.exp(v - best) for v in score.values())
+
+    df = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "id int, tweet string, lang string")
+    for r in language.detect_language_by_frequency(df, table).collect():
+        lang, probability = want(r.tweet)
+        assert (r.lang, r.probability) == (lang, pytest.approx(probability, rel=1e-6)), r.tweet
+    assert {r.lang for r in language.detect_language_by_frequency(df, table.limit(0)).collect()} == {"und"}
+    assert language.detect_language_by_frequency(df.limit(0), table).count() == 0
+
+
+def test_gram_frequencies_agree_with_hints(spark, sf_small):
+    from corpuskit.plans import labelling
+
+    posts = labelling.current_tweets(spark, sf_small).select("tweet_id", "lang_hint")
+    found = labelling.original_library_language(spark, sf_small).join(posts, "tweet_id")
+    hinted = found.where("lang_hint IN ('de', 'en', 'es', 'fr', 'it', 'pt')")
+    assert found.count() == posts.count()
+    assert hinted.where("lang = lang_hint").count() > 0.8 * hinted.count()
+
+
+def test_trigram_detection_reads_each_post_once(spark, sf_small):
+    from corpuskit.plans import labelling
+
+    plan = labelling.ngram_detect_language(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_trigram_detection_on_held_out_posts(spark, sf_mid):
     from pyspark.sql import functions as F
 
