@@ -19,7 +19,7 @@ probabilities after every history add up to 1.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -36,7 +36,7 @@ DISCOUNTED = 5
 # Tokens that one part of the pair table counts, on average, and that one share of a history holds at most.
 PART = 1_000_000
 SHARE = PART // 8
-# Texts are scored in this many turns, so that only a share of them is being shuffled at any time.
+# Texts are counted and scored in this many turns, so that only a share of them is being shuffled at any time.
 TURNS = 3
 # The end of a text is its last token, and stands before its first.
 END = np.uint64(0)
@@ -182,15 +182,17 @@ def _coded(rows: DataFrame, words: DataFrame, types: int) -> DataFrame:
     found = rows.select("block", "words").mapInArrow(_entries, "block long, at int, word long").join(words, "word").drop("word")
 
     def code(block: pa.Table, entries: pa.Table) -> pa.Table:
-        n = len(block["words"][0].as_py()) // 8
+        n = block["n_words"][0].as_py()
         ids, weights = np.full(n, types, np.uint32), np.ones(n)
         if len(entries):
             at = entries["at"].to_numpy()
             ids[at], weights[at] = entries["id"].to_numpy(), entries["weight"].to_numpy()
-        return block.drop_columns("words").append_column("ids", pa.array([packed(ids)], pa.binary())).append_column(
+        return block.drop_columns("n_words").append_column("ids", pa.array([packed(ids)], pa.binary())).append_column(
             "weights", pa.array([packed(weights)], pa.binary())).select(["block", "keep", "sizes", "tokens", "ids", "weights"])
 
     binary = [StructField(n, BinaryType()) for n in ("sizes", "tokens", "ids", "weights")]
+    # The words themselves have done their work, so only their number travels.
+    rows = rows.withColumn("n_words", (F.octet_length("words") / 8).cast("long")).drop("words")
     return rows.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
         code, StructType([StructField("block", LongType()), rows.schema["keep"], *binary]))
 
@@ -259,10 +261,15 @@ def fit_backoff(docs: DataFrame, text: str = "text") -> BackoffModel:
     docs = docs.select(F.lit(True).alias("_keep"), F.col(text).alias("_text"))
     with _few_texts_at_once(docs.sparkSession), stored_meanwhile(_ranked(docs.select("_text")), "word-counts") as ranked:
         words, frequencies = _numbered(ranked)
-        with stored_meanwhile(_cut(docs), "blocks") as rows:
-            sent = _coded(rows, words.withColumn("weight", F.lit(1.0)), frequencies.types).select("block", "tokens", "ids").mapInArrow(
-                lambda b: _send(b, frequencies), "part long, block long, pairs binary, counts binary").drop("block")
-            pairs = stored(sent.groupBy("part").applyInArrow(_count, "part long, pairs binary, counts binary, small array<long>"), "pairs")
+        with ExitStack() as held:
+            with stored_meanwhile(_cut(docs), "blocks") as rows:
+                sent = [held.enter_context(stored_meanwhile(_coded(
+                    rows.where(F.col("block") % TURNS == turn), words.withColumn("weight", F.lit(1.0)), frequencies.types,
+                ).select("block", "tokens", "ids").mapInArrow(
+                    lambda b: _send(b, frequencies), "part long, block long, pairs binary, counts binary").drop("block"), "sent"))
+                    for turn in range(TURNS)]
+            pairs = stored(reduce(DataFrame.unionAll, sent).groupBy("part").applyInArrow(
+                _count, "part long, pairs binary, counts binary, small array<long>"), "pairs")
         small = pairs.select(F.posexplode("small").alias("r", "n")).groupBy("r").agg(F.sum("n")).collect()
         discounts = _discounts(dict(map(tuple, small)))
         spent = pairs.select("pairs", "counts").mapInArrow(lambda b: _spent(b, frequencies, discounts), "id long, kept double, p double")
