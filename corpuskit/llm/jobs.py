@@ -66,10 +66,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
+def _spans_of(kind: int) -> Column:
+    return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the personal data in every document."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{personal_data.KINDS[k]}") for k in range(4)]
+    counts = [_spans_of(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS[:4])]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(personal_data.written(F.col("base")), 256).alias("base_sha256"),
                         personal_data.written(F.concat("base", "added")).alias("spans"))
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpuskit.llm import (
-    backoff_model, decontamination, language_network, line_dedup, personal_data, pieces, shingle_join, toxicity,
+    backoff_model, decontamination, jobs, language_network, line_dedup, personal_data, pieces, shingle_join, toxicity,
 )
 from corpuskit.llm.text_blocks import unpacked
 
@@ -116,6 +116,14 @@ def test_piece_ids_are_the_tokenizers_and_decode_to_the_text(spark):
             assert r.piece_ids == model.encode(text)
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Addresses and numbers are made up for the test.
+    texts = ["a@b.example", "10.0.0.1 10.0.0.2 a@b.example c@d.example e@f.example", "4111 1111 1111 1111, +1 (555) 010-0000", None]
+    table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.document_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found] == [(1, 0, 0, 0), (3, 2, 0, 0), (0, 0, 1, 1), (0, 0, 0, 0)]
+
+
 def test_plain_personal_data_and_identifiers_in_their_place(spark):
     # All of it is made up for the test.
     texts = [None, "", "mail a.b@c.org, then 10.0.0.255 and 10.0.0.256", "+1 (743) 555-3824 or 4111 1111 1111 1111.", "a@b.com_c@d.org",
