@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from corpuskit.functions.keys import fold_of
@@ -68,3 +69,12 @@ def test_planted_topics_are_recovered(spark):
     assert all(v >= 90 for v in best.values())
     empty = mix.where("truth = -1").first()
     assert empty["topic"] is None or empty["probability"] is not None
+
+
+def test_grid_search_in_a_session_that_has_observed_a_table(spark):
+    seen = Observation("rows")
+    df = _separable(spark).withColumn("fold", fold_of("tweet_id", 2)).observe(seen, F.count(F.lit(1)).alias("n"))
+    assert df.count() == seen.get["n"] == 200
+    grid = {"regParam": [0.0], "elasticNetParam": [0.0], "maxIter": [10]}
+    best = classify.best_params(classify.cross_validate(_separable(spark).withColumn("fold", fold_of("tweet_id", 2)), grid=grid)).first()
+    assert best["grid_index"] == 0 and best["mean_accuracy"] > 0.9
