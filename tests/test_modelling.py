@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from corpuskit.operators import features
 from corpuskit.plans import modelling
@@ -24,3 +27,18 @@ def test_long_form_matches_mllib_vectors(spark, sf_small):
                .withColumnRenamed("sum(tf)", "s").collect()}
     words = {r["tweet_id"]: len(r["words"]) for r in fz.vectors.select("tweet_id", "words").collect()}
     assert all(tf_sums.get(k, 0) == n for k, n in words.items())
+
+
+@pytest.fixture
+def rows(spark):
+    """Made-up posts, in a session that has observed a table."""
+    found = [(i, float(i % 2), i % 3 > 0, Vectors.dense([i % 2, i % 5])) for i in range(90)]
+    df = spark.createDataFrame(found, ["tweet_id", "label", "is_train", "features"])
+    seen = Observation("rows")
+    assert df.observe(seen, F.count(F.lit(1)).alias("n")).count() == seen.get["n"]
+    return df
+
+
+def test_a_tuned_classifier_after_an_observation(spark, rows):
+    tuned = modelling._train_and_score(spark, "tuned", rows, "features", tune=True)
+    assert tuned.cv.count() == 8 and tuned.predictions.where("prediction = label").count() == 30
