@@ -12,6 +12,10 @@ is the place of its leaf.  Runs are then arrays with a slot for each place, keye
 number, and one shuffle makes the next level of a sixteenth of the size.
 
 ``verify`` looks up given rows by the same ranks and folds each with the digests beside it.
+
+Tables that grow with the rows are joined by sorting both sides.  Proofs repeat the digests of upper
+levels, so a table of a few compressed megabytes can be a hundred times that in memory, and Spark,
+which judges by the stored size, would gather it in the driver to broadcast it.
 """
 
 from __future__ import annotations
@@ -56,7 +60,7 @@ def _counts_before(counts: DataFrame, span: int) -> DataFrame:
         return inside.drop("_up")
     above = _counts_before(counts.groupBy("group", F.col("_up").alias("key")).agg(F.sum("n").alias("n")), span >> STEP)
     above = above.select("group", F.col("key").alias("_up"), F.col("before").alias("_above"))
-    return inside.join(above, ["group", "_up"]).withColumn("before", F.col("before") + F.col("_above")).drop("_up", "_above")
+    return inside.join(above.hint("merge"), ["group", "_up"]).withColumn("before", F.col("before") + F.col("_above")).drop("_up", "_above")
 
 
 @dataclass
@@ -81,7 +85,7 @@ def _bit() -> Column:
 def _placed(rows: DataFrame, words: DataFrame) -> DataFrame:
     """Add ``at``, the rank of ``id`` in its group's bitmap; null where the bitmap lacks it."""
     smaller = F.expr("~shiftleft(-1L, cast(id & 63 AS int))")
-    found = rows.withColumn("word", F.shiftright("id", 6)).join(words, ["group", "word"], "left")
+    found = rows.withColumn("word", F.shiftright("id", 6)).join(words.hint("merge"), ["group", "word"], "left")
     rank = F.col("before") + F.bit_count(F.col("bits").bitwiseAND(smaller))
     return found.withColumn("at", F.when(F.col("bits").bitwiseAND(_bit()) != 0, rank)).drop("word", "bits", "before")
 
@@ -124,7 +128,7 @@ def _ways_up(levels: list[DataFrame], tops: DataFrame) -> DataFrame:
         below = runs.where(F.col("n") <= FAN).join(tops, "group")
         if ways is not None:
             above = _nodes_below(ways).withColumnRenamed("at", "run")
-            below = below.unionByName(runs.where(F.col("n") > FAN).join(above, ["group", "run"]).join(tops.select("group", "top"), "group"))
+            below = below.unionByName(runs.where(F.col("n") > FAN).join(above.hint("merge"), ["group", "run"]).join(tops.select("group", "top"), "group"))
         ways = stored(below, "ways")
     return ways
 
@@ -167,7 +171,7 @@ def verify(manifest: Manifest, docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col(manifest.key).alias("_key"), _group(manifest.group).alias("group"),
                        F.col(manifest.key).cast("long").alias("id"), leaf(manifest.columns).alias("given"))
     placed = _placed(rows, manifest.words).withColumns({"run": F.floor(F.col("at") / FAN), "slot": F.pmod("at", F.lit(FAN)).cast("int")})
-    found = placed.join(manifest.runs, ["group", "run"], "left").withColumn("_way", _steps(F.col("slot")))
+    found = placed.join(manifest.runs.hint("merge"), ["group", "run"], "left").withColumn("_way", _steps(F.col("slot")))
     beside = F.array_join(F.transform("_way", lambda s: F.concat(s["before"], s["after"])), "")
     folded = F.aggregate("_way", F.col("given"), lambda node, s: digest(s["before"], node, s["after"]))
     found = found.select(F.col("_key").alias(manifest.key), F.get("slots", F.col("slot")).alias("leaf"), F.col("top").alias("subroot"),

@@ -61,3 +61,10 @@ def test_rows_without_a_place_are_not_verified(spark):
     empty = merkle_manifest.build_manifest(docs.limit(0), COLUMNS)
     assert empty.root is None and merkle_manifest.verify(empty, docs.limit(0)).count() == 0
     assert not any(r.verified for r in merkle_manifest.verify(empty, docs).collect())
+
+
+def test_proofs_are_not_broadcast(spark, capsys):
+    docs = spark.createDataFrame([(i, f"s{i % 2}", f"text {i}") for i in range(40)], "doc_id long, source string, text string")
+    merkle_manifest.verify(merkle_manifest.build_manifest(docs, ["doc_id", "source", "text"]), docs).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
