@@ -80,3 +80,10 @@ def test_near_copies_are_grouped_among_many_less_similar_posts(spark):
     df = spark.createDataFrame(rows, "id long, words array<string>")
     got = {r.id: r.group_id for r in dedup.near_duplicate_groups(df, "id", "words", threshold=0.7).collect()}
     assert got == {1000: 1000, 1001: 1000}
+
+
+def test_signatures_shuffle_words_and_not_minima(spark, capsys):
+    df = spark.createDataFrame([(1, ["a", "b"]), (2, ["c"])], "id long, s array<string>").repartition(3)
+    dedup.minhash_signatures(df, "id", "s", 4).explain()
+    above = capsys.readouterr().out.split("Generate")[0]
+    assert "HashAggregate" in above and "Exchange" not in above
