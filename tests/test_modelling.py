@@ -42,3 +42,8 @@ def rows(spark):
 def test_a_tuned_classifier_after_an_observation(spark, rows):
     tuned = modelling._train_and_score(spark, "tuned", rows, "features", tune=True)
     assert tuned.cv.count() == 8 and tuned.predictions.where("prediction = label").count() == 30
+
+
+def test_a_report_after_an_observation(spark, rows):
+    sides = {r.side: r for r in modelling._train_and_score(spark, "base", rows, "features", tune=False).report().collect()}
+    assert {side: (r.n_label_0, r.n_label_1, r.accuracy) for side, r in sides.items()} == {"train": (30, 30, 1.0), "test": (15, 15, 1.0)}
