@@ -28,7 +28,9 @@ SPACE = "▁"
 WORD = re.compile(r" *[^ \n]+| +|\n")
 # Longer words, such as text without spaces, are relaxed on their own with a heap.
 LONG = 64
-BLOCK_CHARS = 4 << 20
+BLOCK_CHARS = 1 << 20
+# Characters of distinct words that are matched at once; each takes some 200 bytes of memory meanwhile.
+PART_CHARS = 1 << 18
 # Words whose ids a task keeps from block to block.
 KEPT_WORDS = 500_000
 
@@ -187,6 +189,13 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> list[bytes]:
     return [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
 
+def _parts(words: list[str]) -> Iterator[list[str]]:
+    """``words`` in runs of about ``PART_CHARS`` characters, each of one word at least."""
+    part = np.cumsum([len(w) + 1 for w in words]) // PART_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(words)]
+    return (words[a:b] for a, b in zip(cuts[:-1], cuts[1:]))
+
+
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, known: dict[str, bytes] | None = None) -> pa.Array:
     """Ids of each text, as the tokenizer gives them: a space is put before a text; no text has no ids.
 
@@ -198,8 +207,8 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, known: dict[str, bytes
     if len(known) + len(new) > KEPT_WORDS:
         known.clear()
         new = list(set().union(*split))
-    if new:
-        known.update(zip(new, encode_words(new, vocabulary)))
+    for part in _parts(new) if new else ():
+        known.update(zip(part, encode_words(part, vocabulary)))
     ids = [b"".join(map(known.__getitem__, words)) for words in split]
     ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +117,16 @@ def test_piece_ids_are_the_tokenizers_and_decode_to_the_text(spark):
             assert r.piece_ids == model.encode(text)
 
 
+def test_words_are_matched_in_parts_of_bounded_size(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(pieces, "PART_CHARS", 100)
+    monkeypatch.setattr(pieces, "encode_words", lambda words, _: sizes.append(sum(map(len, words))) or [w.encode("utf-32-le") for w in words])
+    texts = [" ".join(f"word{i}" for i in range(300)), "x" * 500, None, ""]
+    ids = pieces.encode_texts(pa.array(texts), None).to_pylist()
+    assert ["".join(map(chr, found)) for found in ids] == [f" {t}" if t else "" for t in texts]
+    assert len(sizes) > 15 and sorted(sizes)[-2] <= 110
+
+
 def test_personal_data_is_counted_by_kind(spark, tmp_path):
     # Addresses and numbers are made up for the test.
     texts = ["a@b.example", "10.0.0.1 10.0.0.2 a@b.example c@d.example e@f.example", "4111 1111 1111 1111, +1 (555) 010-0000", None]
