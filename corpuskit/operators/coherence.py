@@ -12,6 +12,7 @@ No window is ever built.  The windows that hold a token begin in an interval of
 a term is in as many windows as the union of its intervals has places.  Two terms share the
 places that both unions have: the sizes of both, less that of all their intervals together.
 The counts grow with the topic terms in the corpus and aren't bounded by a number of terms.
+A document within one window needs no places: its distinct topic terms share that window.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 
 from corpuskit.session import broadcast_if_small
 
+# Up to so many distinct topic terms are sought in short documents without a join.
+INLINE_MAX_TERMS = 20_000
+
 
 def windows_covered(positions: Column, n_tokens: Column, window: int) -> Column:
     """How many windows over ``n_tokens`` tokens hold at least one of the ascending ``positions``, of which there is one."""
@@ -38,6 +42,27 @@ def window_counts(docs: DataFrame, tokens_col: str, topic_terms: DataFrame, wind
     ``a = b`` gives a term's own windows; pairs without a window have no row.
     """
     terms = topic_terms.select("topic", "term").distinct()
+    wanted = terms.select("topic", F.col("term").alias("a")).join(terms.select("topic", F.col("term").alias("b")), "topic")
+    wanted = broadcast_if_small(wanted.where("a <= b").select("a", "b").distinct())
+    names = [r["term"] for r in terms.select("term").distinct().limit(INLINE_MAX_TERMS + 1).collect()]
+    inline = 0 < len(names) <= INLINE_MAX_TERMS
+    longer = docs.where(F.size(tokens_col) > window) if inline else docs
+    counts = _counts_by_place(longer, tokens_col, terms, wanted, window, id_col)
+    if inline:
+        counts = counts.unionByName(_counts_in_one_window(docs.where(F.size(tokens_col) <= window), tokens_col, names, wanted))
+    return counts.groupBy("a", "b").agg(F.sum("n").alias("n")).where("n > 0")
+
+
+def _counts_in_one_window(docs: DataFrame, tokens_col: str, names: list[str], wanted: DataFrame) -> DataFrame:
+    """``(a, b, n)`` of documents that are one window each, counted where they lie."""
+    found = docs.select(F.array_sort(F.array_distinct(F.filter(tokens_col, lambda t: t.isin(names)))).alias("_terms"))
+    pairs = found.select("_terms", F.posexplode("_terms").alias("_i", "a")).select(
+        "a", F.explode(F.slice("_terms", F.col("_i") + 1, F.size("_terms"))).alias("b"))
+    return pairs.join(wanted, ["a", "b"]).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _counts_by_place(docs: DataFrame, tokens_col: str, terms: DataFrame, wanted: DataFrame, window: int, id_col: str) -> DataFrame:
+    """``(a, b, n)`` of documents of any length, from the places of their terms."""
     hits = docs.select(F.col(id_col).alias("_id"), F.size(tokens_col).alias("_n"), F.posexplode(tokens_col).alias("_at", "term"))
     hits = hits.join(broadcast_if_small(terms.select("term").distinct()), "term").repartition("_id")
     found = hits.groupBy("_id", "_n", "term").agg(F.array_sort(F.collect_list("_at")).alias("at"))
@@ -45,12 +70,10 @@ def window_counts(docs: DataFrame, tokens_col: str, topic_terms: DataFrame, wind
     found = found.groupBy("_id", "_n").agg(F.sort_array(F.collect_list(F.struct("term", "at", "n"))).alias("_terms"))
     pairs = found.select("_n", "_terms", F.posexplode("_terms").alias("_i", "x")).select(
         "_n", "x", F.explode(F.slice("_terms", F.col("_i") + 1, F.size("_terms"))).alias("y"))
-    wanted = terms.select("topic", F.col("term").alias("a")).join(terms.select("topic", F.col("term").alias("b")), "topic")
-    wanted = broadcast_if_small(wanted.where("a <= b").select("a", "b").distinct())
     either = windows_covered(F.array_sort(F.concat("x.at", "y.at")), F.col("_n"), window)
     both = F.when(F.col("a") == F.col("b"), F.col("x.n")).otherwise(F.col("x.n") + F.col("y.n") - either)
     counts = pairs.join(wanted, (F.col("x.term") == F.col("a")) & (F.col("y.term") == F.col("b")))
-    return counts.groupBy("a", "b").agg(F.sum(both).alias("n")).where("n > 0")
+    return counts.groupBy("a", "b").agg(F.sum(both).alias("n"))
 
 
 def topic_coherence(docs: DataFrame, tokens_col: str, topic_terms: DataFrame,

@@ -87,3 +87,12 @@ def test_signatures_shuffle_words_and_not_minima(spark, capsys):
     dedup.minhash_signatures(df, "id", "s", 4).explain()
     above = capsys.readouterr().out.split("Generate")[0]
     assert "HashAggregate" in above and "Exchange" not in above
+
+
+def test_short_documents_are_counted_without_shuffling_them(spark, capsys):
+    docs = spark.createDataFrame([(["a", "b", "a"],), (["b", "c"],), ([],), (None,)], "tokens array<string>")
+    wanted = spark.createDataFrame([("a", "a"), ("a", "b"), ("b", "b")], "a string, b string").hint("broadcast")
+    counts = coherence._counts_in_one_window(docs, "tokens", ["a", "b"], wanted)
+    counts.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert {(r.a, r.b): r.n for r in counts.collect()} == {("a", "a"): 1, ("a", "b"): 1, ("b", "b"): 2}
