@@ -78,3 +78,17 @@ def test_grid_search_in_a_session_that_has_observed_a_table(spark):
     grid = {"regParam": [0.0], "elasticNetParam": [0.0], "maxIter": [10]}
     best = classify.best_params(classify.cross_validate(_separable(spark).withColumn("fold", fold_of("tweet_id", 2)), grid=grid)).first()
     assert best["grid_index"] == 0 and best["mean_accuracy"] > 0.9
+
+
+def test_grid_points_with_equal_fits_share_them(spark, monkeypatch):
+    df = _separable(spark, 60).withColumn("fold", fold_of("tweet_id", 2)).persist()
+    plain, fits = classify._fit, []
+    monkeypatch.setattr(classify, "_fit", lambda *args: fits.append(args[3:6]) or plain(*args))
+    rows = classify.cross_validate(df).orderBy("grid_index").collect()
+    assert len(fits) <= 2 * 6
+    for i in (3, 6):
+        alone = []
+        for fold in (0, 1):
+            model = plain(df.where(F.col("fold") != fold), "features", "label", rows[i].max_iter, rows[i].reg_param, rows[i].elastic_net_param)[0]
+            alone.append(model.transform(df.where(F.col("fold") == fold)).agg(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0])
+        assert rows[i].mean_accuracy == pytest.approx(sum(alone) / 2)
