@@ -29,6 +29,15 @@ def test_function_words(spark):
     assert out[6] == ("es", 1)
 
 
+def test_a_filter_on_the_language_extracts_tokens_once(spark):
+    df = spark.range(3).selectExpr("id AS tweet_id", "concat('the cat ', id) AS tweet")
+    found = language.detect_language(df, _fw(spark)).where("lang <> 'und'")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and all(line.count("regexp_extract_all") <= 1 for line in filters)
+    assert found.count() == 3
+
+
 def test_candidate_languages(spark):
     df = spark.createDataFrame([(1, "die und")], "tweet_id long, tweet string")
     out = language.detect_language(df, _fw(spark), languages=["en", "fr"]).first()
