@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpuskit.operators import language
 
@@ -94,6 +95,15 @@ def test_gram_frequencies_equal_a_plain_product(spark):
     assert language.detect_language_by_frequency(df.limit(0), table).count() == 0
 
 
+def test_each_text_is_weighed_once(spark):
+    table = spark.createDataFrame([("aa", "a", 5, 10), ("bb", "b", 5, 10)], "lang string, gram string, n long, n_total long")
+    df = spark.range(3).select("id", F.lit("a ab").alias("tweet"))
+    found = language.detect_language_by_frequency(df, table)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan
+    assert {r.lang for r in found.collect()} == {"aa"}
+
+
 def test_gram_frequencies_agree_with_hints(spark, sf_small):
     from corpuskit.plans import labelling
 
