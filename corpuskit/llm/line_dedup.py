@@ -89,11 +89,15 @@ def _signatures(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
 def _distinct(hashes: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 32-bit hashes of each line, and where each line's begin."""
     line = np.repeat(np.arange(len(begin) - 1, dtype=np.uint64), np.diff(begin)) << np.uint64(32)
-    found = np.unique(line | (hashes & np.uint64(0xFFFFFFFF)))
+    # On millions of numbers sorting is many times faster than np.unique, which hashes them first.
+    found = np.sort(line | (hashes & np.uint64(0xFFFFFFFF)))
+    first = np.ones(len(found), bool)
+    first[1:] = found[1:] != found[:-1]
+    found = found[first]
     return found.astype(np.uint32).view(np.int32), np.searchsorted(found, np.arange(len(begin), dtype=np.uint64) << np.uint64(32))
 
 
-def _sketches(grams: np.ndarray, begin: np.ndarray, step: int = 2048) -> np.ndarray:
+def _sketches(grams: np.ndarray, begin: np.ndarray, step: int = 256) -> np.ndarray:
     """For the set of each line, whether each of ``SKETCH`` classes of shingles holds an odd number, as 64-bit numbers."""
     out = [np.zeros((0, SKETCH // 64), np.int64)]
     for first in range(0, len(begin) - 1, step):

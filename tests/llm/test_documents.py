@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -269,3 +270,17 @@ def test_shingle_sets_of_lines_equal_plain_ones():
     sets = [set(grams[a:b].tolist()) for a, b in zip(begin, begin[1:])]
     assert [len(s) for s in sets] == [len({x.lower()[i: i + 12] for i in range(max(min(1, len(x)), len(x) - 11))}) for x in lines]
     assert sets[3] == sets[4] and not sets[1] & sets[2]
+
+
+def test_distinct_shingles_take_about_as_long_as_sorting():
+    hashes, begin = np.random.default_rng(1).integers(0, 1 << 63, 1_000_000).astype(np.uint64), np.arange(0, 1_000_001, 100)
+
+    def seconds(work):
+        started = time.process_time()
+        work()
+        return time.process_time() - started
+
+    sorting = min(seconds(lambda: np.sort(hashes)) for _ in range(3))
+    assert min(seconds(lambda: line_dedup._distinct(hashes, begin)) for _ in range(3)) < 10 * sorting
+    found, ends = line_dedup._distinct(np.array([7, 5, 7, 5, 5], np.uint64), np.array([0, 3, 3, 5]))
+    assert found.tolist() == [5, 7, 5] and ends.tolist() == [0, 2, 2, 3]
